@@ -104,7 +104,7 @@ def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column |
 def merge_upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows with every changed key replaced whole by its change (others kept)."""
     changes = changes.select(*stored.columns)
-    kept = stored.join(changes.select(*key), list(key), "left_anti")
+    kept = stored.join(changes.select(*key), list(key), "left_anti").select(*stored.columns)
     return kept.unionByName(changes)
 
 
@@ -126,7 +126,7 @@ def merge_replace(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
 
 def merge_delete(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not listed."""
-    return stored.join(keys.select(*key).distinct(), list(key), "left_anti")
+    return stored.join(keys.select(*key).distinct(), list(key), "left_anti").select(*stored.columns)
 
 
 def upsert_partitions(
@@ -158,3 +158,21 @@ def upsert_partitions(
         write_table(staged, path, [partition_col], mode="overwrite")
     finally:
         changes.unpersist()
+
+
+def rewrite_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    new_content: DataFrame,
+    staging_path: str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Publish ``new_content`` (which may be derived from the table itself) as the table.
+
+    The content is first written to ``staging_path``, so the job never
+    overwrites files it is still reading, then copied over the table.
+    """
+    write_table(new_content.select([f.name for f in schema.fields]), staging_path, partition_by)
+    write_table(read_stored(spark, staging_path, schema), path, partition_by)
+    return read_stored(spark, path, schema)
