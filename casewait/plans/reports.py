@@ -182,3 +182,196 @@ def activity_chart_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or run_dir(spark, "activity-charts")
     act.activity_chart_payloads(_activity(spark, tables_dir)).write.mode("overwrite").json(out)
     return spark.read.schema("action_state string, payload string").json(out)
+
+
+# Reference SQL (DuckDB, over views named after the tables), used by the tests
+# to check the jobs above on the default parameters.
+
+_DEFAULT_FORM_SQL = "(SELECT formKey FROM submission_options WHERE id = '1')"
+
+FORM_HISTORY_SQL = f"""
+SELECT rundate, categoryKey || ' - ' || officeKey AS catg_office_key, time_val, time_units
+FROM proc_observations WHERE formKey = {_DEFAULT_FORM_SQL}
+ORDER BY rundate
+"""
+
+FORM_HISTORY_DETAILED_SQL = f"""
+SELECT rundate, formKey, categoryKey || ' - ' || officeKey AS catg_office_key, time_val, time_units
+FROM proc_observations WHERE formKey = {_DEFAULT_FORM_SQL}
+ORDER BY rundate NULLS FIRST, categoryKey NULLS FIRST, officeKey NULLS FIRST
+"""
+
+FORM_LIST_SQL = "SELECT DISTINCT formKey FROM proc_observations"
+
+DAILY_OBSERVATION_GROUPS_SQL = f"""
+SELECT rundate, formKey, categoryKey, officeKey, v.time_val AS time_val, v.time_units AS time_units
+FROM (
+  SELECT rundate, formKey, categoryKey, officeKey,
+         arg_max({{'time_val': time_val, 'time_units': time_units}}, TRY_CAST(id AS DECIMAL(38,0))) AS v
+  FROM proc_observations WHERE formKey = {_DEFAULT_FORM_SQL}
+  GROUP BY rundate, formKey, categoryKey, officeKey)
+ORDER BY rundate, categoryKey, officeKey
+"""
+
+FORM_SERIES_SQL = f"""
+SELECT name,
+       list(rundate ORDER BY rundate, time_val NULLS FIRST) AS x,
+       list(time_val ORDER BY rundate, time_val NULLS FIRST) AS y,
+       'line' AS type
+FROM (SELECT categoryKey || ' - ' || officeKey AS name, rundate, time_val
+      FROM proc_observations WHERE formKey = {_DEFAULT_FORM_SQL})
+WHERE name IS NOT NULL
+GROUP BY name
+"""
+
+# One value per series and day: the greatest id (as an integer) wins.
+SERIES_VALUES_SQL = """
+series_values AS (
+  SELECT formKey, categoryKey, officeKey, rundate,
+         arg_max(time_val, TRY_CAST(id AS DECIMAL(38,0))) AS time_val
+  FROM proc_observations
+  WHERE time_val IS NOT NULL AND time_units = 'Months'
+  GROUP BY formKey, categoryKey, officeKey, rundate)
+"""
+
+LATEST_ESTIMATE_PER_SERIES_SQL = f"""
+WITH {SERIES_VALUES_SQL}
+SELECT formKey, categoryKey, officeKey, max(rundate) AS rundate, arg_max(time_val, rundate) AS time_val
+FROM series_values GROUP BY formKey, categoryKey, officeKey
+"""
+
+ESTIMATE_CHANGES_SQL = f"""
+WITH {SERIES_VALUES_SQL},
+lagged AS (
+  SELECT *, lag(rundate) OVER w AS prev_rundate, lag(time_val) OVER w AS prev_val
+  FROM series_values
+  WINDOW w AS (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate))
+SELECT formKey, categoryKey, officeKey, rundate, prev_rundate, prev_val, time_val, time_val - prev_val AS delta
+FROM lagged WHERE prev_rundate IS NOT NULL AND time_val <> prev_val
+"""
+
+SERIES_ROLLING_AVERAGE_SQL = f"""
+WITH {SERIES_VALUES_SQL}
+SELECT formKey, categoryKey, officeKey, rundate,
+       avg(time_val) OVER w AS avg_7d, CAST(count(time_val) OVER w AS INTEGER) AS n_points
+FROM series_values
+WINDOW w AS (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+FORM_MONTHLY_STATS_SQL = f"""
+WITH {SERIES_VALUES_SQL}
+SELECT formKey, strftime(rundate, '%Y-%m') AS month, count(time_val) AS n,
+       min(time_val) AS min_val, max(time_val) AS max_val, avg(time_val) AS avg_val
+FROM series_values GROUP BY formKey, strftime(rundate, '%Y-%m')
+"""
+
+OFFICE_RANK_WITHIN_CATEGORY_SQL = f"""
+WITH {SERIES_VALUES_SQL},
+cur AS (SELECT formKey, categoryKey, officeKey, arg_max(time_val, rundate) AS time_val
+        FROM series_values GROUP BY formKey, categoryKey, officeKey)
+SELECT formKey, categoryKey, officeKey, time_val,
+       CAST(rank() OVER (PARTITION BY formKey, categoryKey ORDER BY time_val) AS INTEGER) AS rank
+FROM cur
+"""
+
+SERIES_TREND_VERDICT_SQL = f"""
+WITH {SERIES_VALUES_SQL},
+r AS (SELECT *, row_number() OVER w AS rn, lead(time_val) OVER w AS prev,
+             count(*) OVER (PARTITION BY formKey, categoryKey, officeKey) AS n
+      FROM series_values
+      WINDOW w AS (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate DESC))
+SELECT formKey, categoryKey, officeKey, CAST(CASE WHEN time_val >= prev THEN 1 ELSE 0 END AS INTEGER) AS verdict
+FROM r WHERE rn = 1 AND n > 2
+"""
+
+SERIES_COVERAGE_GAPS_SQL = """
+SELECT formKey, categoryKey, officeKey, min(rundate) AS first_day, max(rundate) AS last_day,
+       count(DISTINCT rundate) AS days_present,
+       CAST(date_diff('day', min(rundate), max(rundate)) + 1 - count(DISTINCT rundate) AS BIGINT) AS days_missing
+FROM proc_observations GROUP BY formKey, categoryKey, officeKey
+"""
+
+UNIT_MIX_REPORT_SQL = """
+SELECT formKey, time_units, count(*) AS rows, count(time_val) AS with_value, count(form_result_msg) AS messages
+FROM proc_observations GROUP BY formKey, time_units
+"""
+
+PUBLICATION_UPDATES_SQL = """
+SELECT formKey, publication_date, min(rundate) AS first_seen, max(rundate) AS last_seen,
+       count(DISTINCT {'c': categoryKey, 'o': officeKey}) AS series
+FROM proc_observations WHERE publication_date IS NOT NULL
+GROUP BY formKey, publication_date
+"""
+
+OBSERVATION_VALIDATION_SQL = """
+SELECT id, 'id_format' AS rule FROM proc_observations
+WHERE NOT coalesce(substr(id, 1, 8) = strftime(rundate, '%Y%m%d') AND regexp_full_match(substr(id, 9), '[0-9]{4,}'), false)
+UNION ALL
+SELECT id, 'value_and_message' FROM proc_observations
+WHERE (time_val IS NOT NULL AND form_result_msg IS NOT NULL)
+   OR (time_val IS NULL AND form_result_msg IS NULL AND time_units IS NULL)
+UNION ALL
+SELECT id, 'unit_not_months' FROM proc_observations WHERE time_units IS NOT NULL AND time_units <> 'Months'
+UNION ALL
+SELECT id, 'negative_value' FROM proc_observations WHERE time_val < 0
+"""
+
+SERIES_TREND_SLOPE_SQL = f"""
+WITH {SERIES_VALUES_SQL}
+SELECT formKey, categoryKey, officeKey, count(time_val) AS n,
+       regr_slope(time_val, CAST(date_diff('day', DATE '1970-01-01', rundate) AS DOUBLE)) * 30.0 AS slope_30d
+FROM series_values GROUP BY formKey, categoryKey, officeKey HAVING count(time_val) >= 2
+"""
+
+ESTIMATE_ANOMALIES_SQL = f"""
+WITH {SERIES_VALUES_SQL},
+s AS (SELECT *, count(time_val) OVER w AS n, avg(time_val) OVER w AS m, stddev_pop(time_val) OVER w AS sd
+      FROM series_values
+      WINDOW w AS (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate
+                   RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT formKey, categoryKey, officeKey, rundate, time_val, (time_val - m) / sd AS z
+FROM s WHERE n >= 7 AND sd > 0 AND abs(time_val - m) > 3 * sd
+"""
+
+STALE_CATALOG_OPTIONS_SQL = """
+WITH last AS (SELECT formKey, categoryKey, officeKey, max(rundate) AS last_rundate
+              FROM proc_observations WHERE time_val IS NOT NULL GROUP BY formKey, categoryKey, officeKey)
+SELECT o.id, o.formKey, o.categoryKey, o.officeKey, l.last_rundate
+FROM submission_options o LEFT JOIN last l
+  ON o.formKey = l.formKey AND o.categoryKey = l.categoryKey AND o.officeKey = l.officeKey
+WHERE l.last_rundate IS NULL
+   OR l.last_rundate <= (SELECT max(rundate) FROM proc_observations) - INTERVAL 14 DAYS
+"""
+
+_ACTIVITY_ROWS_SQL = """
+activity AS (
+  SELECT *, CAST(trim(year) AS INTEGER) AS year_n,
+         norm_scale / CAST(nullif(events_count, 0) AS DOUBLE) * 100.0 AS score
+  FROM actor_activity WHERE regexp_full_match(trim(year), '[+-]?[0-9]+'))
+"""
+
+ACTIVITY_REPORT_SQL = f"""
+WITH {_ACTIVITY_ROWS_SQL}
+SELECT year_n AS year, month_year, actor_type, events_count, norm_scale, score
+FROM activity
+WHERE action_state = 'AAB' AND actor_type IN ('GOV', 'BUS') AND year_n >= 2013
+ORDER BY month_year
+"""
+
+ACTIVITY_VERDICTS_SQL = f"""
+WITH {_ACTIVITY_ROWS_SQL},
+r AS (SELECT action_state, actor_type, score,
+             row_number() OVER w AS rn, lead(score) OVER w AS prev,
+             count(*) OVER (PARTITION BY action_state, actor_type) AS n
+      FROM activity WHERE year_n >= 2013
+      WINDOW w AS (PARTITION BY action_state, actor_type ORDER BY month_year DESC, score DESC NULLS LAST))
+SELECT action_state, actor_type, CAST(CASE WHEN score >= prev THEN 1 ELSE 0 END AS INTEGER) AS verdict
+FROM r WHERE rn = 1 AND n > 2
+"""
+
+ACTIVITY_SCORES_SQL = """
+SELECT action_state, actor_type, month_year, events_count, norm_scale,
+       norm_scale / CAST(nullif(events_count, 0) AS DOUBLE) * 100.0 AS score
+FROM actor_activity
+"""

@@ -63,7 +63,15 @@ def write_table(
     sort_by: Sequence[str] = (),
     mode: str = "overwrite",
 ) -> None:
-    """Write a whole table (or, with dynamic overwrite, the partitions present in ``df``)."""
+    """Write a whole table (or, with dynamic overwrite, the partitions present in ``df``).
+
+    A partitioned write is rebalanced on the partition columns first: AQE
+    then splits a large partition over several tasks (one file each) and
+    coalesces small ones, instead of one task per partition value or many
+    tiny files per folder.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -153,7 +161,7 @@ def upsert_partitions(
         touched = changes.select(partition_col).distinct()
         stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
         merged = merge_upsert(stored_touched, changes, key)
-        write_table(merged.repartition(partition_col), staging_path, [partition_col], sort_by)
+        write_table(merged, staging_path, [partition_col], sort_by)
         staged = read_stored(spark, staging_path, schema)
         write_table(staged, path, [partition_col], mode="overwrite")
     finally:
