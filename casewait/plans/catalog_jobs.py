@@ -89,3 +89,36 @@ def catalog_diff(spark: SparkSession, tables_dir: str, gathered_at: str = "2025-
     """Option paths the latest crawl added, removed or kept relative to the stored catalog."""
     crawled = cat.crawl_catalog(read_table(spark, tables_dir, "dropdown_pages"), F.lit(gathered_at))
     return cat.catalog_diff(read_table(spark, tables_dir, "submission_options"), crawled)
+
+
+# Reference SQL (DuckDB, over views named after the tables), used by the tests
+# to check the jobs above on the default parameters.
+
+OPTION_COUNTS_SQL = """
+SELECT 'forms' AS level, CAST(NULL AS VARCHAR) AS formKey, CAST(NULL AS VARCHAR) AS categoryKey,
+       count(DISTINCT formKey) AS n FROM submission_options
+UNION ALL
+SELECT 'categories', formKey, NULL, count(DISTINCT categoryKey) FROM submission_options GROUP BY formKey
+UNION ALL
+SELECT 'offices', formKey, categoryKey, count(DISTINCT officeKey) FROM submission_options GROUP BY formKey, categoryKey
+UNION ALL
+SELECT 'options', NULL, NULL, count(*) FROM submission_options
+"""
+
+_LATEST_REQUEST_SQL = """
+latest AS (
+  SELECT option_id, url, ts, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY option_id ORDER BY ts DESC, seq DESC) AS rn
+    FROM request_log WHERE contains(url, '/api/processingtime/') AND body IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+LATEST_API_REQUEST_SQL = f"WITH {_LATEST_REQUEST_SQL} SELECT * FROM latest"
+
+CATALOG_URL_REFRESH_SQL = f"""
+WITH {_LATEST_REQUEST_SQL}
+SELECT o.id, o.formKey, o.categoryKey, o.officeKey,
+       CASE WHEN l.url IS NOT NULL THEN TIMESTAMP '2025-12-21 00:00:00' ELSE o.gather_date END AS gather_date,
+       coalesce(l.url, o.api_url) AS api_url
+FROM submission_options o LEFT JOIN latest l ON l.option_id = o.id
+"""

@@ -155,3 +155,150 @@ def api_text_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     api_rows = col.api_observations(options, responses)
     text_rows = col.build_text_observations(col.text_winners(options, pages))
     return col.api_text_agreement(api_rows, text_rows)
+
+
+# Reference SQL (DuckDB, over views named after the tables), used by the tests
+# to check the jobs above on the default parameters.
+
+_NUMBER_TEXT_RE = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _parsed_responses_sql(where: str = "TRUE") -> str:
+    """CTEs ``parsed`` (every distinct landed response with its outcome) and ``cands``."""
+    return f"""
+landed AS (SELECT DISTINCT ON (seq) * FROM api_responses WHERE {where}),
+p1 AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM landed),
+p2 AS (SELECT *, json_extract(j, '$.data.processing_time.subtypes[0]') AS s FROM p1),
+p3 AS (SELECT *, json_extract(s, '$.range[1]') AS r1,
+              json_extract(s, '$.publication_date') AS pub, json_extract(s, '$.service_request_date') AS srd
+       FROM p2),
+p4 AS (SELECT *, json_extract(r1, '$.value') AS v, json_extract(r1, '$.unit') AS u,
+              json_extract_string(r1, '$.unit') AS unit, json_extract_string(r1, '$.value') AS txt,
+              json_type(json_extract(r1, '$.value')) AS vt
+       FROM p3),
+p5 AS (SELECT *,
+              vt IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AS is_num,
+              coalesce(vt = 'VARCHAR', false) AS is_str,
+              coalesce(unit IN ('Weeks', 'Days'), false) AS converts
+       FROM p4),
+p6 AS (SELECT *,
+              CASE WHEN is_num THEN trunc(CAST(v AS DOUBLE))
+                   WHEN is_str AND regexp_full_match(txt, '[0-9]+') THEN CAST(txt AS DOUBLE) END AS whole,
+              CASE WHEN is_num THEN CAST(v AS DOUBLE)
+                   WHEN is_str AND regexp_full_match(txt, '{_NUMBER_TEXT_RE}') THEN CAST(txt AS DOUBLE) END AS passed,
+              coalesce(is_num OR vt = 'NULL' OR (is_str AND regexp_full_match(txt, '{_NUMBER_TEXT_RE}')), false)
+                AS passes_ok
+       FROM p5),
+parsed AS (
+  SELECT seq, option_id, rundate, fetched_at, body, v, unit,
+         CASE WHEN body IS NULL THEN 'no_response'
+              WHEN j IS NULL THEN 'bad_json'
+              WHEN s IS NULL OR r1 IS NULL OR v IS NULL OR u IS NULL OR pub IS NULL OR srd IS NULL THEN 'no_estimate'
+              WHEN converts AND whole IS NULL THEN 'bad_value'
+              WHEN NOT converts AND NOT passes_ok THEN 'bad_value'
+              ELSE 'ok' END AS outcome,
+         CASE WHEN converts AND unit = 'Weeks' THEN whole * CAST(7 AS DOUBLE) / CAST(30 AS DOUBLE)
+              WHEN converts THEN whole / CAST(30 AS DOUBLE)
+              ELSE passed END AS value_any,
+         CASE WHEN converts THEN 'Months' ELSE unit END AS units_any,
+         json_extract_string(s, '$.publication_date') AS pub_s,
+         json_extract_string(s, '$.service_request_date') AS srd_s
+  FROM p6),
+cands AS (
+  SELECT p.*, o.formKey, o.categoryKey, o.officeKey
+  FROM parsed p JOIN submission_options o ON o.id = p.option_id
+  WHERE o.api_url IS NOT NULL AND p.body IS NOT NULL)
+"""
+
+
+def _pair_reasons_sql(where: str = "TRUE") -> str:
+    return f"""
+{_parsed_responses_sql(where)},
+dates AS (SELECT DISTINCT rundate FROM api_responses WHERE {where}),
+pairs AS (SELECT o.id AS option_id, o.api_url, d.rundate FROM submission_options o, dates d),
+stats AS (
+  SELECT option_id, rundate,
+         arg_max(outcome, {{'f': fetched_at, 's': seq}}) FILTER (WHERE outcome IN ('ok', 'bad_value')) AS win,
+         arg_max(outcome, {{'f': fetched_at, 's': seq}}) AS last
+  FROM cands GROUP BY option_id, rundate),
+reasons AS (
+  SELECT p.option_id, p.rundate, s.win IS NOT NULL AS stored,
+         CASE WHEN p.api_url IS NULL THEN 'no_url'
+              WHEN s.last IS NULL THEN 'no_response'
+              WHEN s.win IS NOT NULL THEN CASE WHEN s.win = 'bad_value' THEN 'bad_value' END
+              ELSE s.last END AS reason
+  FROM pairs p LEFT JOIN stats s ON s.option_id = p.option_id AND s.rundate = p.rundate)
+"""
+
+
+def _collected_table_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH {_parsed_responses_sql(where)},
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY option_id, rundate ORDER BY fetched_at DESC, seq DESC) AS rn
+    FROM cands WHERE outcome IN ('ok', 'bad_value'))
+  WHERE rn = 1),
+produced AS (
+  SELECT strftime(rundate, '%Y%m%d') || printf('%04d', CAST(option_id AS BIGINT)) AS id,
+         rundate, formKey, categoryKey, officeKey, pub_s AS publication_date, srd_s AS service_request_date,
+         CASE WHEN outcome = 'ok' THEN value_any END AS time_val,
+         CASE WHEN outcome = 'ok' THEN units_any END AS time_units,
+         CASE WHEN outcome = 'bad_value' THEN 'Something happened' END AS form_result_msg
+  FROM winners)
+SELECT id, rundate, formKey, categoryKey, officeKey, publication_date, service_request_date,
+       time_val, time_units, form_result_msg
+FROM proc_observations o WHERE NOT EXISTS (SELECT 1 FROM produced p WHERE p.id = o.id)
+UNION ALL
+SELECT * FROM produced
+"""
+
+
+RESPONSE_PARSE_AUDIT_SQL = f"""
+WITH {_parsed_responses_sql()}
+SELECT seq, option_id, rundate, CAST(v AS VARCHAR) AS raw_value, unit AS raw_unit,
+       CASE WHEN outcome = 'ok' THEN value_any END AS time_val,
+       CASE WHEN outcome = 'ok' THEN units_any END AS time_units,
+       outcome
+FROM parsed
+"""
+
+COLLECTION_REJECTS_SQL = f"""
+WITH {_pair_reasons_sql()}
+SELECT option_id, rundate, reason AS reject_reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {_pair_reasons_sql()}
+SELECT rundate, count(*) AS options, count(*) FILTER (WHERE stored) AS stored,
+       count(*) FILTER (WHERE reason = 'bad_value') AS bad_value,
+       count(*) FILTER (WHERE reason = 'no_url') AS no_url,
+       count(*) FILTER (WHERE reason = 'no_response') AS no_response,
+       count(*) FILTER (WHERE reason = 'bad_json') AS bad_json,
+       count(*) FILTER (WHERE reason = 'no_estimate') AS no_estimate
+FROM reasons GROUP BY rundate
+"""
+
+DAILY_COLLECTION_SQL = _collected_table_sql()
+
+REPLAY_COLLECTION_DAY_SQL = _collected_table_sql("rundate = DATE '2025-06-15'")
+
+FETCH_ERROR_SUMMARY_SQL = """
+SELECT rundate, http_status, error, count(*) AS responses, count(DISTINCT option_id) AS options
+FROM (SELECT DISTINCT ON (seq) * FROM api_responses)
+GROUP BY rundate, http_status, error
+"""
+
+DUPLICATE_FETCH_REPORT_SQL = """
+SELECT option_id, rundate, count(DISTINCT seq) AS fetches, count(*) AS landed_rows,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM api_responses GROUP BY option_id, rundate
+HAVING count(DISTINCT seq) > 1 OR count(*) > count(DISTINCT seq)
+"""
+
+LATE_RESPONSE_REPORT_SQL = """
+SELECT rundate, count(*) AS late, CAST(max(date_diff('day', rundate, CAST(fetched_at AS DATE))) AS INTEGER) AS max_days_late
+FROM (SELECT DISTINCT ON (seq) * FROM api_responses)
+WHERE CAST(fetched_at AS DATE) > rundate
+GROUP BY rundate
+"""

@@ -100,3 +100,89 @@ def order_updates_apply(spark: SparkSession, tables_dir: str, out_dir: str | Non
     result = ops.apply_change_log(*_inputs(spark, tables_dir))
     write_table(result, out, ["partitionKey"])
     return read_stored(spark, out, nullable(ORDER_DOCUMENTS))
+
+
+# Reference SQL (DuckDB, over views named after the tables), used by the tests
+# to check the jobs above on the default parameters.
+
+_DOC_COLUMNS_SQL = (
+    "id, partitionKey, purchase_order_number, order_date, subtotal, tax_amount, freight, total_due, "
+    "ttl, due_date, shipped_date, discount_amt, items, written_at"
+)
+
+ORDER_INSERT_SQL = f"""
+WITH ins AS (
+  SELECT {_DOC_COLUMNS_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY partitionKey, id ORDER BY update_seq) AS rn
+    FROM order_updates WHERE op = 'insert') WHERE rn = 1)
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents
+UNION ALL
+SELECT {_DOC_COLUMNS_SQL} FROM ins i
+WHERE NOT EXISTS (SELECT 1 FROM order_documents d WHERE d.partitionKey = i.partitionKey AND d.id = i.id)
+"""
+
+_LATEST_CHANGE_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY partitionKey, id ORDER BY update_seq DESC) AS rn
+  FROM order_updates WHERE op = '{op}') WHERE rn = 1
+"""
+
+ORDER_UPSERT_SQL = f"""
+WITH up AS ({_LATEST_CHANGE_SQL.format(op="upsert")})
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents d
+WHERE NOT EXISTS (SELECT 1 FROM up u WHERE u.partitionKey = d.partitionKey AND u.id = d.id)
+UNION ALL
+SELECT {_DOC_COLUMNS_SQL} FROM up
+"""
+
+ORDER_REPLACE_SQL = f"""
+WITH rep AS ({_LATEST_CHANGE_SQL.format(op="replace")})
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents d
+WHERE NOT EXISTS (SELECT 1 FROM rep r WHERE r.partitionKey = d.partitionKey AND r.id = d.id)
+UNION ALL
+SELECT {_DOC_COLUMNS_SQL} FROM rep r
+WHERE EXISTS (SELECT 1 FROM order_documents d WHERE d.partitionKey = r.partitionKey AND d.id = r.id)
+"""
+
+ORDER_INCREMENT_SUBTOTAL_SQL = f"""
+WITH inc AS (
+  SELECT partitionKey, id, sum(coalesce(subtotal_delta, 1.0)) AS d
+  FROM order_updates WHERE op = 'increment' GROUP BY partitionKey, id)
+SELECT {_DOC_COLUMNS_SQL.replace("subtotal,", "coalesce(subtotal + inc.d, subtotal) AS subtotal,")
+        .replace("id,", "doc.id,", 1).replace("partitionKey,", "doc.partitionKey,", 1)}
+FROM order_documents doc LEFT JOIN inc ON inc.partitionKey = doc.partitionKey AND inc.id = doc.id
+"""
+
+ORDER_DELETE_SQL = f"""
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents d
+WHERE NOT EXISTS (SELECT 1 FROM order_updates u
+                  WHERE u.op = 'delete' AND u.partitionKey = d.partitionKey AND u.id = d.id)
+"""
+
+ORDER_EXPIRE_SQL = f"""
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents
+WHERE ttl IS NULL OR written_at + to_seconds(ttl) > TIMESTAMP '2025-12-31 00:00:00'
+"""
+
+ORDER_POINT_LOOKUP_SQL = f"""
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents
+WHERE (id, partitionKey) = (SELECT (id, partitionKey) FROM order_documents ORDER BY id, partitionKey LIMIT 1)
+"""
+
+ORDER_PARTITION_LOOKUP_SQL = f"SELECT {_DOC_COLUMNS_SQL} FROM order_documents WHERE partitionKey = 'Account0'"
+
+ORDER_FIRST_IN_PARTITION_SQL = f"""
+SELECT {_DOC_COLUMNS_SQL} FROM order_documents WHERE partitionKey = 'Account0' ORDER BY id LIMIT 1
+"""
+
+ORDER_SCHEMA_UNION_SQL = """
+SELECT partitionKey, id,
+       CASE WHEN due_date IS NOT NULL OR shipped_date IS NOT NULL OR discount_amt IS NOT NULL
+              OR len(list_filter(items, lambda it: it.product_code IS NOT NULL OR it.product_name IS NOT NULL
+                                       OR it.currency_symbol IS NOT NULL OR it.currency_code IS NOT NULL)) > 0
+            THEN 'v2' ELSE 'v1' END AS shape,
+       CAST(coalesce(len(items), 0) AS INTEGER) AS n_items
+FROM order_documents
+"""
+
+ORDER_FLATTEN_SQL = f"SELECT {_DOC_COLUMNS_SQL} FROM order_documents"
