@@ -14,6 +14,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Comments never render, so they are removed before anything else.
 COMMENT = r"(?s)<!--.*?-->"
@@ -29,13 +30,13 @@ RANGE_ELEMENT = (
 OPTION = r"(?is)<option\b[^>]*>(.*?)</option\s*>"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def decode_entities(s: pd.Series) -> pd.Series:
     """Decode HTML character references (``&amp;``, ``&#39;``, ``&nbsp;`` ...)."""
     return s.map(lambda t: _html.unescape(t) if isinstance(t, str) and "&" in t else t)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def visible_label(s: pd.Series) -> pd.Series:
     """Entity-decoded text with white-space runs collapsed to one space and trimmed."""
     def norm(t):
