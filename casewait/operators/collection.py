@@ -248,7 +248,7 @@ def fetch_responses(
     is parsed, so a retried task or a second action never fetches again.
     """
     headers = dict(headers or {})
-    clock = fetched_at or pd.Timestamp.now
+    clock = fetched_at or (lambda: pd.Timestamp.now().floor("us"))
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

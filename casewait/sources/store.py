@@ -184,3 +184,20 @@ def rewrite_table(
     write_table(new_content.select([f.name for f in schema.fields]), staging_path, partition_by)
     write_table(read_stored(spark, staging_path, schema), path, partition_by)
     return read_stored(spark, path, schema)
+
+
+def union_schema_versions(*dfs: DataFrame) -> DataFrame:
+    """Documents of different shapes as one table: missing fields (also inside arrays) read as NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def query_documents(spark: SparkSession, docs: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL text over a table exposed as a temporary view, with named ``:param`` markers.
+
+    Values are bound as parameters, never pasted into the text.
+    """
+    docs.createOrReplaceTempView(view)
+    return spark.sql(sql, args=args or {})
