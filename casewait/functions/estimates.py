@@ -73,39 +73,44 @@ def with_api_estimate(df: DataFrame, body: str = "body", keep_raw: bool = False)
     A missing subtype, ``range[1]``, value, unit or date key means there is
     no estimate.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
-    sub = F.try_variant_get(F.col("_v"), SUBTYPE_PATH, "variant")
-    parsed = parsed.withColumn("_s", sub).withColumn(
-        "_r1", F.try_variant_get(F.col("_s"), "$.range[1]", "variant")
+    helpers = ["_v", "_s", "_r1", "_val", "_unit_v", "_pub_v", "_srd_v", "_vtype", "_unit",
+               "_num", "_text", "_whole", "_passed", "_passes", "_converts", "_outcome"]
+    base = [c for c in df.columns if c not in
+            {"outcome", "publication_date", "service_request_date", "time_val", "time_units"}]
+    # Each stage references the previous one's columns, so every piece of the
+    # variant is computed once per row.
+    v = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    v = v.withColumn("_s", F.try_variant_get(F.col("_v"), SUBTYPE_PATH, "variant"))
+    v = v.withColumn("_r1", F.try_variant_get(F.col("_s"), "$.range[1]", "variant"))
+    v = v.select(
+        "*",
+        F.try_variant_get(F.col("_r1"), "$.value", "variant").alias("_val"),
+        F.try_variant_get(F.col("_r1"), "$.unit", "variant").alias("_unit_v"),
+        F.try_variant_get(F.col("_s"), "$.publication_date", "variant").alias("_pub_v"),
+        F.try_variant_get(F.col("_s"), "$.service_request_date", "variant").alias("_srd_v"),
     )
-    val = F.try_variant_get(F.col("_r1"), "$.value", "variant")
-    unit_v = F.try_variant_get(F.col("_r1"), "$.unit", "variant")
-    pub_v = F.try_variant_get(F.col("_s"), "$.publication_date", "variant")
-    srd_v = F.try_variant_get(F.col("_s"), "$.service_request_date", "variant")
-    parsed = parsed.select(
+    v = v.select(
         "*",
-        val.alias("_val"),
-        unit_v.alias("_unit_v"),
-        pub_v.alias("_pub_v"),
-        srd_v.alias("_srd_v"),
+        F.schema_of_variant(F.col("_val")).alias("_vtype"),
+        F.try_variant_get(F.col("_unit_v"), "$", "string").alias("_unit"),
+        F.try_variant_get(F.col("_val"), "$", "double").alias("_num"),
+        F.try_variant_get(F.col("_val"), "$", "string").alias("_text"),
     )
-    vtype = F.schema_of_variant(F.col("_val"))
-    is_str = vtype == F.lit("STRING")
-    is_num = _is_number_type(vtype)
-    is_null_value = vtype == F.lit("VOID")
-    num = F.try_variant_get(F.col("_val"), "$", "double")
-    text = F.try_variant_get(F.col("_val"), "$", "string")
-    unit = F.try_variant_get(F.col("_unit_v"), "$", "string")
-    converts = unit.isin(WEEKS, DAYS) & unit.isNotNull()
-
-    whole = (
-        F.when(is_num, num.try_cast("bigint"))
-        .when(is_str & text.rlike(WHOLE_TEXT), text.try_cast("bigint"))
+    is_num = _is_number_type(F.col("_vtype"))
+    is_str = F.col("_vtype") == F.lit("STRING")
+    text_number = is_str & F.col("_text").rlike(NUMBER_TEXT)
+    v = v.select(
+        "*",
+        F.when(is_num, F.col("_num").try_cast("bigint"))
+        .when(is_str & F.col("_text").rlike(WHOLE_TEXT), F.col("_text").try_cast("bigint"))
+        .alias("_whole"),
+        F.when(is_num, F.col("_num")).when(text_number, F.col("_text").try_cast("double")).alias("_passed"),
+        (is_num | (F.col("_vtype") == F.lit("VOID")) | text_number).alias("_passes"),
+        F.coalesce(F.col("_unit").isin(WEEKS, DAYS), F.lit(False)).alias("_converts"),
     )
-    passed = F.when(is_num, num).when(is_str & text.rlike(NUMBER_TEXT), text.try_cast("double"))
-    passes_ok = is_num | is_null_value | (is_str & text.rlike(NUMBER_TEXT))
-
-    outcome = (
+    converts = F.col("_converts")
+    v = v.withColumn(
+        "_outcome",
         F.when(F.col(body).isNull(), F.lit(NO_RESPONSE))
         .when(F.col("_v").isNull(), F.lit(BAD_JSON))
         .when(
@@ -117,18 +122,19 @@ def with_api_estimate(df: DataFrame, body: str = "body", keep_raw: bool = False)
             | F.col("_srd_v").isNull(),
             F.lit(NO_ESTIMATE),
         )
-        .when(converts & whole.isNull(), F.lit(BAD_VALUE))
-        .when(~converts & ~passes_ok, F.lit(BAD_VALUE))
-        .otherwise(F.lit(OK))
+        .when(converts & F.col("_whole").isNull(), F.lit(BAD_VALUE))
+        .when(~converts & ~F.col("_passes"), F.lit(BAD_VALUE))
+        .otherwise(F.lit(OK)),
     )
-    is_ok = outcome == F.lit(OK)
-    dated = outcome.isin(OK, BAD_VALUE)
+    is_ok = F.col("_outcome") == F.lit(OK)
+    dated = F.col("_outcome").isin(OK, BAD_VALUE)
     cols = [
-        outcome.alias("outcome"),
+        F.col("_outcome").alias("outcome"),
         F.when(dated, F.try_variant_get(F.col("_pub_v"), "$", "string")).alias("publication_date"),
         F.when(dated, F.try_variant_get(F.col("_srd_v"), "$", "string")).alias("service_request_date"),
-        F.when(is_ok, F.when(converts, to_months(whole, unit)).otherwise(passed)).alias("time_val"),
-        F.when(is_ok, F.when(converts, F.lit(MONTHS)).otherwise(unit)).alias("time_units"),
+        F.when(is_ok, F.when(converts, to_months(F.col("_whole"), F.col("_unit"))).otherwise(F.col("_passed")))
+        .alias("time_val"),
+        F.when(is_ok, F.when(converts, F.lit(MONTHS)).otherwise(F.col("_unit"))).alias("time_units"),
     ]
     if keep_raw:
         raw_number = F.get_json_object(
@@ -136,12 +142,9 @@ def with_api_estimate(df: DataFrame, body: str = "body", keep_raw: bool = False)
         )
         cols += [
             F.when(is_num, raw_number).otherwise(F.to_json(F.col("_val"))).alias("raw_value"),
-            unit.alias("raw_unit"),
+            F.col("_unit").alias("raw_unit"),
         ]
-    helpers = ["_v", "_s", "_r1", "_val", "_unit_v", "_pub_v", "_srd_v"]
-    base = [c for c in parsed.columns if c not in helpers and c not in
-            {"outcome", "publication_date", "service_request_date", "time_val", "time_units"}]
-    return parsed.select(*base, *cols)
+    return v.select(*[c for c in base if c not in helpers], *cols)
 
 
 def with_text_estimate(df: DataFrame, text: str = "range_text") -> DataFrame:

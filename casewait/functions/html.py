@@ -61,9 +61,9 @@ def range_text(page: Column) -> Column:
     U+00A0). The text is not trimmed. Elements nested inside an element of
     the same tag name are not supported.
     """
-    found = page.rlike(RANGE_ELEMENT)
-    inner = F.regexp_extract(F.regexp_replace(page, COMMENT, ""), RANGE_ELEMENT, 2)
-    return F.when(found, decode_entities(strip_tags(inner)))
+    element = F.regexp_extract(F.regexp_replace(page, COMMENT, ""), RANGE_ELEMENT, 0)
+    inner = F.regexp_extract(element, RANGE_ELEMENT, 2)
+    return F.when(element != F.lit(""), decode_entities(strip_tags(inner)))
 
 
 def select_inner(page: Column, select_id: Column) -> Column:

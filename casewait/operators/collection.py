@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from casewait.functions import estimates as est
 from casewait.functions.html import range_text
 from casewait.sources.store import latest_per_key
-from casewait.sources.tables import API_RESPONSES, OBSERVATION_COLUMNS
+from casewait.sources.tables import API_RESPONSES, OBSERVATION_COLUMNS, spread_for_parsing
 
 PAIR = ["option_id", "rundate"]
 REJECT_REASONS = [est.BAD_VALUE, est.NO_URL, est.NO_RESPONSE, est.BAD_JSON, est.NO_ESTIMATE]
@@ -32,8 +32,13 @@ def project_options(options: DataFrame) -> DataFrame:
 
 
 def distinct_landings(responses: DataFrame) -> DataFrame:
-    """Responses with each ``seq`` once (a row that landed twice is an identical copy)."""
-    return responses.dropDuplicates(["seq"])
+    """Responses with each ``seq`` once.
+
+    A row that landed twice is an identical copy, so a plain ``distinct``
+    over the (already narrow) columns removes it; it plans as a hash
+    aggregate with map-side combining.
+    """
+    return responses.distinct()
 
 
 def parsed_responses(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -42,7 +47,7 @@ def parsed_responses(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     The body is parsed where it is read (a narrow, map-side step) and dropped
     before any shuffle, so deduplicating by ``seq`` moves only small rows.
     """
-    parsed = est.with_api_estimate(responses, "body", keep_raw=keep_raw)
+    parsed = est.with_api_estimate(spread_for_parsing(responses), "body", keep_raw=keep_raw)
     parsed = parsed.withColumn("has_body", F.col("body").isNotNull()).drop("body")
     return distinct_landings(parsed)
 
@@ -67,8 +72,24 @@ def usable(outcome: Column) -> Column:
 
 
 def api_winners(candidates: DataFrame) -> DataFrame:
-    """Per (option, run date): the usable response with the greatest (fetched_at, seq)."""
-    return latest_per_key(candidates.where(usable(F.col("outcome"))), PAIR, ["fetched_at", "seq"])
+    """Per (option, run date): the usable response with the greatest (fetched_at, seq).
+
+    The usability test sits inside the aggregate (unusable rows contribute
+    NULL) rather than in a filter before it: a filter on the parse outcome
+    would be pushed below the parse and re-evaluate it per condition.
+    """
+    rest = [c for c in candidates.columns if c not in PAIR]
+    ranked = F.struct(
+        F.col("fetched_at").alias("_f"), F.col("seq").alias("_q"), F.struct(*rest).alias("_row")
+    )
+    best = F.max(F.when(usable(F.col("outcome")), ranked)).alias("_w")
+    return (
+        candidates.groupBy(*PAIR)
+        .agg(best)
+        .where(F.col("_w").isNotNull())
+        .select(*PAIR, "_w._row.*")
+        .select(*candidates.columns)
+    )
 
 
 def build_api_observations(winners: DataFrame) -> DataFrame:
@@ -174,7 +195,7 @@ def with_range_text(pages: DataFrame) -> DataFrame:
 
 def result_text_parse(pages: DataFrame) -> DataFrame:
     """Every captured result page with its estimate text, parsed (map-side, no shuffle)."""
-    texts = with_range_text(pages.select("seq", "option_id", "rundate", "fetched_at", "html"))
+    texts = with_range_text(spread_for_parsing(pages.select("seq", "option_id", "rundate", "fetched_at", "html")))
     return est.with_text_estimate(texts, "range_text")
 
 

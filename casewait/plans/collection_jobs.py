@@ -45,14 +45,14 @@ def _collect_api(
 ) -> DataFrame:
     run = run_dir(spark, name)
     store = store_dir or f"{run}/observations"
-    observations_store(spark, tables_dir, store)
     options, responses = _inputs(spark, tables_dir, run_date)
     cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
     produced = col.build_api_observations(col.api_winners(cands))
     col.collection_rejects(options, responses, cands).write.mode("overwrite").parquet(f"{run}/rejects")
     col.run_summary(options, responses, cands).write.mode("overwrite").parquet(f"{run}/summary")
     upsert_partitions(
-        spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"]
+        spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"],
+        seed=read_table(spark, tables_dir, "proc_observations"),
     )
     return read_stored(spark, store, OBSERVATIONS)
 
@@ -136,14 +136,13 @@ def daily_text_collection(spark: SparkSession, tables_dir: str, store_dir: str |
     """Turn captured result pages into observations and upsert them; returns the table after."""
     run = run_dir(spark, "daily-text-collection")
     store = store_dir or f"{run}/observations"
-    observations_store(spark, tables_dir, store)
     options = read_table(spark, tables_dir, "submission_options")
     pages = read_table(spark, tables_dir, "result_pages")
     parsed = _materialise(spark, col.text_winners(options, pages), f"{run}/parsed")
     col.text_rejects(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
     upsert_partitions(
         spark, store, OBSERVATIONS, col.build_text_observations(parsed), ["id"], "rundate",
-        f"{run}/staging", sort_by=["formKey"],
+        f"{run}/staging", sort_by=["formKey"], seed=read_table(spark, tables_dir, "proc_observations"),
     )
     return read_stored(spark, store, OBSERVATIONS)
 

@@ -137,6 +137,13 @@ def merge_delete(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> Data
     return stored.join(keys.select(*key).distinct(), list(key), "left_anti").select(*stored.columns)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table, or an empty one with the schema when it does not exist yet."""
+    if table_exists(spark, path):
+        return read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -146,6 +153,7 @@ def upsert_partitions(
     partition_col: str,
     staging_path: str,
     sort_by: Sequence[str] = (),
+    seed: DataFrame | None = None,
 ) -> None:
     """Upsert ``changes`` (one row per key) into the partitioned table at ``path``.
 
@@ -154,7 +162,16 @@ def upsert_partitions(
     turns into partition pruning. Each key must map to one partition value
     (the partition column is derived from the key), which holds for
     observations, whose id starts with the run date.
+
+    When the table does not exist yet, it is created in one write as
+    ``seed`` (if given) upserted with the changes, the same content as
+    creating it from the seed and then upserting.
     """
+    if not table_exists(spark, path):
+        base = seed if seed is not None else spark.createDataFrame([], schema)
+        base = base.select([f.name for f in schema.fields])
+        write_table(merge_upsert(base, changes.select(*base.columns), key), path, [partition_col], sort_by)
+        return
     changes = changes.select([f.name for f in schema.fields]).persist()
     try:
         stored = read_stored(spark, path, schema)
