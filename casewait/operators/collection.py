@@ -179,6 +179,36 @@ def api_observations(options: DataFrame, responses: DataFrame) -> DataFrame:
     return build_api_observations(api_winners(api_candidates(options, responses)))
 
 
+def option_fetch_health(options: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per catalog option with landed responses: how often a fetch gave a usable estimate.
+
+    ``fetches`` counts distinct responses, ``ok`` those with a value,
+    ``ok_share`` their share, and ``top_failure`` the most frequent other
+    outcome (ties: alphabetical) with its count. Options whose URL keeps
+    failing stand out at the bottom of ``ok_share``.
+    """
+    catalog = project_options(options).drop("api_url").withColumnRenamed("id", "option_id")
+    parsed = parsed_responses(responses).select("option_id", "outcome")
+    by_outcome = parsed.groupBy("option_id", "outcome").agg(F.count("*").alias("n"))
+    failure = F.when(F.col("outcome") != F.lit(est.OK), F.struct((-F.col("n")).alias("k"), "outcome", "n"))
+    health = by_outcome.groupBy("option_id").agg(
+        F.sum("n").alias("fetches"),
+        F.sum(F.when(F.col("outcome") == F.lit(est.OK), F.col("n")).otherwise(0)).alias("ok"),
+        F.min(failure).alias("_f"),
+    )
+    return health.join(catalog, "option_id", "inner").select(
+        "option_id",
+        "formKey",
+        "categoryKey",
+        "officeKey",
+        "fetches",
+        "ok",
+        (F.col("ok") / F.col("fetches")).alias("ok_share"),
+        F.col("_f.outcome").alias("top_failure"),
+        F.col("_f.n").alias("top_failure_count"),
+    )
+
+
 def response_parse_audit(responses: DataFrame) -> DataFrame:
     """Every distinct landed response parsed on its own, with its outcome."""
     parsed = parsed_responses(responses, keep_raw=True)

@@ -126,6 +126,11 @@ def late_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def option_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog option, the share of landed fetches that gave an estimate and the top failure."""
+    return col.option_fetch_health(*_inputs(spark, tables_dir))
+
+
 def result_text_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every captured result page's estimate text, parsed."""
     parsed = col.result_text_parse(read_table(spark, tables_dir, "result_pages"))
@@ -301,3 +306,16 @@ FROM (SELECT DISTINCT ON (seq) * FROM api_responses)
 WHERE CAST(fetched_at AS DATE) > rundate
 GROUP BY rundate
 """
+
+OPTION_FETCH_HEALTH_SQL = f"""
+WITH {_parsed_responses_sql()},
+by_outcome AS (SELECT option_id, outcome, count(*) AS n FROM parsed GROUP BY option_id, outcome),
+health AS (
+  SELECT option_id, sum(n) AS fetches, coalesce(sum(n) FILTER (WHERE outcome = 'ok'), 0) AS ok,
+         min({{'k': -n, 'outcome': outcome, 'n': n}}) FILTER (WHERE outcome <> 'ok') AS f
+  FROM by_outcome GROUP BY option_id)
+SELECT h.option_id, o.formKey, o.categoryKey, o.officeKey, CAST(h.fetches AS BIGINT) AS fetches,
+       CAST(h.ok AS BIGINT) AS ok, h.ok / h.fetches AS ok_share, h.f.outcome AS top_failure,
+       h.f.n AS top_failure_count
+FROM health h JOIN submission_options o ON o.id = h.option_id
+"""

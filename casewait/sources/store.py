@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Most partition values an upsert broadcasts to prune the partitions it reads.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a readable table (a committed ``_SUCCESS`` or any data)."""
     jvm = spark.sparkContext._jvm
@@ -176,7 +180,11 @@ def upsert_partitions(
     try:
         stored = read_stored(spark, path, schema)
         touched = changes.select(partition_col).distinct()
-        stored_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
+        # The touched partition values are broadcast (which lets Spark prune
+        # partitions) only once their number is known to be small.
+        if touched.count() <= MAX_BROADCAST_PARTITIONS:
+            touched = F.broadcast(touched)
+        stored_touched = stored.join(touched, partition_col, "left_semi")
         merged = merge_upsert(stored_touched, changes, key)
         write_table(merged, staging_path, [partition_col], sort_by)
         staged = read_stored(spark, staging_path, schema)

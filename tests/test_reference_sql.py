@@ -48,6 +48,7 @@ CASES = {
         collection_jobs.duplicate_fetch_report, collection_jobs.DUPLICATE_FETCH_REPORT_SQL, None),
     "late_response_report": (
         collection_jobs.late_response_report, collection_jobs.LATE_RESPONSE_REPORT_SQL, None),
+    "option_fetch_health": (collection_jobs.option_fetch_health, collection_jobs.OPTION_FETCH_HEALTH_SQL, None),
     "option_counts": (catalog_jobs.option_counts, catalog_jobs.OPTION_COUNTS_SQL, None),
     "latest_api_request": (catalog_jobs.latest_api_request, catalog_jobs.LATEST_API_REQUEST_SQL, None),
     "catalog_url_refresh": (catalog_jobs.catalog_url_refresh, catalog_jobs.CATALOG_URL_REFRESH_SQL, None),
