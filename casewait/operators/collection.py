@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from casewait.functions import estimates as est
 from casewait.functions.html import range_text
 from casewait.sources.store import latest_per_key
-from casewait.sources.tables import API_RESPONSES, OBSERVATION_COLUMNS, spread_for_parsing
+from casewait.sources.tables import API_RESPONSES, spread_for_parsing
 
 PAIR = ["option_id", "rundate"]
 REJECT_REASONS = [est.BAD_VALUE, est.NO_URL, est.NO_RESPONSE, est.BAD_JSON, est.NO_ESTIMATE]
@@ -325,7 +325,3 @@ def fetch_responses(
     landed = T.StructType([T.StructField(f.name, f.dataType, True) for f in API_RESPONSES.fields])
     return polled.select("seq", "id", "api_url").mapInPandas(call, landed)
 
-
-def observations_only(df: DataFrame) -> DataFrame:
-    """The observations columns, in table order."""
-    return df.select(*OBSERVATION_COLUMNS)
