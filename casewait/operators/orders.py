@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewait.sources.store import earliest_per_key, latest_per_key, merge_delete, merge_insert, merge_replace, merge_upsert
+from casewait.sources.store import (
+    earliest_per_key,
+    increment_field,
+    latest_per_key,
+    merge_delete,
+    merge_insert,
+    merge_replace,
+    merge_upsert,
+)
 from casewait.sources.tables import ORDER_COLUMNS, ORDER_KEY
 
 DOC_FIELDS = [c for c in ORDER_COLUMNS if c not in ORDER_KEY]
@@ -52,15 +60,10 @@ def replace_orders(docs: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
 
 def increment_subtotals(docs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the summed ``subtotal_delta`` of increment requests (NULL counts as 1) to stored documents."""
-    deltas = (
-        updates.where(F.col("op") == "increment")
-        .groupBy(*ORDER_KEY)
-        .agg(F.sum(F.coalesce(F.col("subtotal_delta"), F.lit(1.0))).alias("_d"))
+    deltas = updates.where(F.col("op") == "increment").select(
+        *ORDER_KEY, F.coalesce(F.col("subtotal_delta"), F.lit(1.0)).alias("delta")
     )
-    joined = docs.join(deltas, ORDER_KEY, "left")
-    return joined.withColumn(
-        "subtotal", F.when(F.col("_d").isNotNull(), F.col("subtotal") + F.col("_d")).otherwise(F.col("subtotal"))
-    ).select(*ORDER_COLUMNS)
+    return increment_field(docs.select(*ORDER_COLUMNS), deltas, ORDER_KEY, "subtotal")
 
 
 def delete_orders(docs: DataFrame, updates: DataFrame) -> DataFrame:

@@ -136,6 +136,20 @@ def merge_replace(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     return merge_upsert(stored, present, key), missing
 
 
+def increment_field(
+    stored: DataFrame, deltas: DataFrame, key: Sequence[str], column: str, delta: str = "delta"
+) -> DataFrame:
+    """Add the summed ``delta`` of each key to ``column`` of the stored rows with that key.
+
+    Read-modify-write as one join: deltas are summed per key first (map-side),
+    keys that are not stored are ignored, other rows and columns are unchanged.
+    """
+    sums = deltas.groupBy(*key).agg(F.sum(delta).alias("_d"))
+    joined = stored.join(sums, list(key), "left")
+    bumped = F.when(F.col("_d").isNotNull(), F.col(column) + F.col("_d")).otherwise(F.col(column))
+    return joined.withColumn(column, bumped).select(*stored.columns)
+
+
 def merge_delete(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not listed."""
     return stored.join(keys.select(*key).distinct(), list(key), "left_anti").select(*stored.columns)
