@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewait.functions.labels import impact_score, integer_text
@@ -52,24 +52,28 @@ def activity_report(activity: DataFrame, state: str, actors: Sequence[str] | Non
 def activity_verdicts(activity: DataFrame) -> DataFrame:
     """Per state and actor with more than two rows: 1 if the last score >= the one before.
 
-    A NULL score on either side gives 0. Rows are ordered by month; a state
-    and actor holds one row per month plus repeats, so the window is bounded
-    by the months covered.
+    Rows are ordered by month; repeats of a month are ordered by score, NULL
+    lowest. A NULL score on either side gives 0. Computed with aggregations
+    (count and top row per key, then the best row below the top), so a key
+    with very many rows is reduced map-side rather than sorted in one task.
     """
-    rows = with_year(activity).where(F.col("year") >= MULTI_ACTOR_FROM)
     keys = ["action_state", "actor_type"]
-    w = Window.partitionBy(*keys).orderBy(F.col("month_year").desc(), F.col("score").desc_nulls_last())
-    ranked = rows.select(
+    rows = with_year(activity).where(F.col("year") >= MULTI_ACTOR_FROM).select(
         *keys,
-        "score",
-        F.row_number().over(w).alias("_rn"),
-        F.count("*").over(Window.partitionBy(*keys)).alias("_n"),
-        F.lead("score").over(w).alias("_prev"),
+        F.struct(
+            F.col("month_year").alias("m"),
+            F.col("score").isNotNull().alias("has"),
+            F.coalesce(F.col("score"), F.lit(0.0)).alias("s"),
+        ).alias("k"),
     )
-    return ranked.where((F.col("_rn") == 1) & (F.col("_n") > 2)).select(
-        *keys,
-        F.when(F.col("score") >= F.col("_prev"), 1).otherwise(0).cast("int").alias("verdict"),
+    tops = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.max("k").alias("top")).where(F.col("n") > 2)
+    below = rows.join(tops, keys).groupBy(*keys, "top").agg(
+        F.count_if(F.col("k") == F.col("top")).alias("copies"),
+        F.max(F.when(F.col("k") < F.col("top"), F.col("k"))).alias("below"),
     )
+    prev = F.when(F.col("copies") >= 2, F.col("top")).otherwise(F.col("below"))
+    ok = F.col("top.has") & prev["has"] & (F.col("top.s") >= prev["s"])
+    return below.select(*keys, F.when(ok, 1).otherwise(0).cast("int").alias("verdict"))
 
 
 def activity_chart_payloads(activity: DataFrame) -> DataFrame:

@@ -151,21 +151,15 @@ def pair_reasons(options: DataFrame, responses: DataFrame, cands: DataFrame | No
     )
 
 
-def collection_rejects(options: DataFrame, responses: DataFrame, cands: DataFrame | None = None) -> DataFrame:
-    """One row per rejected (option, run date) pair with its reason."""
-    return (
-        pair_reasons(options, responses, cands)
-        .where(F.col("reason").isNotNull())
-        .select("option_id", "rundate", F.col("reason").alias("reject_reason"))
+def rejects_from_reasons(reasons: DataFrame) -> DataFrame:
+    """The rejected pairs of a ``pair_reasons`` table: ``option_id, rundate, reject_reason``."""
+    return reasons.where(F.col("reason").isNotNull()).select(
+        "option_id", "rundate", F.col("reason").alias("reject_reason")
     )
 
 
-def run_summary(options: DataFrame, responses: DataFrame, cands: DataFrame | None = None) -> DataFrame:
-    """Per run date: options processed, rows stored and rejects by reason.
-
-    stored + no_url + no_response + bad_json + no_estimate = options.
-    """
-    reasons = pair_reasons(options, responses, cands)
+def summary_from_reasons(reasons: DataFrame) -> DataFrame:
+    """Per run date counts of a ``pair_reasons`` table: options, stored rows and each reason."""
     counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
     return reasons.groupBy("rundate").agg(
         F.count("*").alias("options"),
@@ -174,6 +168,19 @@ def run_summary(options: DataFrame, responses: DataFrame, cands: DataFrame | Non
     ).select("rundate", "options", "stored", *REJECT_REASONS)
 
 
+def collection_rejects(options: DataFrame, responses: DataFrame, cands: DataFrame | None = None) -> DataFrame:
+    """One row per rejected (option, run date) pair with its reason."""
+    return rejects_from_reasons(pair_reasons(options, responses, cands))
+
+
+def run_summary(options: DataFrame, responses: DataFrame, cands: DataFrame | None = None) -> DataFrame:
+    """Per run date: options processed, rows stored and rejects by reason.
+
+    stored + no_url + no_response + bad_json + no_estimate = options.
+    """
+    return summary_from_reasons(pair_reasons(options, responses, cands))
+
+
 def api_observations(options: DataFrame, responses: DataFrame) -> DataFrame:
     """The observations rows one API collection run produces (before storing)."""
     return build_api_observations(api_winners(api_candidates(options, responses)))

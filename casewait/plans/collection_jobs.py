@@ -48,8 +48,9 @@ def _collect_api(
     options, responses = _inputs(spark, tables_dir, run_date)
     cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
     produced = col.build_api_observations(col.api_winners(cands))
-    col.collection_rejects(options, responses, cands).write.mode("overwrite").parquet(f"{run}/rejects")
-    col.run_summary(options, responses, cands).write.mode("overwrite").parquet(f"{run}/summary")
+    reasons = _materialise(spark, col.pair_reasons(options, responses, cands), f"{run}/pair_reasons")
+    col.rejects_from_reasons(reasons).write.mode("overwrite").parquet(f"{run}/rejects")
+    col.summary_from_reasons(reasons).write.mode("overwrite").parquet(f"{run}/summary")
     upsert_partitions(
         spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"],
         seed=read_table(spark, tables_dir, "proc_observations"),
@@ -60,8 +61,9 @@ def _collect_api(
 def daily_collection(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Turn landed API responses into observations and upsert them; returns the table after.
 
-    Side outputs in the run folder: ``rejects`` (option, run date, reason)
-    and ``summary`` (per run date counts). Rerunning changes nothing.
+    Side outputs in the run folder: ``rejects`` (option, run date, reason),
+    ``summary`` (per run date counts) and the ``pair_reasons`` they are
+    read from. Rerunning changes nothing.
     """
     return _collect_api(spark, tables_dir, store_dir, None, "daily-collection")
 
