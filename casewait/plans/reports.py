@@ -137,7 +137,7 @@ def approx_distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Linear-trend forecast of each series 1, 2 and 3 months past its latest day."""
+    """Forecast of each series 1, 2 and 3 months past its latest day (last value plus damped trend)."""
     return ser.forecast(ser.series_values(_obs(spark, tables_dir)))
 
 

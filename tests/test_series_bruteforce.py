@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from casewait.operators import series as ser
 from casewait.plans import reports
 from casewait.sources.tables import read_table
 
@@ -53,17 +54,29 @@ def test_forecast_matches_numpy_fit(spark, sf001):
     for r in got:
         series = values[(r["formKey"], r["categoryKey"], r["officeKey"])]
         last = max(series)
-        pts = [((d - last).days, v) for d, v in series.items() if (last - d).days < 90]
-        if len({x for x, _ in pts}) >= 2:
-            slope, intercept = np.polyfit([x for x, _ in pts], [y for _, y in pts], 1)
-        else:
-            slope, intercept = 0.0, float(np.mean([y for _, y in pts]))
-        horizon = r["horizon_months"] * 30
-        expected = max(intercept + slope * horizon, 0.0)
+        pts = [((d - last).days, v) for d, v in series.items() if (last - d).days < ser.FIT_DAYS]
+        slope = np.polyfit([x for x, _ in pts], [y for _, y in pts], 1)[0] if len(pts) >= 2 else 0.0
+        expected = max(series[last] + ser.TREND_DAMPING * slope * r["horizon_months"] * 30, 0.0)
         assert r["last_rundate"] == last and r["n_fit"] == len(pts)
         assert math.isclose(r["forecast_val"], expected, rel_tol=1e-6, abs_tol=1e-6)
 
 
+def test_forecast_beats_last_value_on_held_out_days(spark, sf001):
+    from pyspark.sql import functions as F
+
+    values = ser.series_values(read_table(spark, sf001, "proc_observations"))
+    cut = F.lit("2025-05-01").cast("date")
+    model = ser.forecast_model(values.where(F.col("rundate") < cut))
+    held = values.where(F.col("rundate") >= cut).join(model, ser.SERIES)
+    ahead = F.datediff("rundate", "last_rundate")
+    errors = held.select(
+        F.abs(ser.predict(held, ahead) - F.col("time_val")).alias("model"),
+        F.abs(F.col("last_val") - F.col("time_val")).alias("naive"),
+    ).agg(F.avg("model").alias("model"), F.avg("naive").alias("naive"), F.count("*").alias("n")).first()
+    assert errors["n"] > 100
+    assert errors["model"] < errors["naive"]
+
+
 def test_chart_payloads_round_trip_to_series(spark, sf001):
     forms = [r["formKey"] for r in reports.form_list(spark, sf001).collect()]
     payloads = {r["formKey"]: json.loads(r["payload"]) for r in reports.export_form_charts(spark, sf001).collect()}
