@@ -36,7 +36,7 @@ def _inputs(spark: SparkSession, tables_dir: str, run_date: str | None = None):
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` in the shared folder and read it back (cuts the lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -49,8 +49,8 @@ def _collect_api(
     cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
     produced = col.build_api_observations(col.api_winners(cands))
     reasons = _materialise(spark, col.pair_reasons(options, responses, cands), f"{run}/pair_reasons")
-    col.rejects_from_reasons(reasons).write.mode("overwrite").parquet(f"{run}/rejects")
-    col.summary_from_reasons(reasons).write.mode("overwrite").parquet(f"{run}/summary")
+    col.rejects_from_reasons(reasons).write.parquet(f"{run}/rejects")
+    col.summary_from_reasons(reasons).write.parquet(f"{run}/summary")
     upsert_partitions(
         spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"],
         seed=read_table(spark, tables_dir, "proc_observations"),
@@ -146,7 +146,7 @@ def daily_text_collection(spark: SparkSession, tables_dir: str, store_dir: str |
     options = read_table(spark, tables_dir, "submission_options")
     pages = read_table(spark, tables_dir, "result_pages")
     parsed = _materialise(spark, col.text_winners(options, pages), f"{run}/parsed")
-    col.text_rejects(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
+    col.text_rejects(parsed).write.parquet(f"{run}/rejects")
     upsert_partitions(
         spark, store, OBSERVATIONS, col.build_text_observations(parsed), ["id"], "rundate",
         f"{run}/staging", sort_by=["formKey"], seed=read_table(spark, tables_dir, "proc_observations"),

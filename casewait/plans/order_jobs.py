@@ -26,7 +26,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def order_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add new documents; stored keys conflict (written to ``conflicts``) and are never overwritten."""
     after, conflicts = ops.insert_orders(*_inputs(spark, tables_dir))
-    conflicts.write.mode("overwrite").parquet(f"{run_dir(spark, 'order-insert')}/conflicts")
+    conflicts.write.parquet(f"{run_dir(spark, 'order-insert')}/conflicts")
     return after
 
 
@@ -38,7 +38,7 @@ def order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace existing documents only; keys not found are written to ``missing``."""
     after, missing = ops.replace_orders(*_inputs(spark, tables_dir))
-    missing.write.mode("overwrite").parquet(f"{run_dir(spark, 'order-replace')}/missing")
+    missing.write.parquet(f"{run_dir(spark, 'order-replace')}/missing")
     return after
 
 
@@ -98,7 +98,7 @@ def order_updates_apply(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Apply the whole change log in request order; writes and returns the resulting table."""
     out = out_dir or f"{run_dir(spark, 'order-updates-apply')}/order_documents"
     result = ops.apply_change_log(*_inputs(spark, tables_dir))
-    write_table(result, out, ["partitionKey"])
+    write_table(result, out, ["partitionKey"], mode="errorifexists")
     return read_stored(spark, out, nullable(ORDER_DOCUMENTS))
 
 

@@ -67,7 +67,7 @@ def form_series(spark: SparkSession, tables_dir: str, form_key: str | None = Non
 def export_form_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one chart payload per form (JSON lines ``formKey, payload``) and read them back."""
     out = out_dir or run_dir(spark, "form-charts")
-    hist.form_chart_payloads(_obs(spark, tables_dir)).write.mode("overwrite").json(out)
+    hist.form_chart_payloads(_obs(spark, tables_dir)).write.json(out)
     return spark.read.schema("formKey string, payload string").json(out)
 
 
@@ -145,7 +145,7 @@ def observation_validation(spark: SparkSession, tables_dir: str, quarantine_dir:
     """Every violating row and broken rule; the violating rows are written to a quarantine folder."""
     checked = val.observation_rule_checks(_obs(spark, tables_dir))
     out = quarantine_dir or run_dir(spark, "observation-quarantine")
-    val.quarantined_rows(checked).write.mode("overwrite").parquet(out)
+    val.quarantined_rows(checked).write.parquet(out)
     return val.rule_violations(spark.read.parquet(out))
 
 
@@ -180,7 +180,7 @@ def activity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_chart_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one chart payload per state (JSON lines ``action_state, payload``) and read them back."""
     out = out_dir or run_dir(spark, "activity-charts")
-    act.activity_chart_payloads(_activity(spark, tables_dir)).write.mode("overwrite").json(out)
+    act.activity_chart_payloads(_activity(spark, tables_dir)).write.json(out)
     return spark.read.schema("action_state string, payload string").json(out)
 
 

@@ -20,6 +20,7 @@ table, which is what makes replays and restarted streams safe.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,11 @@ from pyspark.sql import types as T
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
+def fresh_folder(parent: str) -> str:
+    """A new, uniquely named folder under ``parent`` for one staging copy."""
+    return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a readable table (a committed ``_SUCCESS`` or any data)."""
     jvm = spark.sparkContext._jvm
@@ -50,7 +56,7 @@ def ensure_table(
     """Create the table if it is absent (optionally from ``seed``); leave existing data alone."""
     if not table_exists(spark, path):
         df = seed if seed is not None else spark.createDataFrame([], schema)
-        write_table(df.select([f.name for f in schema.fields]), path, partition_by)
+        write_table(df.select([f.name for f in schema.fields]), path, partition_by, mode="errorifexists")
     return read_stored(spark, path, schema)
 
 
@@ -188,7 +194,9 @@ def upsert_partitions(
     if not table_exists(spark, path):
         base = seed if seed is not None else spark.createDataFrame([], schema)
         base = base.select([f.name for f in schema.fields])
-        write_table(merge_upsert(base, changes.select(*base.columns), key), path, [partition_col], sort_by)
+        write_table(
+            merge_upsert(base, changes.select(*base.columns), key), path, [partition_col], sort_by, mode="errorifexists"
+        )
         return
     changes = changes.select([f.name for f in schema.fields]).persist()
     try:
@@ -200,8 +208,9 @@ def upsert_partitions(
             touched = F.broadcast(touched)
         stored_touched = stored.join(touched, partition_col, "left_semi")
         merged = merge_upsert(stored_touched, changes, key)
-        write_table(merged, staging_path, [partition_col], sort_by)
-        staged = read_stored(spark, staging_path, schema)
+        staging = fresh_folder(staging_path)
+        write_table(merged, staging, [partition_col], sort_by, mode="errorifexists")
+        staged = read_stored(spark, staging, schema)
         write_table(staged, path, [partition_col], mode="overwrite")
     finally:
         changes.unpersist()
@@ -220,8 +229,9 @@ def rewrite_table(
     The content is first written to ``staging_path``, so the job never
     overwrites files it is still reading, then copied over the table.
     """
-    write_table(new_content.select([f.name for f in schema.fields]), staging_path, partition_by)
-    write_table(read_stored(spark, staging_path, schema), path, partition_by)
+    staging = fresh_folder(staging_path)
+    write_table(new_content.select([f.name for f in schema.fields]), staging, partition_by, mode="errorifexists")
+    write_table(read_stored(spark, staging, schema), path, partition_by)
     return read_stored(spark, path, schema)
 
 
