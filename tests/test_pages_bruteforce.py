@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import html
+import os
 from html.parser import HTMLParser
 
+import pytest
+
 from casewait.plans import catalog_jobs, collection_jobs
 from casewait.sources.tables import read_table
 
@@ -75,21 +78,35 @@ def _range_text(page):
     return p.text
 
 
-def test_range_text_matches_html_parser(spark, sf001):
-    pages = {r["seq"]: r["html"] for r in read_table(spark, sf001, "result_pages").collect()}
-    got = {r["seq"]: r["range_text"] for r in collection_jobs.result_text_parse(spark, sf001).collect()}
+TABLES = ["sf0.01", "odd"]
+
+
+def _folder(data_root, name):
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    return path
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_range_text_matches_html_parser(spark, data_root, tables):
+    folder = _folder(data_root, tables)
+    pages = {r["seq"]: r["html"] for r in read_table(spark, folder, "result_pages").collect()}
+    got = {r["seq"]: r["range_text"] for r in collection_jobs.result_text_parse(spark, folder).collect()}
     assert set(got) == set(pages)
     wrong = [(seq, got[seq], _range_text(h)) for seq, h in pages.items() if got[seq] != _range_text(h)]
     assert not wrong, wrong[:3]
 
 
-def test_dropdown_entries_match_html_parser(spark, sf001):
-    pages = read_table(spark, sf001, "dropdown_pages").collect()
+@pytest.mark.parametrize("tables", TABLES + ["sf0.1"])
+def test_dropdown_entries_match_html_parser(spark, data_root, tables):
+    folder = _folder(data_root, tables)
+    pages = read_table(spark, folder, "dropdown_pages").collect()
     expected = set()
     for p in pages:
         parser = _Options(p["select_id"])
         parser.feed(p["html"])
         for pos, text in enumerate(parser.options[1:], start=1):
             expected.add((p["page_id"], p["select_id"], pos, html.unescape(text)))
-    got = {tuple(r) for r in catalog_jobs.dropdown_option_extract(spark, sf001).collect()}
+    got = {tuple(r) for r in catalog_jobs.dropdown_option_extract(spark, folder).collect()}
     assert got == expected
