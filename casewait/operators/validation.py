@@ -68,3 +68,28 @@ def stale_options(options: DataFrame, obs: DataFrame, days: int = 14) -> DataFra
         .where(F.col("last_rundate").isNull() | (F.col("last_rundate") <= F.date_sub(newest, days)))
         .select("id", *SERIES, "last_rundate")
     )
+
+
+def daily_coverage(options: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per stored day: catalog size, options with a stored value or a message, and the covered share.
+
+    Observations match catalog options on the exact (form, category, office)
+    triple. The catalog size is a scalar subquery; the per-day counts are
+    distinct-count aggregations, so no option x day grid is built.
+    """
+    size = options.select(F.count("*")).scalar()
+    matched = obs.select(*SERIES, "rundate", "time_val", "form_result_msg").join(
+        options.select("id", *SERIES), SERIES
+    )
+    counts = matched.groupBy("rundate").agg(
+        F.count_distinct(F.when(F.col("time_val").isNotNull(), F.col("id"))).alias("valued"),
+        F.count_distinct(F.when(F.col("form_result_msg").isNotNull(), F.col("id"))).alias("messages"),
+    )
+    days = obs.select("rundate").distinct()
+    return days.join(counts, "rundate", "left").select(
+        "rundate",
+        size.alias("options"),
+        F.coalesce(F.col("valued"), F.lit(0)).alias("valued"),
+        F.coalesce(F.col("messages"), F.lit(0)).alias("messages"),
+        (F.coalesce(F.col("valued"), F.lit(0)) / size).alias("coverage"),
+    )

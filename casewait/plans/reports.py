@@ -154,6 +154,11 @@ def stale_catalog_options(spark: SparkSession, tables_dir: str, days: int = 14)
     return val.stale_options(read_table(spark, tables_dir, "submission_options"), _obs(spark, tables_dir), days)
 
 
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day, how many catalog options have a stored value or message, and the covered share."""
+    return val.daily_coverage(read_table(spark, tables_dir, "submission_options"), _obs(spark, tables_dir))
+
+
 def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "actor_activity")
 
@@ -344,6 +349,21 @@ WHERE l.last_rundate IS NULL
    OR l.last_rundate <= (SELECT max(rundate) FROM proc_observations) - INTERVAL 14 DAYS
 """
 
+DAILY_COVERAGE_SQL = """
+WITH j AS (
+  SELECT o.id, p.rundate, p.time_val, p.form_result_msg
+  FROM proc_observations p JOIN submission_options o
+    ON o.formKey = p.formKey AND o.categoryKey = p.categoryKey AND o.officeKey = p.officeKey),
+c AS (
+  SELECT rundate, count(DISTINCT id) FILTER (WHERE time_val IS NOT NULL) AS valued,
+         count(DISTINCT id) FILTER (WHERE form_result_msg IS NOT NULL) AS messages
+  FROM j GROUP BY rundate),
+n AS (SELECT count(*) AS options FROM submission_options)
+SELECT d.rundate, n.options, coalesce(c.valued, 0) AS valued, coalesce(c.messages, 0) AS messages,
+       coalesce(c.valued, 0) / n.options AS coverage
+FROM (SELECT DISTINCT rundate FROM proc_observations) d CROSS JOIN n LEFT JOIN c ON c.rundate = d.rundate
+"""
+
 _ACTIVITY_ROWS_SQL = """
 activity AS (
   SELECT *, CAST(trim(year) AS INTEGER) AS year_n,

@@ -33,6 +33,7 @@ CASES = {
     "series_trend_slope": (reports.series_trend_slope, reports.SERIES_TREND_SLOPE_SQL, None),
     "estimate_anomalies": (reports.estimate_anomalies, reports.ESTIMATE_ANOMALIES_SQL, None),
     "stale_catalog_options": (reports.stale_catalog_options, reports.STALE_CATALOG_OPTIONS_SQL, None),
+    "daily_coverage": (reports.daily_coverage, reports.DAILY_COVERAGE_SQL, None),
     "activity_report": (reports.activity_report, reports.ACTIVITY_REPORT_SQL, ["month_year"]),
     "activity_verdicts": (reports.activity_verdicts, reports.ACTIVITY_VERDICTS_SQL, None),
     "activity_scores": (reports.activity_scores, reports.ACTIVITY_SCORES_SQL, None),
