@@ -270,20 +270,18 @@ def text_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def api_text_agreement(api_rows: DataFrame, text_rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def api_text_agreement(api_winning: DataFrame, text_winning: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """API and page estimates of the same option and day side by side.
 
-    Both inputs are observations rows before storing; the option id is read
-    back from the id's tail. Only rows with a value on both sides appear.
+    Inputs are the winning rows of each path before storing (``api_winners``
+    and ``text_winners``); only pairs with a value on both sides appear.
     """
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.col("time_val").isNotNull()).select(
-            F.expr("substring(id, 9)").try_cast("bigint").cast("string").alias("option_id"),
-            "rundate",
-            F.col("time_val").alias(name),
+        return rows.where((F.col("outcome") == F.lit(est.OK)) & F.col("time_val").isNotNull()).select(
+            *PAIR, F.col("time_val").alias(name)
         )
 
-    both = side(api_rows, "api_val").join(side(text_rows, "text_val"), PAIR, "inner")
+    both = side(api_winning, "api_val").join(side(text_winning, "text_val"), PAIR, "inner")
     diff = F.col("api_val") - F.col("text_val")
     return both.select(
         *PAIR, "api_val", "text_val", diff.alias("diff"), (F.abs(diff) <= F.lit(tolerance)).alias("agree")

@@ -158,9 +158,8 @@ def api_text_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API-path and page-path estimates of the same option and day, compared."""
     options, responses = _inputs(spark, tables_dir)
     pages = read_table(spark, tables_dir, "result_pages")
-    api_rows = col.api_observations(options, responses)
-    text_rows = col.build_text_observations(col.text_winners(options, pages))
-    return col.api_text_agreement(api_rows, text_rows)
+    api_winning = col.api_winners(col.api_candidates(options, responses))
+    return col.api_text_agreement(api_winning, col.text_winners(options, pages))
 
 
 # Reference SQL (DuckDB, over views named after the tables), used by the tests
