@@ -181,11 +181,6 @@ def run_summary(options: DataFrame, responses: DataFrame, cands: DataFrame | Non
     return summary_from_reasons(pair_reasons(options, responses, cands))
 
 
-def api_observations(options: DataFrame, responses: DataFrame) -> DataFrame:
-    """The observations rows one API collection run produces (before storing)."""
-    return build_api_observations(api_winners(api_candidates(options, responses)))
-
-
 def option_fetch_health(options: DataFrame, responses: DataFrame) -> DataFrame:
     """Per catalog option with landed responses: how often a fetch gave a usable estimate.
 
