@@ -32,11 +32,14 @@ def _by_series() -> Window:
 
 
 def latest_estimate(values: DataFrame) -> DataFrame:
-    """The value of each series' latest day."""
-    return (
-        values.groupBy(*SERIES)
-        .agg(F.max_by(F.struct("rundate", "time_val"), F.col("rundate")).alias("_l"))
-        .select(*SERIES, "_l.rundate", "_l.time_val")
+    """The value of each series' latest day.
+
+    A series has one value per day, so the latest day and its value come from
+    the same row; both are fixed-width aggregates, which plan as a hash
+    aggregate with map-side partial aggregation.
+    """
+    return values.groupBy(*SERIES).agg(
+        F.max("rundate").alias("rundate"), F.max_by("time_val", "rundate").alias("time_val")
     )
 
 
