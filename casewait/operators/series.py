@@ -111,6 +111,33 @@ def trend_verdict(values: DataFrame) -> DataFrame:
     )
 
 
+def volatility(values: DataFrame) -> DataFrame:
+    """How much each series moves: changes per 30 days, mean and largest absolute change.
+
+    A change is a stored value that differs from the series' previous one
+    (as in ``estimate_changes``); the rate is over the series' span of days.
+    Series with a single value have no row.
+    """
+    changes = estimate_changes(values).groupBy(*SERIES).agg(
+        F.count("*").alias("changes"),
+        F.avg(F.abs("delta")).alias("mean_abs_change"),
+        F.max(F.abs("delta")).alias("max_abs_change"),
+    )
+    spans = values.groupBy(*SERIES).agg(
+        F.count("*").alias("n"), F.datediff(F.max("rundate"), F.min("rundate")).alias("span_days")
+    ).where(F.col("n") >= 2)
+    joined = spans.join(changes, SERIES, "left")
+    count = F.coalesce(F.col("changes"), F.lit(0)).cast("bigint")
+    return joined.select(
+        *SERIES,
+        "n",
+        count.alias("changes"),
+        F.when(F.col("span_days") > 0, count * F.lit(30.0) / F.col("span_days")).alias("changes_per_30d"),
+        F.coalesce(F.col("mean_abs_change"), F.lit(0.0)).alias("mean_abs_change"),
+        F.coalesce(F.col("max_abs_change"), F.lit(0.0)).alias("max_abs_change"),
+    )
+
+
 def coverage_gaps(obs: DataFrame) -> DataFrame:
     """Per series (any row counts): first and last day, days present and days missing."""
     return (

@@ -101,6 +101,11 @@ def series_trend_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.trend_verdict(ser.series_values(_obs(spark, tables_dir)))
 
 
+def series_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how far each series' estimate moves."""
+    return ser.volatility(ser.series_values(_obs(spark, tables_dir)))
+
+
 def series_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days missing from each series between its first and last stored day."""
     return ser.coverage_gaps(_obs(spark, tables_dir))
@@ -290,6 +295,24 @@ SELECT formKey, categoryKey, officeKey, CAST(CASE WHEN time_val >= prev THEN 1 E
 FROM r WHERE rn = 1 AND n > 2
 """
 
+SERIES_VOLATILITY_SQL = f"""
+WITH {SERIES_VALUES_SQL},
+lagged AS (
+  SELECT *, lag(time_val) OVER (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate) AS prev
+  FROM series_values),
+ch AS (
+  SELECT formKey, categoryKey, officeKey, count(*) AS changes, avg(abs(time_val - prev)) AS mean_abs,
+         max(abs(time_val - prev)) AS max_abs
+  FROM lagged WHERE prev IS NOT NULL AND time_val <> prev GROUP BY formKey, categoryKey, officeKey),
+sp AS (
+  SELECT formKey, categoryKey, officeKey, count(*) AS n, date_diff('day', min(rundate), max(rundate)) AS span
+  FROM series_values GROUP BY formKey, categoryKey, officeKey HAVING count(*) >= 2)
+SELECT sp.formKey, sp.categoryKey, sp.officeKey, sp.n, CAST(coalesce(ch.changes, 0) AS BIGINT) AS changes,
+       CASE WHEN sp.span > 0 THEN coalesce(ch.changes, 0) * 30.0 / sp.span END AS changes_per_30d,
+       coalesce(ch.mean_abs, 0.0) AS mean_abs_change, coalesce(ch.max_abs, 0.0) AS max_abs_change
+FROM sp LEFT JOIN ch USING (formKey, categoryKey, officeKey)
+"""
+
 SERIES_COVERAGE_GAPS_SQL = """
 SELECT formKey, categoryKey, officeKey, min(rundate) AS first_day, max(rundate) AS last_day,
        count(DISTINCT rundate) AS days_present,

@@ -27,6 +27,7 @@ CASES = {
         reports.office_rank_within_category, reports.OFFICE_RANK_WITHIN_CATEGORY_SQL, None),
     "series_trend_verdict": (reports.series_trend_verdict, reports.SERIES_TREND_VERDICT_SQL, None),
     "series_coverage_gaps": (reports.series_coverage_gaps, reports.SERIES_COVERAGE_GAPS_SQL, None),
+    "series_volatility": (reports.series_volatility, reports.SERIES_VOLATILITY_SQL, None),
     "unit_mix_report": (reports.unit_mix_report, reports.UNIT_MIX_REPORT_SQL, None),
     "publication_updates": (reports.publication_updates, reports.PUBLICATION_UPDATES_SQL, None),
     "observation_validation": (reports.observation_validation, reports.OBSERVATION_VALIDATION_SQL, None),
