@@ -83,7 +83,9 @@ def write_table(
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        # Partition columns lead, so the writer's own grouping by partition
+        # keeps this order and each file comes out sorted by ``sort_by``.
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
