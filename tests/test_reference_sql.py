@@ -78,7 +78,11 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_collection", "response_parse_audit", "collection_rejects", "form_series", "order_upsert"]
+    "name",
+    [
+        "daily_collection", "response_parse_audit", "collection_rejects", "form_series", "order_upsert",
+        "activity_verdicts", "series_volatility", "daily_coverage", "option_fetch_health",
+    ],
 )
 def test_matches_reference_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
