@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -47,18 +48,26 @@ def test_crawl_numbers_paths_depth_first(spark):
     assert all(r["api_url"] is None and r["gather_date"] == dt.datetime(2025, 12, 20, 2, 0) for r in got)
 
 
-def test_ids_match_a_global_row_number(spark, sf001):
+@pytest.mark.parametrize("shuffle_partitions", ["1", "3", "16"])
+def test_ids_match_a_global_row_number(spark, data_root, shuffle_partitions):
     from casewait.sources.tables import read_table
 
-    paths = cat.flatten_option_tree(cat.latest_page_entries(read_table(spark, sf001, "dropdown_pages")))
-    ours = cat.assign_option_ids(paths, F.lit("2025-12-20 02:00:00"))
-    oracle = paths.select(
-        F.row_number().over(Window.orderBy("form_pos", "cat_pos", "office_pos", "officeKey")).cast("string").alias("id"),
-        "formKey", "categoryKey", "officeKey",
-    )
-    assert sorted(ours.select("id", "formKey", "categoryKey", "officeKey").collect()) == sorted(oracle.collect())
-    ids = sorted(int(r["id"]) for r in ours.collect())
-    assert ids == list(range(1, len(ids) + 1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    try:
+        pages = read_table(spark, f"{data_root}/sf0.1", "dropdown_pages").repartition(int(shuffle_partitions))
+        paths = cat.flatten_option_tree(cat.latest_page_entries(pages))
+        ours = cat.assign_option_ids(paths, F.lit("2025-12-20 02:00:00"))
+        oracle = paths.select(
+            F.row_number().over(Window.orderBy("form_pos", "cat_pos", "office_pos", "officeKey"))
+            .cast("string").alias("id"),
+            "formKey", "categoryKey", "officeKey",
+        )
+        assert sorted(ours.select("id", "formKey", "categoryKey", "officeKey").collect()) == sorted(oracle.collect())
+        ids = sorted(int(r["id"]) for r in ours.collect())
+        assert ids == list(range(1, len(ids) + 1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_refresh_replaces_whole_rows_and_keeps_others(spark, scratch):
