@@ -125,6 +125,12 @@ def pair_reasons(options: DataFrame, responses: DataFrame, cands: DataFrame | No
     no_response, bad_json, no_estimate or bad_value; ``stored`` tells whether
     the pair writes a row (bad_value rows are stored as messages). ``cands``
     may be passed when the parsed candidates were already materialised.
+
+    The pairs are what a run is accountable for: each catalog option on each
+    run day. They grow with the catalog times the days collected, not with
+    the landed responses, and are built by exploding the (scalar) list of run
+    days on each option row, with no join. The responses are reduced to one
+    row per pair by aggregation before they meet the grid.
     """
     pairs = project_options(options).select(
         F.col("id").alias("option_id"), "api_url", F.explode(run_dates(responses)).alias("rundate")
