@@ -179,14 +179,18 @@ def publication_updates(obs: DataFrame) -> DataFrame:
 def trend_slope(values: DataFrame) -> DataFrame:
     """Least-squares slope of value on day, in months per 30 days, for series with >= 2 days.
 
-    The slope does not depend on where x starts, so the day number itself is
-    the regressor and the fit is one aggregation (no window).
+    x is the number of days since the series' first value (taken with a
+    window over the series, which holds one row per day), so the regressor
+    stays small and the fit is one aggregation.
     """
+    first = F.min("rundate").over(Window.partitionBy(*SERIES))
+    x = F.datediff(F.col("rundate"), first).cast("double")
     return (
-        values.groupBy(*SERIES)
+        values.select(*SERIES, "time_val", x.alias("_x"))
+        .groupBy(*SERIES)
         .agg(
             F.count("time_val").alias("n"),
-            F.regr_slope(F.col("time_val"), F.unix_date("rundate").cast("double")).alias("_b"),
+            F.regr_slope(F.col("time_val"), F.col("_x")).alias("_b"),
         )
         .where(F.col("n") >= 2)
         .select(*SERIES, "n", (F.col("_b") * F.lit(30.0)).alias("slope_30d"))

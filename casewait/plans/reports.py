@@ -346,10 +346,12 @@ SELECT id, 'negative_value' FROM proc_observations WHERE time_val < 0
 """
 
 SERIES_TREND_SLOPE_SQL = f"""
-WITH {SERIES_VALUES_SQL}
-SELECT formKey, categoryKey, officeKey, count(time_val) AS n,
-       regr_slope(time_val, CAST(date_diff('day', DATE '1970-01-01', rundate) AS DOUBLE)) * 30.0 AS slope_30d
-FROM series_values GROUP BY formKey, categoryKey, officeKey HAVING count(time_val) >= 2
+WITH {SERIES_VALUES_SQL},
+x AS (SELECT *, CAST(date_diff('day', min(rundate) OVER (PARTITION BY formKey, categoryKey, officeKey), rundate)
+                     AS DOUBLE) AS dx
+      FROM series_values)
+SELECT formKey, categoryKey, officeKey, count(time_val) AS n, regr_slope(time_val, dx) * 30.0 AS slope_30d
+FROM x GROUP BY formKey, categoryKey, officeKey HAVING count(time_val) >= 2
 """
 
 ESTIMATE_ANOMALIES_SQL = f"""
