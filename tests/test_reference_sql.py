@@ -16,7 +16,8 @@ CASES = {
         reports.form_history_detailed, reports.FORM_HISTORY_DETAILED_SQL, ["rundate"]),
     "form_list": (reports.form_list, reports.FORM_LIST_SQL, None),
     "daily_observation_groups": (
-        reports.daily_observation_groups, reports.DAILY_OBSERVATION_GROUPS_SQL, ["rundate"]),
+        reports.daily_observation_groups, reports.DAILY_OBSERVATION_GROUPS_SQL,
+        ["rundate", "categoryKey", "officeKey"]),
     "form_series": (reports.form_series, reports.FORM_SERIES_SQL, None),
     "latest_estimate_per_series": (
         reports.latest_estimate_per_series, reports.LATEST_ESTIMATE_PER_SERIES_SQL, None),
