@@ -21,10 +21,11 @@ COMMENT = r"(?s)<!--.*?-->"
 # Any tag, once line breaks have been turned into newlines.
 TAG = r"<[^>]*>"
 LINE_BREAK = r"(?i)<br\s*/?>"
-# The inner HTML of the first element whose class list contains "range".
-RANGE_ELEMENT = (
+# The opening tag of the first element whose class list contains "range"
+# (group 1 is the tag name).
+RANGE_OPEN = (
     r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bclass\s*=\s*(?:\"(?:[^\"]*\s)?range(?:\s[^\"]*)?\""
-    r"|'(?:[^']*\s)?range(?:\s[^']*)?'|range\b)[^>]*>(.*?)</\1\s*>"
+    r"|'(?:[^']*\s)?range(?:\s[^']*)?'|range\b)[^>]*>"
 )
 # The entries of a select list.
 OPTION = r"(?is)<option\b[^>]*>(.*?)</option\s*>"
@@ -58,12 +59,37 @@ def range_text(page: Column) -> Column:
     """Visible text of the first element with class ``range``; NULL when there is none.
 
     Line breaks become newlines and entities are decoded (``&nbsp;`` is
-    U+00A0). The text is not trimmed. Elements nested inside an element of
-    the same tag name are not supported.
+    U+00A0). The text is not trimmed. The element ends at its own closing
+    tag: the rest of the page is split before every opening or closing tag
+    of the same name and the pieces are walked with a running depth, so
+    elements of the same name nested inside it are kept whole.
     """
-    element = F.regexp_extract(F.regexp_replace(page, COMMENT, ""), RANGE_ELEMENT, 0)
-    inner = F.regexp_extract(element, RANGE_ELEMENT, 2)
-    return F.when(element != F.lit(""), decode_entities(strip_tags(inner)))
+    clean = F.regexp_replace(page, COMMENT, "")
+    opening = F.regexp_extract(clean, RANGE_OPEN, 0)
+    tag = F.lower(F.regexp_extract(clean, RANGE_OPEN, 1))
+    start = F.regexp_instr(clean, F.lit(RANGE_OPEN))
+    rest = F.call_function("substring", clean, start + F.length(opening))
+    same_tag = F.concat(F.lit("(?i)(?=</?"), tag, F.lit(r"\b)"))
+    pieces = F.call_function("split", rest, same_tag, F.lit(-1))
+    opens = F.concat(F.lit("(?i)^<"), tag, F.lit(r"\b"))
+    closes = F.concat(F.lit("(?i)^</"), tag, F.lit(r"\b"))
+    start_state = F.struct(F.lit(0).alias("d"), F.lit(False).alias("done"), F.lit("").alias("s"))
+
+    def step(acc, piece):
+        is_close = F.call_function("rlike", piece, closes)
+        is_open = F.call_function("rlike", piece, opens)
+        depth = acc["d"] + F.when(is_close, -1).when(is_open, 1).otherwise(0)
+        return F.when(acc["done"], acc).otherwise(
+            F.when(
+                is_close & (acc["d"] == 0),
+                F.struct(F.lit(-1).alias("d"), F.lit(True).alias("done"), acc["s"].alias("s")),
+            ).otherwise(
+                F.struct(depth.alias("d"), F.lit(False).alias("done"), F.concat(acc["s"], piece).alias("s"))
+            )
+        )
+
+    inner = F.aggregate(pieces, start_state, step)["s"]
+    return F.when(start > 0, decode_entities(strip_tags(inner)))
 
 
 def select_inner(page: Column, select_id: Column) -> Column:
