@@ -27,6 +27,8 @@ RANGE_OPEN = (
     r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bclass\s*=\s*(?:\"(?:[^\"]*\s)?range(?:\s[^\"]*)?\""
     r"|'(?:[^']*\s)?range(?:\s[^']*)?'|range\b)[^>]*>"
 )
+# HTML elements that never have content (no closing tag).
+VOID_ELEMENTS = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
 # The entries of a select list.
 OPTION = r"(?is)<option\b[^>]*>(.*?)</option\s*>"
 
@@ -62,7 +64,8 @@ def range_text(page: Column) -> Column:
     U+00A0). The text is not trimmed. The element ends at its own closing
     tag: the rest of the page is split before every opening or closing tag
     of the same name and the pieces are walked with a running depth, so
-    elements of the same name nested inside it are kept whole.
+    elements of the same name nested inside it are kept whole. A void
+    element (``<img>``, ``<br>`` ...) has no content, so its text is empty.
     """
     clean = F.regexp_replace(page, COMMENT, "")
     opening = F.regexp_extract(clean, RANGE_OPEN, 0)
@@ -88,7 +91,7 @@ def range_text(page: Column) -> Column:
             )
         )
 
-    inner = F.aggregate(pieces, start_state, step)["s"]
+    inner = F.when(tag.isin(VOID_ELEMENTS), F.lit("")).otherwise(F.aggregate(pieces, start_state, step)["s"])
     return F.when(start > 0, decode_entities(strip_tags(inner)))
 
 

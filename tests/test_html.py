@@ -55,7 +55,8 @@ def test_range_text(spark):
         '<div class="range">7 </div>',
         '<div class="range"><div>12</div><div>Months</div></div><div>after</div>',
         '<section><span class="range">3<span> </span>Weeks</span><span>x</span></section>',
+        '<img class="range" src="x.png"><p>4 Months</p>',
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string")
     got = [r[0] for r in df.orderBy("i").select(range_text(F.col("html"))).collect()]
-    assert got == ["7.5\nMonths", "14.7 Months", "2.5 Months", "5 Days", None, "", "7 ", "12Months", "3 Weeks"]
+    assert got == ["7.5\nMonths", "14.7 Months", "2.5 Months", "5 Days", None, "", "7 ", "12Months", "3 Weeks", ""]
