@@ -1,10 +1,11 @@
 """Column expressions that read visible text out of captured pages.
 
-The page is cut down on the JVM with regular expressions (the select's
-options, the first element with class ``range``), so only the short
-fragments reach Python, where the standard library decodes HTML entities in
-Arrow batches. The fragments are matched as HTML, not XML: captured pages
-are not well-formed XML.
+The page is cut down on the JVM: regular expressions find the select's
+options and the opening tag of the first element with class ``range``, and a
+depth-tracking ``aggregate`` over the following same-name tags finds where
+that element ends. Only the short fragments reach Python, where the standard
+library decodes HTML entities in Arrow batches. Pages are treated as HTML,
+not XML: captured pages are not well-formed XML.
 """
 
 from __future__ import annotations
