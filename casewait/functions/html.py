@@ -30,8 +30,9 @@ RANGE_OPEN = (
 )
 # HTML elements that never have content (no closing tag).
 VOID_ELEMENTS = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
-# The entries of a select list.
-OPTION = r"(?is)<option\b[^>]*>(.*?)</option\s*>"
+# The entries of a select list; an entry ends at its closing tag, the next
+# entry or the end of the list (HTML lets the closing tag be left out).
+OPTION = r"(?is)<option\b[^>]*>(.*?)(?=</option\s*>|<option\b|$)"
 
 
 @F.pandas_udf(StringType())

@@ -30,6 +30,7 @@ def test_dropdown_entries(spark):
         (2, "selectOfficeOrCenter", _page("selectOfficeOrCenter")),
         (3, "selectFormCategory", _page("selectFormCategory", "One<!-- old -->", "Two")),
         (4, "selectFormCategory", "<html>no select here</html>"),
+        (5, "selectOfficeOrCenter", '<select id="selectOfficeOrCenter"><option>--</option><option>A Hub<option>B  Hub</select>'),
     ]
     df = spark.createDataFrame(
         [(pid, dt.datetime(2025, 12, 20), None, None, None, sid, html) for pid, sid, html in rows], DROPDOWN_PAGES
@@ -41,6 +42,8 @@ def test_dropdown_entries(spark):
         (1, "selectForm", 3, "L'X"),
         (3, "selectFormCategory", 1, "One"),
         (3, "selectFormCategory", 2, "Two"),
+        (5, "selectOfficeOrCenter", 1, "A Hub"),
+        (5, "selectOfficeOrCenter", 2, "B Hub"),
     ]
 
 
