@@ -98,11 +98,14 @@ def range_text(page: Column) -> Column:
 
 
 def select_inner(page: Column, select_id: Column) -> Column:
-    """Inner HTML of the ``<select>`` whose id equals ``select_id`` (empty when absent)."""
+    """Inner HTML of the ``<select>`` whose id equals ``select_id`` (empty when absent).
+
+    A list whose closing tag is missing (a truncated capture) runs to the end of the page.
+    """
     pattern = F.concat(
         F.lit(r"(?is)<select\b[^>]*?\bid\s*=\s*[\"']?\Q"),
         select_id,
-        F.lit(r"\E[\"']?(?=[\s>/])[^>]*>(.*?)</select\s*>"),
+        F.lit(r"\E[\"']?(?=[\s>/])[^>]*>(.*?)(?:</select\s*>|$)"),
     )
     return F.call_function("regexp_extract", F.regexp_replace(page, COMMENT, ""), pattern, F.lit(1))
 

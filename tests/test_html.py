@@ -31,6 +31,8 @@ def test_dropdown_entries(spark):
         (3, "selectFormCategory", _page("selectFormCategory", "One<!-- old -->", "Two")),
         (4, "selectFormCategory", "<html>no select here</html>"),
         (5, "selectOfficeOrCenter", '<select id="selectOfficeOrCenter"><option>--</option><option>A Hub<option>B  Hub</select>'),
+        # Made up for the test: a capture cut off before the list closes.
+        (6, "selectForm", '<select id="selectForm"><option>--</option><option>Z-9 | Cut'),
     ]
     df = spark.createDataFrame(
         [(pid, dt.datetime(2025, 12, 20), None, None, None, sid, html) for pid, sid, html in rows], DROPDOWN_PAGES
@@ -44,6 +46,7 @@ def test_dropdown_entries(spark):
         (3, "selectFormCategory", 2, "Two"),
         (5, "selectOfficeOrCenter", 1, "A Hub"),
         (5, "selectOfficeOrCenter", 2, "B Hub"),
+        (6, "selectForm", 1, "Z-9 | Cut"),
     ]
 
 
