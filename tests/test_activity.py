@@ -9,6 +9,7 @@ from casewait.sources.tables import ACTIVITY, nullable
 
 
 def _rows(spark, rows):
+    """Made-up activity rows for the test, with the declared schema."""
     return spark.createDataFrame(rows, nullable(ACTIVITY))
 
 

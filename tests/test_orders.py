@@ -15,6 +15,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def _doc(key, subtotal):
+    """A made-up order document for the test."""
     pk, i = key
     item = (1, 7, None, None, None, None, 2.0, 2.0)
     return (i, pk, f"PO-{i}", "Wed Jan  1 00:00:00 2025", subtotal, 1.0, 1.0, subtotal + 2,

@@ -12,6 +12,7 @@ SCHEMA = nullable(OBSERVATIONS)
 
 
 def _row(day, option, val):
+    """A made-up observation row for the test."""
     d = dt.date(2025, 6, day)
     return (f"{d:%Y%m%d}{option:04d}", d, "F", "C", f"O{option}", None, None, val, "Months", None)
 
