@@ -10,6 +10,8 @@ folder: parsed candidates, rejects, the run summary and the upsert staging.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,12 @@ def observations_store(spark: SparkSession, tables_dir: str, store_dir: str) ->
     )
 
 
-def _inputs(spark: SparkSession, tables_dir: str, run_date: str | None = None):
+def _inputs(spark: SparkSession, tables_dir: str, run_dates: Sequence[str] | None = None):
     options = read_table(spark, tables_dir, "submission_options")
     responses = read_table(spark, tables_dir, "api_responses")
-    if run_date is not None:
-        responses = responses.where(F.col("rundate") == F.lit(run_date).cast("date"))
+    if run_dates is not None:
+        days = [F.lit(d).cast("date") for d in run_dates]
+        responses = responses.where(F.col("rundate").isin(days) if days else F.lit(False))
     return options, responses
 
 
@@ -41,11 +44,11 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def _collect_api(
-    spark: SparkSession, tables_dir: str, store_dir: str | None, run_date: str | None, name: str
+    spark: SparkSession, tables_dir: str, store_dir: str | None, run_dates: Sequence[str] | None, name: str
 ) -> DataFrame:
     run = run_dir(spark, name)
     store = store_dir or f"{run}/observations"
-    options, responses = _inputs(spark, tables_dir, run_date)
+    options, responses = _inputs(spark, tables_dir, run_dates)
     cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
     produced = col.build_api_observations(col.api_winners(cands))
     reasons = _materialise(spark, col.pair_reasons(options, responses, cands), f"{run}/pair_reasons")
@@ -58,21 +61,29 @@ def _collect_api(
     return read_stored(spark, store, OBSERVATIONS)
 
 
-def daily_collection(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def daily_collection(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    run_dates: Sequence[str] | None = None,
+) -> DataFrame:
     """Turn landed API responses into observations and upsert them; returns the table after.
 
+    ``run_dates`` limits the run to those days (the filter reaches the scan);
+    by default every landed day is collected.
+
     Side outputs in the run folder: ``rejects`` (option, run date, reason),
     ``summary`` (per run date counts) and the ``pair_reasons`` they are
     read from. Rerunning changes nothing.
     """
-    return _collect_api(spark, tables_dir, store_dir, None, "daily-collection")
+    return _collect_api(spark, tables_dir, store_dir, run_dates, "daily-collection")
 
 
 def replay_collection_day(
     spark: SparkSession, tables_dir: str, run_date: str = "2025-06-15", store_dir: str | None = None
 ) -> DataFrame:
     """Re-run the API collection for one run date; only that date's partition is rewritten."""
-    return _collect_api(spark, tables_dir, store_dir, run_date, "replay-collection")
+    return _collect_api(spark, tables_dir, store_dir, [run_date], "replay-collection")
 
 
 def collection_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,13 @@ def test_replay_touches_only_its_day(spark, sf0001, scratch):
         if row["rundate"] != dt.date(2025, 6, 15):
             assert after[key] == row
     assert all(r["rundate"] == dt.date(2025, 6, 15) for k, r in after.items() if k not in before)
+
+
+def test_collection_of_chosen_days_equals_replays(spark, sf0001, scratch):
+    days = ["2025-06-15", "2025-07-01"]
+    chosen = sorted(collection_jobs.daily_collection(
+        spark, sf0001, store_dir=f"{scratch}/chosen", run_dates=days).collect())
+    store = f"{scratch}/replayed"
+    for day in days:
+        replayed = collection_jobs.replay_collection_day(spark, sf0001, day, store_dir=store)
+    assert chosen == sorted(replayed.collect())
