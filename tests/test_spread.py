@@ -1,0 +1,15 @@
+"""Parsing inputs are spread over the cores only when the scan has fewer splits than cores."""
+
+from __future__ import annotations
+
+from casewait.sources.tables import spread_for_parsing
+
+
+def test_spread_only_when_splits_are_few(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    spread = spread_for_parsing(wide)
+    assert spread.rdd.getNumPartitions() == cores * 2
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
