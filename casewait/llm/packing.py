@@ -13,6 +13,7 @@ Spark then numbers the pieces of each length and looks each one up.
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass
 
@@ -209,9 +210,23 @@ def pack(pieces: DataFrame, capacity: int, tie: list[str]) -> DataFrame:
     return numbered.select(*own, placed("length", "_number").alias("_place")).select(*own, "_place.*")
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """All documents in as few sequences of ``capacity`` tokens as best-two-fit finds; one row per piece."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    pieces = cut_documents(docs, tokenizer_path, capacity)
+def default_tokenizer() -> str:
+    """The tokenizer that the folder in ``TOKENIZER_DIR`` holds."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Documents (doc_id, text) in as few sequences of ``capacity`` tokens as best-two-fit finds.
+
+    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id
+    and offset. A document that occurs several times is packed as often.
+    """
+    pieces = cut_documents(docs.select("doc_id", "text"), tokenizer_path or default_tokenizer(), capacity)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(Staging(spark, "packing").write(pieces, "pieces"), capacity, ["doc_id", "piece", "ids_crc32"])
+    staged = Staging(docs.sparkSession, "packing").write(pieces, "pieces")
+    return pack(staged, capacity, ["doc_id", "piece", "ids_crc32"])
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents table in training sequences; one row per piece."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
