@@ -15,10 +15,13 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +32,6 @@ from casewait.llm.common import Staging, number_rows, read_table
 
 END_ID = 0
 
-PIECES = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("piece", T.IntegerType()),
-            T.StructField("start", T.LongType()),
-            T.StructField("length", T.LongType()),
-            T.StructField("ids", T.BinaryType()),
-        ]
-    )
-)
-
-
 class TextEncoder:
     """Token ids of texts under a byte-level BPE tokenizer with word ends that drops white space.
 
@@ -53,6 +44,9 @@ class TextEncoder:
     END = "\x1e"
     LATIN = r"[A-Za-zÀ-ÖØ-öø-ÿ \n!-&(-@\[-`{}~]*+"
     SHORT_CUT = re.compile(rf"{LATIN}(?:\|(?!>){LATIN})*+")
+    # The most common kind of text: its marks stand alone, so plain replacements find them.
+    LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ \n]*+"
+    PROSE = re.compile(rf"{LETTERS}(?:[.,](?![.,]){LETTERS})*+")
     MARKS = re.compile(r"[0-9]|[!-/:-@\[-`{-~]+")
 
     def __init__(self, definition: str):
@@ -67,13 +61,16 @@ class TextEncoder:
             data = [byte_of.get(c) for c in (token[:-4] if word_end else token)]
             if None not in data:
                 ranks[bytes(data) + self.END.encode() * word_end] = rank
-        pattern = rf"[^{self.END}\s]+{self.END}"
+        pattern = rf"[^{self.END} \n]+{self.END}"
         self.short = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _short_cut(self, text: str) -> bytes:
-        closed = self.MARKS.sub(rf"{self.END}\g<0>{self.END}", text.lower())
+        if self.PROSE.fullmatch(text):
+            closed = text.lower().replace(",", f"{self.END},{self.END}").replace(".", f"{self.END}.{self.END}")
+        else:
+            closed = self.MARKS.sub(rf"{self.END}\g<0>{self.END}", text.lower())
         closed = closed.replace(" ", f"{self.END} ").replace("\n", f"{self.END}\n") + self.END
-        return self.short.encode_to_numpy(closed).astype("<u4").tobytes()
+        return self.short.encode_to_numpy(closed).astype("<u4", copy=False).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
@@ -88,31 +85,39 @@ class TextEncoder:
         )
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
-    """Tokenise ``text`` and cut it: one row per piece with piece, start, length and ids (4 bytes each).
+def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, with_ids: bool = True) -> DataFrame:
+    """Tokenise ``text`` and cut it: one row per piece with piece, start, length, ids_crc32 and ids.
 
-    A null or empty text is just the end id. The tokenizer's definition is
-    read on the driver and sent along, so executors need no file.
+    ``ids`` are 4 bytes each, little-endian; leave them out if only the layout
+    is needed. A null or empty text is just the end id. The tokenizer's
+    definition is read on the driver and sent along, so executors need no
+    file. Other columns are kept.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    own_encoder: list[TextEncoder] = []  # of the worker, made on first use
+    added = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    added |= {"ids": pa.binary()} if with_ids else {}
+    own = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids_crc32", "ids")]
 
-    @F.pandas_udf(PIECES)
-    def pieces(texts: pd.Series) -> pd.Series:
-        if not own_encoder:
-            own_encoder.append(TextEncoder(definition.value))
-        encoder = own_encoder[0]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(definition.value)
         end, size = np.array([END_ID], "<u4").tobytes(), 4 * capacity
-        rows = []
-        for text in texts:
-            ids = encoder.encode(text) + end
-            parts = [ids[i : i + size] for i in range(0, len(ids), size)]
-            rows.append([(i, i * capacity, len(part) // 4, part) for i, part in enumerate(parts)])
-        return pd.Series(rows)
-
-    own = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
-    return docs.select(*own, F.explode(pieces("text")).alias("_piece")).select(*own, "_piece.*")
+        for batch in batches:
+            row, pieces = [], []
+            for i, text in enumerate(batch.column(len(own))):
+                ids = encoder.encode(text.as_py()) + end
+                for n, at in enumerate(range(0, len(ids), size)):
+                    part = ids[at : at + size]
+                    row.append(i)
+                    pieces.append((n, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(added)])
+            kept = batch.select(own).take(pa.array(row, pa.int64())).columns if own else []
+            columns = [pa.array(c, t) for c, t in zip(zip(*pieces), added.values())] if pieces else [pa.array([], t) for t in added.values()]
+            yield pa.RecordBatch.from_arrays([*kept, *columns], [*own, *added])
+
+    schema = T.StructType([docs.schema[c] for c in own])
+    for name, kind in added.items():
+        schema = schema.add(name, {pa.int32(): T.IntegerType(), pa.int64(): T.LongType()}.get(kind, T.BinaryType()))
+    return docs.select(*own, "text").mapInArrow(cut, schema)
 
 
 @dataclass(frozen=True)
@@ -221,8 +226,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id
     and offset. A document that occurs several times is packed as often.
     """
-    pieces = cut_documents(docs.select("doc_id", "text"), tokenizer_path or default_tokenizer(), capacity)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = cut_documents(docs.select("doc_id", "text"), tokenizer_path or default_tokenizer(), capacity, with_ids=False)
     staged = Staging(docs.sparkSession, "packing").write(pieces, "pieces")
     return pack(staged, capacity, ["doc_id", "piece", "ids_crc32"])
 
