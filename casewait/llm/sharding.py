@@ -38,42 +38,35 @@ def _one_iteration(cells: DataFrame, capacity: int) -> DataFrame:
     its quota, which is the room it has. They are admitted in pseudo-random
     steps, and a step that would pass the quota waits for the next iteration.
     """
-    load = cells.groupBy("shard").agg(F.sum("n").alias("load"))
+    load = cells.groupBy("shard").agg(F.sum("n").alias("load"))  # one row per shard
     room = F.lit(capacity) - F.col("load")
-    here = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes")).join(load, "shard")
-    whole = cells.groupBy("link").agg(F.sum("n").alias("whole"))
+    of_link = Window.partitionBy("link")
     offer = F.struct((room >= F.col("whole") - F.col("votes")).alias("fits"), "votes", _spread("link", "shard"), "shard")
-    best = here.join(whole, "link").where(room > 0).groupBy("link").agg(F.max(offer).alias("best"))
-    moves = (F.col("best.shard") != F.col("shard")) & (F.col("best.fits") | (F.col("votes") <= F.col("best.votes")))
+    best = F.col("best")
+    moves = (best["shard"] != F.col("shard")) & (best["fits"] | (F.col("votes") <= best["votes"]))
     asking = (
-        cells.join(here.select("link", "shard", "votes"), ["link", "shard"])
-        .join(best, "link", "left")
-        .select("link", "home", "shard", "n", F.when(moves, F.col("best.shard")).alias("target"))
+        cells.join(F.broadcast(load), "shard")
+        .withColumn("whole", F.sum("n").over(of_link))
+        .withColumn("votes", F.sum("n").over(Window.partitionBy("link", "shard")))
+        .withColumn("best", F.max(F.when(room > 0, offer)).over(of_link))
+        .select("link", "home", "shard", "n", F.when(moves, best["shard"]).alias("target"))
         .withColumn("step", F.pmod(_spread("link", "home"), F.lit(QUOTA_STEPS)))
     )
     so_far = Window.partitionBy("target").orderBy("step")
-    admitted = (
+    admitted = (  # at most QUOTA_STEPS rows per shard
         asking.where("target is not null")
         .groupBy("target", "step")
         .agg(F.sum("n").alias("n"))
         .withColumn("asked", F.sum("n").over(so_far))
-        .join(load.withColumnRenamed("shard", "target"), "target")
+        .join(F.broadcast(load.withColumnRenamed("shard", "target")), "target")
         .where(F.col("asked") <= room)
         .select("target", "step", F.lit(True).alias("admitted"))
     )
-    moved = F.when(F.col("admitted"), F.col("target")).otherwise(F.col("shard"))
-    return asking.join(admitted, ["target", "step"], "left").select("link", "home", moved.alias("shard"), "n")
+    decided = asking.join(F.broadcast(admitted), ["target", "step"], "left").withColumn("moved", F.col("admitted").isNotNull())
+    return decided.select("link", "home", F.when(F.col("moved"), F.col("target")).otherwise(F.col("shard")).alias("shard"), "n", "moved")
 
 
-def _split_links(cells: DataFrame) -> int:
-    """Rows that lie outside the main shard of their link: the cut that is left."""
-    per_link = (
-        cells.groupBy("link", "shard").agg(F.sum("n").alias("n")).groupBy("link").agg((F.sum("n") - F.max("n")).alias("cut"))
-    )
-    return per_link.agg(F.coalesce(F.sum("cut"), F.lit(0))).first()[0]
-
-
-def assign_shards(rows: DataFrame, link: str, tie: str, shards: int, iterations: int = 6) -> DataFrame:
+def assign_shards(rows: DataFrame, link: str, tie: str, shards: int, iterations: int = 5) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to every row.
 
     Rows with equal ``link`` are linked; a null link links to nothing. Shard
@@ -86,21 +79,17 @@ def assign_shards(rows: DataFrame, link: str, tie: str, shards: int, iterations:
     placed = staging.write(rows.withColumn("_home", home), "rows")
     total = placed.count()
     cells = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link"), F.col("_home").alias("home"))
-    cells = cells.agg(F.count("*").alias("n"))
-    linked = cells.groupBy("link").agg(F.sum("n").alias("all")).where("all > 1").select("link")
-    cells = staging.write(cells.join(linked, "link").select("link", "home", F.col("home").alias("shard"), "n"), "cells0")
-    cut = _split_links(cells)
+    cells = cells.agg(F.count("*").alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy("link")))
+    cells = cells.where("all > 1").select("link", "home", F.col("home").alias("shard"), "n", F.lit(True).alias("moved"))
+    cells = staging.write(cells, "cells0")
     # If nearly every row is linked, a little slack lets links swap places.
     all_linked = cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     capacity = max(total // shards, all_linked * 11 // (10 * shards))
     for i in range(iterations):
-        if not cut:
+        if cells.where("moved").isEmpty():
             break
         cells = staging.write(_one_iteration(cells, capacity), f"cells{i + 1}")
         staging.drop(f"cells{i}")
-        before, cut = cut, _split_links(cells)
-        if cut == before:
-            break
 
     wanted = placed.join(
         cells.select(F.col("link").alias(link), F.col("home").alias("_home"), F.col("shard").alias("_linked")),
