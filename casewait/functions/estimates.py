@@ -27,9 +27,9 @@ DAYS = "Days"
 MONTHS = "Months"
 
 # ASCII digits with at most one dot, at least one digit ("7", "7.5", ".5", "5.").
-NUMBER_TEXT = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_TEXT = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ASCII digits only: the text a whole number of weeks or days must have.
-WHOLE_TEXT = r"^[0-9]+$"
+WHOLE_TEXT = r"^[0-9]+\z"
 
 # Where the estimate lives inside a response body.
 SUBTYPE_PATH = "$.data.processing_time.subtypes[0]"
@@ -150,7 +150,7 @@ def with_api_estimate(df: DataFrame, body: str = "body", keep_raw: bool = False)
 def with_text_estimate(df: DataFrame, text: str = "range_text") -> DataFrame:
     """Parse the visible estimate text of a result page.
 
-    Newlines become spaces and the text is split on single spaces. It is valid
+    Line ends (also CR LF) become spaces and the text is split on single spaces. It is valid
     when there are exactly two tokens and the first is ASCII digits with at
     most one dot. Weeks and days must be whole numbers and become months;
     other units keep the number. Adds ``outcome`` (ok, unparsed_text,
@@ -158,7 +158,7 @@ def with_text_estimate(df: DataFrame, text: str = "range_text") -> DataFrame:
     ``time_units`` (set when ok) and ``message`` (the text with newlines as
     spaces, set when the text was found but is not a usable value).
     """
-    flat = F.translate(F.col(text), "\n", " ")
+    flat = F.regexp_replace(F.col(text), r"\r\n?|\n", " ")
     tokens = F.split(flat, " ", -1)
     first = F.get(tokens, 0)
     unit = F.get(tokens, 1)

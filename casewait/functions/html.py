@@ -17,16 +17,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Comments never render, so they are removed before anything else.
-COMMENT = r"(?s)<!--.*?-->"
+# Comments, scripts and styles never render, so they are removed before anything else.
+COMMENT = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
+# The rest of a tag; a quoted value may hold a closing bracket.
+TAG_REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*+>"""
+
+
+def _attributes_before(name: str) -> str:
+    """Whole attributes of a tag up to the first one called ``name`` (in any case), and its equals sign."""
+    value = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+    other = rf"""(?!(?i:{name})[\s=/>])[^\s"'=<>/]+(?:\s*=\s*{value})?"""
+    return rf"(?:[\s/]++(?:{other}))*+[\s/]++(?i:{name})\s*=\s*"
+
+
 # Any tag, once line breaks have been turned into newlines.
 TAG = r"<[^>]*>"
 LINE_BREAK = r"(?i)<br\s*/?>"
 # The opening tag of the first element whose class list contains "range"
 # (group 1 is the tag name).
 RANGE_OPEN = (
-    r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bclass\s*=\s*(?:\"(?:[^\"]*\s)?range(?:\s[^\"]*)?\""
-    r"|'(?:[^']*\s)?range(?:\s[^']*)?'|range\b)[^>]*>"
+    r"<([a-zA-Z][a-zA-Z0-9]*)" + _attributes_before("class")
+    + r"""(?:"(?:[^"]*\s)?range(?:\s[^"]*)?"|'(?:[^']*\s)?range(?:\s[^']*)?'|range(?=[\s>]))""" + TAG_REST
 )
 # HTML elements that never have content (no closing tag).
 VOID_ELEMENTS = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"]
@@ -103,11 +114,11 @@ def select_inner(page: Column, select_id: Column) -> Column:
     A list whose closing tag is missing (a truncated capture) runs to the end of the page.
     """
     pattern = F.concat(
-        F.lit(r"(?is)<select\b[^>]*?\bid\s*=\s*[\"']?\Q"),
+        F.lit(r"(?s)<(?i:select)" + _attributes_before("id") + r"""(["']?)\Q"""),
         select_id,
-        F.lit(r"\E[\"']?(?=[\s>/])[^>]*>(.*?)(?:</select\s*>|$)"),
+        F.lit(r"\E\1(?=[\s>/])" + TAG_REST + r"(.*?)(?:</(?i:select)\s*>|$)"),
     )
-    return F.call_function("regexp_extract", F.regexp_replace(page, COMMENT, ""), pattern, F.lit(1))
+    return F.call_function("regexp_extract", F.regexp_replace(page, COMMENT, ""), pattern, F.lit(2))
 
 
 def option_fragments(page: Column, select_id: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from casewait.functions import estimates as est
 from casewait.functions.html import range_text
 from casewait.sources.store import latest_per_key
-from casewait.sources.tables import API_RESPONSES, spread_for_parsing
+from casewait.sources.tables import API_RESPONSES
 
 PAIR = ["option_id", "rundate"]
 REJECT_REASONS = [est.BAD_VALUE, est.NO_URL, est.NO_RESPONSE, est.BAD_JSON, est.NO_ESTIMATE]
@@ -47,7 +47,7 @@ def parsed_responses(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     The body is parsed where it is read (a narrow, map-side step) and dropped
     before any shuffle, so deduplicating by ``seq`` moves only small rows.
     """
-    parsed = est.with_api_estimate(spread_for_parsing(responses), "body", keep_raw=keep_raw)
+    parsed = est.with_api_estimate(responses, "body", keep_raw=keep_raw)
     parsed = parsed.withColumn("has_body", F.col("body").isNotNull()).drop("body")
     return distinct_landings(parsed)
 
@@ -233,7 +233,7 @@ def with_range_text(pages: DataFrame) -> DataFrame:
 
 def result_text_parse(pages: DataFrame) -> DataFrame:
     """Every captured result page with its estimate text, parsed (map-side, no shuffle)."""
-    texts = with_range_text(spread_for_parsing(pages.select("seq", "option_id", "rundate", "fetched_at", "html")))
+    texts = with_range_text(pages.select("seq", "option_id", "rundate", "fetched_at", "html"))
     return est.with_text_estimate(texts, "range_text")
 
 

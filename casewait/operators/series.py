@@ -250,28 +250,34 @@ def approx_distinct_series(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # Forecast settings, chosen by held-out accuracy on the stored history (two
 # cut-off dates, two table sizes): anchoring at the last value and adding half
-# of the 180-day least-squares trend cut the mean absolute error by 20-25%
-# against repeating the last value; a plain linear fit did worse than both.
-FIT_DAYS = 180
+# of the least-squares trend cut the mean absolute error by 20-25% against
+# repeating the last value; a plain linear fit did worse than both. Every value
+# counts; its weight halves with each ``HALF_LIFE_DAYS`` of age.
+HALF_LIFE_DAYS = 60
 TREND_DAMPING = 0.5
 
 
-def forecast_model(values: DataFrame, fit_days: int = FIT_DAYS) -> DataFrame:
-    """Per series: last day, last value and the least-squares slope (months per day) of its last ``fit_days`` days.
+def forecast_model(values: DataFrame, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
+    """Per series: last day, last value and the slope (months per day) of a least-squares line.
 
-    Two aggregations and one join on the series key; a series with a single
-    day in the window gets a zero slope.
+    The line is fitted to all values with weights that fall with age. One
+    shuffle on the series key; a series with a single day gets a zero slope.
     """
-    last = values.groupBy(*SERIES).agg(
-        F.max("rundate").alias("last_rundate"),
-        F.max_by("time_val", "rundate").alias("last_val"),
-    )
-    recent = values.join(last, SERIES).where(F.col("rundate") > F.date_sub(F.col("last_rundate"), fit_days))
-    x = F.unix_date("rundate").cast("double")
-    return recent.groupBy(*SERIES, "last_rundate", "last_val").agg(
-        F.count("time_val").alias("n_fit"),
-        F.coalesce(F.regr_slope(F.col("time_val"), x), F.lit(0.0)).alias("slope"),
+    whole = Window.partitionBy(*SERIES)
+    aged = values.select(
+        *SERIES,
+        F.max("rundate").over(whole).alias("last_rundate"),
+        F.max_by("time_val", "rundate").over(whole).alias("last_val"),
+        F.col("time_val").alias("y"),
+        F.datediff("rundate", F.max("rundate").over(whole)).cast("double").alias("x"),
+    ).withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    sums = {"sw": w, "sx": w * x, "sy": w * y, "sxx": w * x * x, "sxy": w * x * y}
+    fitted = aged.groupBy(*SERIES, "last_rundate", "last_val").agg(
+        F.count("y").alias("n_fit"), *[F.sum(v).alias(k) for k, v in sums.items()]
     )
+    slope = F.when(F.col("n_fit") > 1, F.expr("(sw * sxy - sx * sy) / nullif(sw * sxx - sx * sx, 0)"))
+    return fitted.withColumn("slope", F.coalesce(slope, F.lit(0.0))).drop(*sums)
 
 
 def predict(model: DataFrame, days_ahead: F.Column, damping: float = TREND_DAMPING) -> F.Column:
@@ -283,7 +289,7 @@ def forecast(values: DataFrame, horizons_days: tuple[int, ...] = (30, 60, 90)) -
     """Forecast each series 1, 2 and 3 months (30-day steps) past its latest day.
 
     The estimate is the last value plus a damped least-squares trend of the
-    last 180 days (see ``FIT_DAYS`` and ``TREND_DAMPING``), never below zero.
+    whole series (see ``HALF_LIFE_DAYS`` and ``TREND_DAMPING``), never below zero.
     """
     model = forecast_model(values)
     horizon = F.explode(F.array(*[F.lit(h) for h in horizons_days])).alias("horizon_days")

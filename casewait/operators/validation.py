@@ -23,7 +23,7 @@ def observation_rule_checks(obs: DataFrame) -> DataFrame:
         F.col("id").isNotNull()
         & F.col("rundate").isNotNull()
         & (F.substring("id", 1, 8) == day)
-        & F.expr("substring(id, 9)").rlike(r"^[0-9]{4,}$")
+        & F.expr("substring(id, 9)").rlike(r"^[0-9]{4,}\z")
     )
     has_val = F.col("time_val").isNotNull()
     has_msg = F.col("form_result_msg").isNotNull()

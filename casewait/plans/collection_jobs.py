@@ -82,7 +82,12 @@ def daily_collection(
 def replay_collection_day(
     spark: SparkSession, tables_dir: str, run_date: str = "2025-06-15", store_dir: str | None = None
 ) -> DataFrame:
-    """Re-run the API collection for one run date; only that date's partition is rewritten."""
+    """Re-run the API collection for one run date; only that date's partition is rewritten.
+
+    A store that does not exist yet is created from the stored observations first.
+    """
+    store_dir = store_dir or f"{run_dir(spark, 'replay-store')}/observations"
+    ensure_table(spark, store_dir, OBSERVATIONS, ["rundate"], seed=read_table(spark, tables_dir, "proc_observations"))
     return _collect_api(spark, tables_dir, store_dir, [run_date], "replay-collection")
 
 

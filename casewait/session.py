@@ -20,23 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
-# In local mode every "executor" shares one file system and one JVM, so a
-# distributed listing job costs more than listing partition folders directly,
-# and small shuffles should still keep every core busy (on a cluster the 1 MB
-# default minimum partition size keeps tasks from getting too small).
-LOCAL_CONF = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
-
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the session options the library's results depend on."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        for key, value in LOCAL_CONF.items():
-            spark.conf.set(key, value)
     return spark
 
 

@@ -13,9 +13,12 @@ only the partitions a change touches:
 
 The table is always read and written by Spark; the staging step exists
 because a job cannot overwrite the files it is reading. Writers are assumed
-to be single (one job per table at a time); publishing is atomic per
-partition, not across partitions. A rerun of the same change gives the same
-table, which is what makes replays and restarted streams safe.
+to be single (one job per table at a time).
+
+While a table is created or staged content is published, a note beside the
+table says so. A table whose creation broke off does not count as present and
+is created again; a publish that broke off is finished by whoever opens the
+table next. So a failed run neither loses stored rows nor leaves half a change.
 """
 
 from __future__ import annotations
@@ -28,22 +31,85 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Most partition values an upsert broadcasts to prune the partitions it reads.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
 def fresh_folder(parent: str) -> str:
     """A new, uniquely named folder under ``parent`` for one staging copy."""
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+def _file(spark: SparkSession, path: str):
+    """A path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _note(path: str) -> str:
+    """Where it is noted that the table is being written."""
+    return f"{path.rstrip('/')}.writing"
+
+
+def _take_note(spark: SparkSession, path: str, *lines: str) -> None:
+    note, fs = _file(spark, _note(path))
+    out = fs.create(note, True)
+    out.write("\n".join(lines).encode())
+    out.close()
+
+
+def _end_note(spark: SparkSession, path: str) -> None:
+    note, fs = _file(spark, _note(path))
+    fs.delete(note, False)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a readable table (a committed ``_SUCCESS`` or any data)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    return bool(fs.exists(hpath))
+    """Whether a folder holds a completely written table; finishes a publish that broke off."""
+    note, fs = _file(spark, _note(path))
+    if fs.exists(note):
+        noted = fs.open(note)
+        what, *rest = bytes(noted.readAllBytes()).decode().split("\n")
+        noted.close()
+        if what == "create":
+            return False
+        staging, mode, *partition_by = rest
+        _copy(spark, staging, path, partition_by, mode)
+        _end_note(spark, path)
+    folder, fs = _file(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return any(name == "_SUCCESS" or name[0] not in "._" for name in names)
+
+
+def create_table(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
+    """Write a table that does not exist yet, over what a broken first write may have left."""
+    _take_note(spark, path, "create")
+    write_table(df, path, partition_by, sort_by, partitions="static")
+    _end_note(spark, path)
+
+
+def _copy(spark: SparkSession, staging: str, path: str, partition_by: Sequence[str], mode: str) -> None:
+    staged = spark.read.option("basePath", staging).parquet(staging)
+    write_table(staged, path, partition_by, partitions=mode)
+
+
+def publish(spark: SparkSession, staging: str, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Copy a staged table over ``path``: whole (``static``) or the partitions it holds (``dynamic``).
+
+    The staging folder, written by this run, is removed afterwards.
+    """
+    _take_note(spark, path, "publish", staging, mode, *partition_by)
+    _copy(spark, staging, path, partition_by, mode)
+    _end_note(spark, path)
+    folder, fs = _file(spark, staging)
+    fs.delete(folder, True)
+
+
+def touched_values(df: DataFrame, column: str) -> list:
+    """The different values of a partition column, such as run dates; their number is bounded by the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def only_partitions(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows of the given partitions; literal values let Spark skip all others before reading."""
+    return df.where(F.col(column).isin(list(values)) if values else F.lit(False))
 
 
 def ensure_table(
@@ -56,7 +122,7 @@ def ensure_table(
     """Create the table if it is absent (optionally from ``seed``); leave existing data alone."""
     if not table_exists(spark, path):
         df = seed if seed is not None else spark.createDataFrame([], schema)
-        write_table(df.select([f.name for f in schema.fields]), path, partition_by, mode="errorifexists")
+        create_table(spark, df.select([f.name for f in schema.fields]), path, partition_by)
     return read_stored(spark, path, schema)
 
 
@@ -72,6 +138,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     mode: str = "overwrite",
+    partitions: str = "dynamic",
 ) -> None:
     """Write a whole table (or, with dynamic overwrite, the partitions present in ``df``).
 
@@ -86,7 +153,7 @@ def write_table(
         # Partition columns lead, so the writer's own grouping by partition
         # keeps this order and each file comes out sorted by ``sort_by``.
         df = df.sortWithinPartitions(*partition_by, *sort_by)
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode(mode).option("partitionOverwriteMode", partitions)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -183,9 +250,8 @@ def upsert_partitions(
 ) -> None:
     """Upsert ``changes`` (one row per key) into the partitioned table at ``path``.
 
-    Only partitions holding a change are read and rewritten: the touched
-    partition values drive a semi join on the partition column, which Spark
-    turns into partition pruning. Each key must map to one partition value
+    Only partitions holding a change are read and rewritten: their values are
+    put into the filter as literals. Each key must map to one partition value
     (the partition column is derived from the key), which holds for
     observations, whose id starts with the run date.
 
@@ -196,24 +262,18 @@ def upsert_partitions(
     if not table_exists(spark, path):
         base = seed if seed is not None else spark.createDataFrame([], schema)
         base = base.select([f.name for f in schema.fields])
-        write_table(
-            merge_upsert(base, changes.select(*base.columns), key), path, [partition_col], sort_by, mode="errorifexists"
-        )
+        merged = merge_upsert(base, changes.select(*base.columns), key)
+        create_table(spark, merged, path, [partition_col], sort_by)
         return
     changes = changes.select([f.name for f in schema.fields]).persist()
     try:
-        stored = read_stored(spark, path, schema)
-        touched = changes.select(partition_col).distinct()
-        # The touched partition values are broadcast (which lets Spark prune
-        # partitions) only once their number is known to be small.
-        if touched.count() <= MAX_BROADCAST_PARTITIONS:
-            touched = F.broadcast(touched)
-        stored_touched = stored.join(touched, partition_col, "left_semi")
-        merged = merge_upsert(stored_touched, changes, key)
+        touched = touched_values(changes, partition_col)
+        if not touched:
+            return
+        stored = only_partitions(read_stored(spark, path, schema), partition_col, touched)
         staging = fresh_folder(staging_path)
-        write_table(merged, staging, [partition_col], sort_by, mode="errorifexists")
-        staged = read_stored(spark, staging, schema)
-        write_table(staged, path, [partition_col], mode="overwrite")
+        write_table(merge_upsert(stored, changes, key), staging, [partition_col], sort_by, mode="errorifexists")
+        publish(spark, staging, path, [partition_col], "dynamic")
     finally:
         changes.unpersist()
 
@@ -230,10 +290,11 @@ def rewrite_table(
 
     The content is first written to ``staging_path``, so the job never
     overwrites files it is still reading, then copied over the table.
+    Partitions that the new content no longer has are removed.
     """
     staging = fresh_folder(staging_path)
     write_table(new_content.select([f.name for f in schema.fields]), staging, partition_by, mode="errorifexists")
-    write_table(read_stored(spark, staging, schema), path, partition_by)
+    publish(spark, staging, path, partition_by, "static")
     return read_stored(spark, path, schema)
 
 

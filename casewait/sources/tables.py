@@ -153,15 +153,3 @@ def nullable(schema: T.StructType) -> T.StructType:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the tracker's tables with its declared schema."""
     return spark.read.schema(nullable(SCHEMAS[name])).parquet(table_path(tables_dir, name))
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy parsing when the scan gives fewer splits.
-
-    A large input already has more splits than cores and is left as it is;
-    a file with few row groups would otherwise be parsed by a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from casewait.functions import html
 from casewait.functions.html import range_text
 from casewait.operators.catalog import dropdown_entries
 from casewait.sources.tables import DROPDOWN_PAGES, nullable
@@ -66,3 +67,24 @@ def test_range_text(spark):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string")
     got = [r[0] for r in df.orderBy("i").select(range_text(F.col("html"))).collect()]
     assert got == ["7.5\nMonths", "14.7 Months", "2.5 Months", "5 Days", None, "", "7 ", "12Months", "3 Weeks", ""]
+
+
+def test_range_element_is_found_by_its_whole_class_attribute(spark):
+    # Pages made up for the test.
+    pages = [
+        ('<div data-class="range">no</div><div class="range">7 Months</div>', "7 Months"),
+        ('<div class="Range">no</div><div class="wide range">7 Months</div>', "7 Months"),
+        ('<div title="a>b" class="range">7 Months</div>', "7 Months"),
+        ('<script>var s = \'<i class="range">no</i>\';</script><div CLASS=range>7 Months</div>', "7 Months"),
+        ('<div data-class="range">no</div>', None),
+    ]
+    df = spark.createDataFrame(pages, "html string, expected string")
+    for row in df.withColumn("got", html.range_text(df["html"])).collect():
+        assert row["got"] == row["expected"], row["html"]
+
+
+def test_select_is_found_by_its_own_id(spark):
+    # A page made up for the test.
+    page = '<select data-id="s"><option>no</select><select class="a" id="s"><option>yes</select>'
+    df = spark.createDataFrame([(page, "s")], "html string, id string")
+    assert df.select(html.option_fragments(df["html"], df["id"])).first()[0] == ["yes"]

@@ -28,11 +28,12 @@ def test_page_text_is_parsed_before_any_shuffle(spark, sf001):
 
     df = text_winners(read_table(spark, sf001, "submission_options"), read_table(spark, sf001, "result_pages"))
     plan = _plan(df)
-    # Only the short extracted text crosses the Python boundary, and no exchange carries the page.
     assert "ArrowEvalPython" in plan
-    for line in plan.splitlines():
-        if "Exchange" in line:
-            assert "html" not in line
+    # Below the parser there is only the scan: no exchange of any kind moves a page.
+    lines = plan.splitlines()
+    parser = max(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
+    scan = next(i for i, line in enumerate(lines) if i > parser and "FileScan" in line)
+    assert "html" in lines[scan] and not any("Exchange" in line for line in lines[parser:scan])
 
 
 def test_series_windows_are_partitioned(spark, sf001):

@@ -54,8 +54,9 @@ def test_forecast_matches_numpy_fit(spark, sf001):
     for r in got:
         series = values[(r["formKey"], r["categoryKey"], r["officeKey"])]
         last = max(series)
-        pts = [((d - last).days, v) for d, v in series.items() if (last - d).days < ser.FIT_DAYS]
-        slope = np.polyfit([x for x, _ in pts], [y for _, y in pts], 1)[0] if len(pts) >= 2 else 0.0
+        pts = [((d - last).days, v) for d, v in series.items()]
+        weights = [2 ** (x / ser.HALF_LIFE_DAYS / 2) for x, _ in pts]  # polyfit squares them
+        slope = np.polyfit([x for x, _ in pts], [y for _, y in pts], 1, w=weights)[0] if len(pts) >= 2 else 0.0
         expected = max(series[last] + ser.TREND_DAMPING * slope * r["horizon_months"] * 30, 0.0)
         assert r["last_rundate"] == last and r["n_fit"] == len(pts)
         assert math.isclose(r["forecast_val"], expected, rel_tol=1e-6, abs_tol=1e-6)

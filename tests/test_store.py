@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from casewait.plans import collection_jobs
+from casewait.sources import store
 from casewait.sources.store import ensure_table, read_stored, upsert_partitions
 from casewait.sources.tables import OBSERVATIONS, nullable
 
@@ -29,9 +34,9 @@ def test_upsert_is_replay_safe_and_partial(spark, scratch):
 
 
 def test_daily_collection_rerun_changes_nothing(spark, sf0001, scratch):
-    store = f"{scratch}/store"
-    first = sorted(collection_jobs.daily_collection(spark, sf0001, store_dir=store).collect())
-    second = sorted(collection_jobs.daily_collection(spark, sf0001, store_dir=store).collect())
+    folder = f"{scratch}/store"
+    first = sorted(collection_jobs.daily_collection(spark, sf0001, store_dir=folder).collect())
+    second = sorted(collection_jobs.daily_collection(spark, sf0001, store_dir=folder).collect())
     assert first == second
     assert len({r["id"] for r in second}) == len(second)
 
@@ -52,7 +57,57 @@ def test_collection_of_chosen_days_equals_replays(spark, sf0001, scratch):
     days = ["2025-06-15", "2025-07-01"]
     chosen = sorted(collection_jobs.daily_collection(
         spark, sf0001, store_dir=f"{scratch}/chosen", run_dates=days).collect())
-    store = f"{scratch}/replayed"
+    folder = f"{scratch}/replayed"
     for day in days:
-        replayed = collection_jobs.replay_collection_day(spark, sf0001, day, store_dir=store)
+        replayed = collection_jobs.replay_collection_day(spark, sf0001, day, store_dir=folder)
     assert chosen == sorted(replayed.collect())
+
+
+def _values(df):
+    return sorted((r["id"], r["time_val"]) for r in df.collect())
+
+
+def test_folder_of_a_failed_first_write_is_no_table(spark, scratch):
+    path = f"{scratch}/obs"
+    seed = spark.createDataFrame([_row(1, 1, 1.0), _row(2, 1, 2.0)], SCHEMA)
+    failing = seed.withColumn("time_val", F.raise_error(F.lit("stopped for the test")).cast("double"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        ensure_table(spark, path, SCHEMA, ["rundate"], seed=failing)
+    os.makedirs(f"{path}/_temporary", exist_ok=True)
+    upsert_partitions(spark, path, SCHEMA, spark.createDataFrame([_row(2, 1, 5.0)], SCHEMA), ["id"], "rundate",
+                      f"{scratch}/stage", seed=seed)
+    assert _values(read_stored(spark, path, SCHEMA)) == [("202506010001", 1.0), ("202506020001", 5.0)]
+
+
+def test_next_open_finishes_a_publish_that_broke_off(spark, scratch, monkeypatch):
+    path = f"{scratch}/obs"
+    ensure_table(spark, path, SCHEMA, ["rundate"], seed=spark.createDataFrame([_row(1, 1, 1.0), _row(2, 1, 2.0)], SCHEMA))
+
+    def broken(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_copy", broken)
+        with pytest.raises(RuntimeError):
+            upsert_partitions(spark, path, SCHEMA, spark.createDataFrame([_row(2, 1, 5.0)], SCHEMA), ["id"], "rundate",
+                              f"{scratch}/stage")
+    assert _values(ensure_table(spark, path, SCHEMA)) == [("202506010001", 1.0), ("202506020001", 5.0)]
+
+
+def test_rewrite_removes_emptied_partitions(spark, scratch):
+    path = f"{scratch}/obs"
+    ensure_table(spark, path, SCHEMA, ["rundate"], seed=spark.createDataFrame([_row(1, 1, 1.0), _row(2, 1, 2.0)], SCHEMA))
+    left = read_stored(spark, path, SCHEMA).where("rundate != date'2025-06-02'")
+    after = store.rewrite_table(spark, path, SCHEMA, left, f"{scratch}/stage", ["rundate"])
+    assert _values(after) == [("202506010001", 1.0)]
+
+
+def test_upsert_leaves_other_days_files_alone(spark, scratch):
+    path = f"{scratch}/obs"
+    ensure_table(spark, path, SCHEMA, ["rundate"], seed=spark.createDataFrame([_row(1, 1, 1.0), _row(2, 1, 2.0)], SCHEMA))
+    files = set(os.listdir(f"{path}/rundate=2025-06-01"))
+    upsert_partitions(spark, path, SCHEMA, spark.createDataFrame([_row(2, 1, 5.0)], SCHEMA), ["id"], "rundate", f"{scratch}/stage")
+    assert set(os.listdir(f"{path}/rundate=2025-06-01")) == files
+    pruned = store.only_partitions(read_stored(spark, path, SCHEMA), "rundate", [dt.date(2025, 6, 2)])
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "= 2025-06-02" in plan.split("PartitionFilters: ")[1].split("]")[0]
