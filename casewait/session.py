@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Small results are still written by several tasks: a day's file takes longer to open than to fill.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A store has a folder per day; a few tasks list them all, instead of one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
