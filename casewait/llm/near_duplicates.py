@@ -11,7 +11,9 @@
 Large groups are never listed as pairs. First every node of a band value is
 compared with one hub. What that connects needs no further comparison. Last,
 the nodes outside the largest component of a band value are compared with all
-nodes of other components there, so no link between components is missed.
+nodes of other components there, so no link between components is missed. In a
+large group of texts that are just not similar enough, the estimate would let
+most of these pairs pass; parity maps of the full sets rule them out.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ SKETCH = T.StructType(
         T.StructField("bits", T.ArrayType(T.LongType())),
     ]
 )
+FULL_SET = T.StructType([T.StructField("set", T.BinaryType()), T.StructField("parity", T.ArrayType(T.LongType()))])
 #: Rounds in which each band value gets a new hub.
 HUB_ROUNDS = 3
 #: Standard errors by which an estimate may miss the wanted similarity.
@@ -45,9 +48,10 @@ def _sketches(texts: pd.Series, words: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=SKETCH.names)
 
 
-@F.pandas_udf(T.BinaryType())
-def _sets(texts: pd.Series, words: pd.Series) -> pd.Series:
-    return pd.Series([shingles.shingle_set(t, w).tobytes() for t, w in zip(texts, words, strict=True)])
+@F.pandas_udf(FULL_SET)
+def _sets(texts: pd.Series, words: pd.Series) -> pd.DataFrame:
+    sets = [shingles.shingle_set(t, w) for t, w in zip(texts, words, strict=True)]
+    return pd.DataFrame([(s.tobytes(), shingles.parity(s)) for s in sets], columns=FULL_SET.names)
 
 
 @F.pandas_udf(T.BooleanType())
@@ -69,6 +73,16 @@ def _promising(percent: int) -> Column:
     return sizes & (F.lit(shingles.MINIMA) - sum(differs[1:], differs[0]) >= least)
 
 
+def _few_differences(percent: int) -> Column:
+    """Whether the parity maps of x and y differ in no more places than those of similar sets can."""
+    places = shingles.PARITY_BITS
+    differ = [F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(places // 64)]
+    most = (F.col("x.n") + F.col("y.n")) * ((100 - percent) / (100 + percent))
+    # In large sets many differences share a place, so fewer places differ than shingles.
+    likely = places / 2 * (1 - F.exp(-2 * most / places)) + MARGIN * places**0.5 / 2
+    return sum(differ[1:], differ[0]) <= F.least(most + 1e-6, likely)
+
+
 def _any_bit(values: list[Column]) -> Column:
     """Bitwise or of the values."""
     result = values[0]
@@ -85,14 +99,16 @@ def _hub_pairs(members: DataFrame, round_: int, percent: int) -> DataFrame:
     return pairs.where("x.component != y.component").where(_promising(percent))
 
 
-def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Members outside the largest component of their band value, with those of other components there."""
+    members = members.join(sets.select("id", "parity").distinct(), "id")
     sizes = members.groupBy("band", "component").count()
     main = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    node = F.struct("id", "n", "bits", "component")
+    node = F.struct("id", "n", "bits", "parity", "component")
     outside = members.join(main, "band").where("component != main").select("band", node.alias("x"))
-    same = (F.col("o.band") == F.col("m.band")) & (F.col("x.component") != F.col("y.component")) & _promising(percent)
-    return outside.alias("o").join(members.select("band", node.alias("y")).alias("m"), same)
+    same = (F.col("o.band") == F.col("m.band")) & (F.col("x.component") != F.col("y.component"))
+    others = members.select("band", node.alias("y")).alias("m")
+    return outside.alias("o").join(others, same & _promising(percent) & _few_differences(percent))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,10 +149,10 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = banded.join(shared, "band").join(nodes.select("id", "n", "bits"), "id")
     members = staging.write(members.select("band", "id", "n", "bits", F.col("id").alias("component")), "members0")
     texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    sets = staging.write(texts.select(F.col("doc_id").alias("id"), _sets("text", F.lit(words)).alias("set")), "sets")
+    sets = staging.write(texts.select(F.col("doc_id").alias("id"), _sets("text", F.lit(words)).alias("s")).select("id", "s.*"), "sets")
     labels = nodes.select("id", F.col("id").alias("component")).distinct()
     for round_ in range(HUB_ROUNDS + 1):
-        pairs = _hub_pairs(members, round_, percent) if round_ < HUB_ROUNDS else _all_pairs(members, percent)
+        pairs = _hub_pairs(members, round_, percent) if round_ < HUB_ROUNDS else _all_pairs(members, sets, percent)
         merged = smallest_reachable(_confirmed(pairs, sets, percent), staging, f"round{round_}")
         merged = merged.select(F.col("id").alias("component"), F.col("component").alias("_into"))
         into = F.coalesce("_into", "component").alias("component")

@@ -12,6 +12,8 @@ BANDS, ROWS = 25, 5
 MINIMA = 128
 #: Low bits kept of each minimum for the estimate.
 KEPT_BITS = 2
+#: Bits of the parity map of a shingle set.
+PARITY_BITS = 1024
 #: Bytes hashed at a time.
 BLOCK = 1 << 20
 
@@ -92,6 +94,15 @@ def sketch(shingles: np.ndarray) -> Sketch:
     return Sketch(len(shingles), digest, bands.view(np.int64).tolist(), np.concatenate(planes).tolist())
 
 
+def parity(shingles: np.ndarray) -> list[int]:
+    """Whether an odd number of shingles falls into each of ``PARITY_BITS`` places, packed.
+
+    The maps of two sets differ in no more places than the sets differ in shingles.
+    """
+    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
 def similar(a: bytes, b: bytes, percent: int) -> bool:
     """Whether two packed shingle sets share at least ``percent`` of their union."""
     one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
