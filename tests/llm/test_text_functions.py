@@ -116,3 +116,14 @@ def test_arc_records_of_both_versions():
     with pytest.raises(ValueError, match="declares"):
         list(archives.read_arc(data.encode()[:-3]))
     assert list(archives.parse_warc(io.BytesIO(b""))) == []
+
+
+def test_parity_maps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size, changed in [(1, 1), (50, 4), (400, 60), (3000, 900)]:
+        one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        other = np.unique(np.append(one[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64)))
+        maps = np.array([shingles.parity(one), shingles.parity(other)]).view(np.uint8)
+        places = np.unpackbits(maps[0] ^ maps[1]).sum()
+        assert places <= len(np.setxor1d(one, other))
+        assert shingles.parity(one) == shingles.parity(one[::-1])
