@@ -1,72 +1,81 @@
 """Balanced sharding that keeps linked documents together.
 
 Documents that share a link value (by default: equal texts) are linked.
-Balanced label propagation moves linked documents towards the shard where
-most of their neighbours are, within the room each shard has left, until no
-link can be united further. Unlinked documents then even the shards out:
-shard sizes differ by at most one row.
-
-Links are never listed as pairs. Documents with the same link value and the
-same first shard are interchangeable, so the iterations move such *cells*
-with their row counts. A link value that holds a third of all rows is just
-one cell per shard.
-
-Everything is DataFrame code: aggregations, joins and windows.
+Balanced label propagation gives a link's documents the shard where most of
+them are, within the room each shard has. All documents of a link are
+neighbours, so one vote settles what a link wants. A link that finds no room
+there goes to the shard that it fills best, and one larger than a shard takes
+as few shards as it can. Unlinked documents then even the shards out: shard
+sizes differ by at most one row.
+
+Links are never listed as pairs, only counted. Room is dealt out to *units*:
+a large link is a unit of its own, small ones are bundled by their wanted
+shard. There are a few hundred units per shard, however many rows there are,
+so the driver plans them one after another, the largest first.
+
+Everything else is DataFrame code: aggregations, joins and windows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewait.llm.common import Staging, number_rows, read_table
 
-#: Steps in which a shard's quota is dealt out to the cells that ask for it.
-QUOTA_STEPS = 256
+#: A link with more rows than this part of a shard is placed on its own.
+LARGE_PART = 64
+#: Bundles that the small links of a shard are dealt into.
+BUNDLES = 256
 
 
-def _spread(*columns: str) -> Column:
+def _spread(*columns: str | Column) -> Column:
     """A repeatable pseudo-random number from the given columns."""
     return F.xxhash64(*columns)
 
 
-def _one_iteration(cells: DataFrame, capacity: int) -> DataFrame:
-    """Move cells (link, home, shard, n) towards the shard that holds most of their link's rows.
+def plan_units(units: list[tuple[int, int, int]], sizes: list[int]) -> list[tuple[int, int, int, int]]:
+    """Deal the room of the shards out to units (unit, wanted shard, rows), the largest first.
 
-    A link asks for the shard with room for all its rows, else for the one
-    with any room, that already has most of them. A shard admits movers up to
-    its quota, which is the room it has. They are admitted in pseudo-random
-    steps, and a step that would pass the quota waits for the next iteration.
+    Gives pieces (unit, first row, end, shard). A unit is divided only if no
+    shard has room for all of it; it then fills up the emptiest ones.
     """
-    load = cells.groupBy("shard").agg(F.sum("n").alias("load"))  # one row per shard
-    room = F.lit(capacity) - F.col("load")
+    room = list(sizes)
+    by_room = sorted((n, shard) for shard, n in enumerate(room))
+    pieces = []
+    for unit, wanted, n in sorted(units, key=lambda u: (-u[2], u[0])):
+        first = 0
+        while first < n:
+            left = n - first
+            tightest = min(bisect_left(by_room, (left, -1)), len(by_room) - 1)
+            shard = wanted if room[wanted] >= left else by_room[tightest][1]
+            put = min(left, room[shard])
+            del by_room[bisect_left(by_room, (room[shard], shard))]
+            room[shard] -= put
+            insort(by_room, (room[shard], shard))
+            pieces.append((unit, first, first + put, shard))
+            first += put
+    return pieces
+
+
+def _linked_cells(placed: DataFrame, link: str, large: int) -> DataFrame:
+    """Rows of each (link, home) with the link's unit and wanted shard, for links with several rows."""
     of_link = Window.partitionBy("link")
-    offer = F.struct((room >= F.col("whole") - F.col("votes")).alias("fits"), "votes", _spread("link", "shard"), "shard")
-    best = F.col("best")
-    moves = (best["shard"] != F.col("shard")) & (best["fits"] | (F.col("votes") <= best["votes"]))
-    asking = (
-        cells.join(F.broadcast(load), "shard")
-        .withColumn("whole", F.sum("n").over(of_link))
-        .withColumn("votes", F.sum("n").over(Window.partitionBy("link", "shard")))
-        .withColumn("best", F.max(F.when(room > 0, offer)).over(of_link))
-        .select("link", "home", "shard", "n", F.when(moves, best["shard"]).alias("target"))
-        .withColumn("step", F.pmod(_spread("link", "home"), F.lit(QUOTA_STEPS)))
-    )
-    so_far = Window.partitionBy("target").orderBy("step")
-    admitted = (  # at most QUOTA_STEPS rows per shard
-        asking.where("target is not null")
-        .groupBy("target", "step")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("asked", F.sum("n").over(so_far))
-        .join(F.broadcast(load.withColumnRenamed("shard", "target")), "target")
-        .where(F.col("asked") <= room)
-        .select("target", "step", F.lit(True).alias("admitted"))
+    cells = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link"), F.col("_home").alias("home"))
+    cells = (
+        cells.agg(F.count("*").alias("n"))
+        .withColumn("all", F.sum("n").over(of_link))
+        .withColumn("wanted", F.max(F.struct("n", _spread("link", "home"), "home")).over(of_link)["home"])
+        .where("all > 1")
+        .withColumn("large", F.col("all") > large)
     )
-    decided = asking.join(F.broadcast(admitted), ["target", "step"], "left").withColumn("moved", F.col("admitted").isNotNull())
-    return decided.select("link", "home", F.when(F.col("moved"), F.col("target")).otherwise(F.col("shard")).alias("shard"), "n", "moved")
+    bundle = F.col("wanted").cast("long") * BUNDLES + F.pmod(_spread("link"), F.lit(BUNDLES))
+    return cells.withColumn("unit", F.when(F.col("large"), _spread("link")).otherwise(bundle))
 
 
-def assign_shards(rows: DataFrame, link: str, tie: str, shards: int, iterations: int = 5) -> DataFrame:
+def assign_shards(rows: DataFrame, link: str, tie: str, shards: int) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to every row.
 
     Rows with equal ``link`` are linked; a null link links to nothing. Shard
@@ -78,25 +87,32 @@ def assign_shards(rows: DataFrame, link: str, tie: str, shards: int, iterations:
     home = F.pmod(_spread(tie, link), F.lit(shards)).cast("int")
     placed = staging.write(rows.withColumn("_home", home), "rows")
     total = placed.count()
-    cells = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link"), F.col("_home").alias("home"))
-    cells = cells.agg(F.count("*").alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy("link")))
-    cells = cells.where("all > 1").select("link", "home", F.col("home").alias("shard"), "n", F.lit(True).alias("moved"))
-    cells = staging.write(cells, "cells0")
-    # If nearly every row is linked, a little slack lets links swap places.
-    all_linked = cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    capacity = max(total // shards, all_linked * 11 // (10 * shards))
-    for i in range(iterations):
-        if cells.where("moved").isEmpty():
-            break
-        cells = staging.write(_one_iteration(cells, capacity), f"cells{i + 1}")
-        staging.drop(f"cells{i}")
-
-    wanted = placed.join(
-        cells.select(F.col("link").alias(link), F.col("home").alias("_home"), F.col("shard").alias("_linked")),
-        [link, "_home"],
-        "left",
-    ).select(*own, F.coalesce("_linked", "_home").alias("_wanted"), F.col("_linked").isNull().alias("_free"))
-    return _level(staging, staging.write(wanted, "wanted"), own, link, tie, shards, total)
+    cells = staging.write(_linked_cells(placed, link, total // (LARGE_PART * shards)), "cells")
+    units = cells.groupBy("unit").agg(F.max("wanted"), F.sum("n")).collect()
+    pieces = plan_units([tuple(u) for u in units], [total // shards + (s < total % shards) for s in range(shards)])
+    divided = {unit for unit, first, _, _ in pieces if first}
+
+    def table(of: list[tuple[int, int, int, int]]) -> DataFrame:
+        return F.broadcast(staging.spark.createDataFrame(of, "_unit long, _first long, _end long, _shard int"))
+
+    of_unit = cells.select(
+        F.col("link").alias(link), F.col("home").alias("_home"), F.col("unit").alias("_unit"), F.col("large").alias("_large")
+    )
+    linked = staging.write(placed.join(of_unit, [link, "_home"], "left"), "linked")
+    whole = (
+        linked.join(table([p for p in pieces if p[0] not in divided]), "_unit", "left")
+        .where("_unit is null or _shard is not null")
+        .select(*own, F.coalesce("_shard", "_home").alias("_wanted"), F.col("_unit").isNull().alias("_free"))
+    )
+    parts = table([p for p in pieces if p[0] in divided])
+    # The rows of a small link follow each other, so a divided bundle cuts one link at most per shard.
+    spread = F.when(F.col("_large"), _spread(tie, link)).otherwise(_spread(link, "_unit"))
+    numbered = number_rows(
+        linked.join(parts, "_unit", "left_semi"), "_rank", ["_unit"], spread, [F.col(link), F.col(tie)]
+    )
+    cut = numbered.join(parts, "_unit").where("_rank >= _first and _rank < _end")
+    cut = cut.select(*own, F.col("_shard").alias("_wanted"), F.lit(False).alias("_free"))
+    return _level(staging, staging.write(whole.unionByName(cut), "wanted"), own, link, tie, shards, total)
 
 
 def _level(

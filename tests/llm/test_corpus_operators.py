@@ -57,6 +57,16 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert len({r["shard"] for r in found if r["link"] == "hot"}) == 1
 
 
+def test_a_link_larger_than_a_shard_takes_few_shards_and_splits_no_other(spark):
+    links = ["hot"] * 800 + ["big"] * 90 + [f"k{i // 4}" for i in range(310)] + [f"single{i}" for i in range(1200)]
+    rows = spark.createDataFrame(list(enumerate(links)), "id long, link string")
+    found = sharding.assign_shards(rows, "link", "id", 24).collect()
+    assert {(r["shard"], r["slot"]) for r in found} == {(s, k) for s in range(24) for k in range(100)}
+    assert sorted(r["id"] for r in found) == list(range(2400))
+    spans = Counter(link for link, _ in {(r["link"], r["shard"]) for r in found})
+    assert spans.pop("hot") == 8 and set(spans.values()) == {1}
+
+
 def test_search_matches_brute_force_with_ties(spark):
     rng = random.Random(2)
     rows = [(i, [float(rng.randint(-2, 2)) for _ in range(3)]) for i in range(60)]
