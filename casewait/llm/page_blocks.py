@@ -1,14 +1,19 @@
 """Text blocks of a web page, with the elements that hold them.
 
 A small tolerant reader: it follows open elements through missing and stray
-end tags, skips scripts, styles and comments, and marks the parts of a page
+end tags, skips scripts, styles and comments, and leaves out the parts of a page
 that are not its content (menus, adverts, forms, reader comments, ...).
+
+Tags say for sure what such a part is. Names (classes, ids and roles) only
+hint at it: "widget" may stand on a box at the side or on every paragraph. So
+a page is read first, and names that hold most of its text are then ignored.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,7 +39,7 @@ ENDS = {
 }
 # Elements that are not part of the content.
 ASIDE = frozenset("nav footer aside form button menu dialog search head".split())
-# Words in a class, id or role that say the same.
+# Words in a class, id or role that hint at the same.
 ASIDE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form "
@@ -42,6 +47,11 @@ ASIDE_WORDS = frozenset(
     "popup promo promoted promotion recommended related reply replies respond search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription tags toolbar topbar widget widgets".split()
 )
+# Those that also name topics, page builders' boxes and the like, so holding most of the text is enough to ignore them.
+COMMON_WORDS = frozenset(
+    "alert banner discussion notice notices notification promo promoted promotion recommended related search share "
+    "sharing social sponsored subscription tags widget widgets".split()
+)
 HEADER_WORDS = frozenset(["header"])
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -56,7 +66,11 @@ NUMBERS = re.compile(r"[0-9]+")
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element: its tag-class path from the body, and whether it is content."""
+    """An open or closed element: its tag-class path from the body, and what it and those around it are.
+
+    ``hints`` are the names around it with an aside word, ``header_hints`` those with a header word.
+    ``plain`` elements are in an article or main element, with no such name from there on.
+    """
 
     tag: str
     path: str
@@ -64,6 +78,9 @@ class Element:
     aside: bool = False
     header: bool = False
     article: bool = False
+    plain: bool = False
+    hints: frozenset[str] = frozenset()
+    header_hints: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -75,10 +92,12 @@ class Block:
     links: int
 
 
-@dataclass
-class _Open:
-    parts: list[str] = field(default_factory=list)
-    links: int = 0
+@dataclass(slots=True)
+class _Piece:
+    """A block before names are judged: its parts are texts with their element and whether they are link text."""
+
+    holder: Element | None = None
+    parts: list[tuple[str, Element, bool]] = field(default_factory=list)
 
 
 def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
@@ -88,44 +107,87 @@ def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
             found.setdefault(name.lower(), "".join(values))
     classes = sorted({NUMBERS.sub("#", c) for c in entities.unescape(found.get("class", "")).split()})
     label = ".".join([tag, *classes])
-    named = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()
-    words = set(WORDS.findall(named)) if tag not in ("html", "body", "main") else set()
+    named = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower() if tag not in ("html", "body", "main") else ""
+    words = set(WORDS.findall(named))
+    hints, header_hints = (
+        frozenset(n for n in NUMBERS.sub("#", named).split() if not kind.isdisjoint(WORDS.findall(n))) if words & kind else frozenset()
+        for kind in (ASIDE_WORDS, HEADER_WORDS)
+    )
     hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
     inside = parent is not None
     return Element(
         tag,
         label if not inside or parent.tag in ("html", "body") and tag != "body" else f"{parent.path}>{label}",
         parent,
-        aside=(inside and parent.aside) or tag in ASIDE or bool(words & ASIDE_WORDS) or hidden,
-        header=(inside and parent.header) or tag == "header" or bool(words & HEADER_WORDS),
+        aside=(inside and parent.aside) or tag in ASIDE or hidden,
+        header=(inside and parent.header) or tag == "header",
         article=(inside and parent.article) or tag in ("article", "main") or bool(words & ARTICLE_WORDS),
+        plain=((inside and parent.plain) or tag in ("article", "main")) and not hints and not header_hints,
+        hints=parent.hints | hints if inside else hints,
+        header_hints=parent.header_hints | header_hints if inside else header_hints,
     )
 
 
+def _is_heading(holder: Element) -> bool:
+    return holder.article and holder.tag in HEADINGS
+
+
+def _ignored_names(pieces: list[_Piece]) -> frozenset[str]:
+    """Names that hint at an aside or header, but hold most of the page's text outside links.
+
+    Unless all their hints are common words, they must also hold the page's
+    headline or a plain article: long reader comments stay out. Longer names
+    of the same kind (widget, widget-title) go with them.
+    """
+    total, held, proven = 0, Counter(), set()
+    for piece in pieces:
+        if piece.holder.header and not _is_heading(piece.holder):
+            continue
+        for text, element, linked in piece.parts:
+            size = 0 if linked else len(text.strip())
+            total += size
+            for name in element.hints | element.header_hints:
+                held[name] += size
+                if size and (element.plain or piece.holder.tag == "h1"):
+                    proven.add(name)
+    hints = {name: (ASIDE_WORDS | HEADER_WORDS).intersection(WORDS.findall(name)) for name in held}
+    most = [n for n in held if 2 * held[n] > total and (n in proven or hints[n] <= COMMON_WORDS)]
+    return frozenset(n for n in held for m in most if n == m or n.startswith((f"{m}-", f"{m}_")) and hints[n] <= hints[m])
+
+
 def content_blocks(page: str | None) -> Iterator[Block]:
     """Yield the page's content blocks in order, white space collapsed and references decoded.
 
     Text in headers is content only as the heading of an article. A null page has no blocks.
     """
-    page = page or ""
+    pieces = list(_pieces(page or ""))
+    ignored = _ignored_names(pieces)
+    for piece in pieces:
+        holder = piece.holder
+        if (holder.header or holder.header_hints - ignored) and not _is_heading(holder):
+            continue
+        # Asides inside a block, such as a label in a paragraph, don't count.
+        parts = [(text, linked) for text, element, linked in piece.parts if not element.hints - ignored]
+        text = " ".join(entities.unescape("".join(t for t, _ in parts)).split())
+        if text:
+            yield Block(holder, text, sum(len(t) for t, linked in parts if linked))
+
+
+def _pieces(page: str) -> Iterator[_Piece]:
+    """The page's blocks of text in order, without those that tags mark as asides."""
     root = Element("body", "body", None)
-    stack, now, at = [root], _Open(), 0
+    stack, now, at = [root], _Piece(), 0
 
-    def close() -> Iterator[Block]:
+    def close() -> Iterator[_Piece]:
         nonlocal now
-        text = " ".join(entities.unescape("".join(now.parts)).split()) if now.parts else ""
-        holder = next(e for e in reversed(stack) if e.tag in BLOCK)
-        if text and not holder.aside and (not holder.header or holder.article and holder.tag in HEADINGS):
-            yield Block(holder, text, now.links)
-        now = _Open()
+        if now.parts:
+            now.holder = next(e for e in reversed(stack) if e.tag in BLOCK)
+            yield now
+            now = _Piece()
 
     def add(text: str) -> None:
-        top = stack[-1]
-        # Asides inside a block, such as a button in a paragraph, don't count.
-        if text and not (top.aside and top.tag not in BLOCK):
-            now.parts.append(text)
-            if any(e.tag == "a" for e in reversed(stack[-4:])):
-                now.links += len(text)
+        if text and not stack[-1].aside:
+            now.parts.append((text, stack[-1], any(e.tag == "a" for e in reversed(stack[-4:]))))
 
     while tag := NEXT.search(page, at):
         add(page[at : tag.start()])

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from casewait.llm import archives, chat_format, packing, quality_classifier, quality_rules, shingles
 from casewait.llm.html_text import main_text
+from casewait.llm.page_blocks import content_blocks
 
 # Odd texts made up for the tests.
 TEXTS = [None, "", " \n\t", "word", "a b", "a b c a b c a b", "x y z", "l\n\nl\nl \nm", "É é $$ <b>", "to " * 4000]
@@ -86,6 +87,23 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text(None, []) == main_text("", ["article"]) == ""
 
 
+def test_names_that_hold_most_of_the_text_do_not_hide_it():
+    # Made-up pages in the style of a blog host, a page builder and a theme.
+    post = "<h1>Title</h1><p>The first paragraph of the post.</p><p>And its second one.</p>"
+    text = "Title\n\nThe first paragraph of the post.\n\nAnd its second one."
+    blog = f"<div class='widget Blog'><div class=post>{post}</div></div><div class=sidebar><div class=widget>Me</div></div>"
+    built = "".join(
+        f"<div class='elementor-widget elementor-widget-{kind}'>{part}</div>"
+        for kind, part in zip(("heading", "text", "text", "share-buttons"), [*post.replace("><", ">|<").split("|"), "Share this"])
+    )
+    themed = f"<div class=has-sidebar><article class='post category-social'>{post}<div class=social>Follow us</div></article></div>"
+    for page in (blog, built, themed):
+        assert "\n\n".join(b.text for b in content_blocks(page)) == text
+    replies = "<div class=comments><article class=comment-body><p>" + "A long reply. " * 50 + "</p></article></div>"
+    assert [b.text for b in content_blocks(f"<article><p>Short.</p>{replies}</article><div class=ad>Buy more</div>")] == ["Short."]
+    assert not list(content_blocks("<article></article><div class=ad>Buy more of this</div>"))
+
+
 def test_escaped_text_holds_no_control_string_and_reads_back():
     rng = random.Random(7)
     pieces = [*chat_format.CONTROL, "\\", "<", "|", ">", "a", "\n"]
