@@ -6,8 +6,9 @@
    numbers are generalised.
 2. Votes are summed per host and path. A host's winning paths are those with
    the most votes.
-3. Every page is read again and gives the text below its host's first winning
-   path that it has. A page without any of them gives its own best container.
+3. Every page is read again and takes its host's first winning path that it
+   has, or else its own best container. That is often just the body of the
+   article, so the page gives the text of the whole article around it.
 
 The winners are a staged table with a few paths per host, so Spark broadcasts
 them while they are small and joins by host otherwise.
@@ -16,6 +17,8 @@ them while they are small and joins by host otherwise.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewait.llm.common import Staging, read_table
-from casewait.llm.page_blocks import Block, content_blocks
+from casewait.llm.page_blocks import HEADINGS, Block, Element, content_blocks
 
 #: Winning paths kept for a host; pages with another layout use their own best container.
 PATHS_PER_HOST = 8
@@ -31,6 +34,9 @@ PATHS_PER_HOST = 8
 OUTWARD = 0.6
 #: A page's votes, dealt out to its best containers.
 VOTES = 1000
+#: Elements of running text. Text right in other elements is content from this many characters on.
+PROSE = HEADINGS | frozenset("p li dd dt pre blockquote figcaption caption table tr".split())
+LONG_TEXT = 100
 
 BALLOT = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("votes", T.LongType())]))
 
@@ -66,19 +72,55 @@ def _ballot(pages: pd.Series) -> pd.Series:
     return pd.Series([votes(p) for p in pages])
 
 
+def _outward(holder: Element | None) -> Iterator[Element]:
+    """The element and those around it, the innermost first."""
+    while holder is not None:
+        yield holder
+        holder = holder.parent
+
+
+def _is_prose(block: Block) -> bool:
+    """Whether a block beside the main container belongs to the article, unlike link lists, labels and legal lines."""
+    running = block.holder.tag in PROSE or len(block.text) >= LONG_TEXT
+    return running and 2 * block.links < len(block.text) and "\N{COPYRIGHT SIGN}" not in block.text
+
+
+def _whole_article(container: Element, spans: dict[int, tuple[int, int]], others: list[int]) -> range:
+    """Numbers of the blocks in the article around a container.
+
+    The article is the outermost element named so, else the main element, else
+    the container itself, and then any container further out that adds only
+    prose. ``others`` counts the blocks before each one that aren't prose.
+    """
+    chain = list(_outward(container))
+    named = [i for i, e in enumerate(chain) if e.names_article] or [i for i, e in enumerate(chain) if e.tag == "main"]
+    start = named[-1] if named else 0
+    first, end = spans[id(chain[start])]
+    for outer in chain[start + 1 :]:
+        wider, until = spans[id(outer)]
+        if others[first] > others[wider] or others[until] > others[end]:
+            break
+        first, end = wider, until
+    return range(first, end)
+
+
 def main_text(page: str | None, paths: list[str]) -> str:
-    """Text of the page below the first of the given paths that it has, blocks parted by an empty line."""
+    """Text of the article around the first of the given paths that the page has, blocks parted by an empty line."""
     blocks = list(content_blocks(page))
-    under: dict[str, list[str]] = defaultdict(list)
-    for block in blocks:
-        seen, holder = set(), block.holder
-        while holder is not None:
-            seen.add(holder.path)
-            holder = holder.parent
-        for path in seen:
-            under[path].append(block.text)
+    spans: dict[int, tuple[int, int]] = {}  # an element's blocks follow each other
+    under: dict[str, list[Element]] = defaultdict(list)
+    for i, block in enumerate(blocks):
+        for element in _outward(block.holder):
+            if id(element) not in spans:
+                under[element.path].append(element)
+            spans[id(element)] = (spans.get(id(element), (i, i))[0], i + 1)
     own = _ranked(container_scores(blocks))[:1]
-    return "\n\n".join(next((under[p] for p in [*paths, *own] if p in under), []))
+    others = list(accumulate((not _is_prose(b) for b in blocks), initial=0))
+    found: set[int] = set()
+    for container in next((under[p] for p in [*paths, *own] if p in under), []):
+        if spans[id(container)][0] not in found:
+            found.update(_whole_article(container, spans, others))
+    return "\n\n".join(blocks[i].text for i in sorted(found))
 
 
 @F.pandas_udf(T.StringType())

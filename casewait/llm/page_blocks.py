@@ -69,7 +69,7 @@ class Element:
     """An open or closed element: its tag-class path from the body, and what it and those around it are.
 
     ``hints`` are the names around it with an aside word, ``header_hints`` those with a header word.
-    ``plain`` elements are in an article or main element, with no such name from there on.
+    ``names_article`` is true of an article's own element. ``plain`` elements are in an article or main element, with no such name from there on.
     """
 
     tag: str
@@ -78,6 +78,7 @@ class Element:
     aside: bool = False
     header: bool = False
     article: bool = False
+    names_article: bool = False
     plain: bool = False
     hints: frozenset[str] = frozenset()
     header_hints: frozenset[str] = frozenset()
@@ -122,6 +123,7 @@ def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
         aside=(inside and parent.aside) or tag in ASIDE or hidden,
         header=(inside and parent.header) or tag == "header",
         article=(inside and parent.article) or tag in ("article", "main") or bool(words & ARTICLE_WORDS),
+        names_article=tag == "article" or bool(words & ARTICLE_WORDS),
         plain=((inside and parent.plain) or tag in ("article", "main")) and not hints and not header_hints,
         hints=parent.hints | hints if inside else hints,
         header_hints=parent.header_hints | header_hints if inside else header_hints,

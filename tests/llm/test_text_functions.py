@@ -104,6 +104,19 @@ def test_names_that_hold_most_of_the_text_do_not_hide_it():
     assert not list(content_blocks("<article></article><div class=ad>Buy more of this</div>"))
 
 
+def test_main_text_is_the_whole_article():
+    # Made-up pages whose best container is only a part of the article.
+    body = "".join(f"<p>Paragraph {i} of the body, with a few more words.</p>" for i in range(9))
+    inner = f"<h1>Title</h1><p>Lead</p><div class=body>{body}</div>"
+    around = "<div><a href=/>Home</a></div>{}<div>Call us</div><p>&copy; Example</p>"
+    for article in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<div class=post>{inner}</div>", f"<div>{inner}</div>"):
+        for paths in ([], ["article>div.body", "main>div.body", "div.post>div.body", "div>div.body"]):
+            assert main_text(around.format(article), paths).split("\n\n")[:2] == ["Title", "Lead"]
+            assert len(main_text(around.format(article), paths).split("\n\n")) == 11
+    sections = f"<div id=all><section class=a><p>Short section</p></section><section class=b>{body}</section></div>"
+    assert main_text(around.format(sections), ["div>section.b"]).startswith("Short section\n\nParagraph 0")
+
+
 def test_escaped_text_holds_no_control_string_and_reads_back():
     rng = random.Random(7)
     pieces = [*chat_format.CONTROL, "\\", "<", "|", ">", "a", "\n"]
