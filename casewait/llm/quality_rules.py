@@ -4,6 +4,8 @@ Each document gets a vector of transformed text statistics. For each language
 and source, the minimum covariance determinant (MCD) method estimates where
 ordinary vectors lie, from the half of them that lies closest together. A
 document whose Mahalanobis distance from there is too large is rejected.
+Each estimate is blended with the wider one, of the language or of all
+documents, which counts the more the fewer vectors the group has.
 
 The estimates are refined by concentration steps over all groups at once:
 measure every vector's distance, keep the nearer half of each group, and take
@@ -43,8 +45,8 @@ FEATURES = {
 #: Squared distance from which a vector is rejected: a chi-squared variable with five degrees
 #: of freedom practically never gets there; the margin is for the long tails of short texts.
 CUTOFF = 60.0
-#: Groups with fewer different vectors than this use their language's estimate, and such languages the one of all.
-MIN_GROUP = 100
+#: The wider estimate counts as much as this many different vectors of the group's own.
+WIDER_WEIGHT = 100
 STEPS = 5
 
 
@@ -96,28 +98,37 @@ def _distance(center: str, inverse: str) -> Column:
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _inverse(moments: pd.Series, means: pd.Series) -> pd.Series:
-    """Inverse covariance, flattened, from the mean products and means of each group."""
+def _inverse(covariances: pd.Series) -> pd.Series:
+    """Flattened inverses of flattened covariances, with the least deviations added."""
     floors = np.array([floor for _, floor in FEATURES.values()])
-    result = []
-    for products, mean in zip(moments, means, strict=True):
-        p = len(floors)
-        covariance = np.zeros((p, p))
-        covariance[np.triu_indices(p)] = products
-        covariance = np.triu(covariance) + np.triu(covariance, 1).T - np.outer(mean, mean)
-        # The nearer half of normal data is narrower than all of it; 2 makes up for that.
-        result.append(np.linalg.inv(2 * covariance + np.diag(floors**2)).ravel())
-    return pd.Series(result)
+    # The nearer half of normal data is narrower than all of it; 2 makes up for that.
+    return pd.Series([np.linalg.inv(2 * c.reshape(len(floors), -1) + np.diag(floors**2)).ravel() for c in covariances])
 
 
 def _estimate(vectors: DataFrame) -> DataFrame:
-    """Center and inverse covariance of the vectors of each unit."""
+    """Center and flattened covariance of the vectors of each unit."""
     p = len(FEATURES)
     sums = [F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(p)]
     sums += [F.avg(F.col("x")[i] * F.col("x")[j]).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)]
+    covariance = [F.col(f"s{min(i, j)}_{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}") for i in range(p) for j in range(p)]
     means = F.array(*[f"m{i}" for i in range(p)])
-    products = F.array(*[f"s{i}_{j}" for i in range(p) for j in range(i, p)])
-    return vectors.groupBy("unit").agg(*sums).select("unit", means.alias("center"), _inverse(products, means).alias("inverse"))
+    return vectors.groupBy("unit").agg(*sums).select("unit", means.alias("center"), F.array(*covariance).alias("covariance"))
+
+
+def _blended(estimate: DataFrame) -> DataFrame:
+    """Blend the estimates (unit, wider, n, center, covariance) with those of their wider units, the widest first."""
+    share = F.col("n") / (F.col("n") + WIDER_WEIGHT)
+
+    def blend(name: str) -> Column:
+        return F.zip_with(name, f"_{name}", lambda own, wide: share * own + (1 - share) * wide).alias(name)
+
+    level = estimate.where("wider is null").select("unit", "center", "covariance")
+    blended = level
+    for _ in range(len(_units()) - 1):
+        wide = level.select(*[F.col(c).alias(f"_{c}") for c in level.columns])
+        level = estimate.join(wide, F.col("wider") == F.col("_unit")).select("unit", blend("center"), blend("covariance"))
+        blended = blended.unionByName(level)
+    return blended.select("unit", "center", _inverse("covariance").alias("inverse"))
 
 
 def _units() -> list[Column]:
@@ -127,17 +138,18 @@ def _units() -> list[Column]:
 
 
 def robust_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
-    """MCD center and inverse covariance of each unit with at least ``MIN_GROUP`` vectors.
+    """Blended MCD center and inverse covariance of each unit.
 
-    ``vectors`` holds the different vectors ``x`` of each ``unit``. The first
-    half of a unit is the one nearest to its medians.
+    ``vectors`` holds the different vectors ``x`` of each ``unit``, with the
+    ``wider`` unit around it. The first half of a unit is the one nearest to
+    its medians.
     """
     p = len(FEATURES)
     medians = vectors.groupBy("unit").agg(
         F.count("*").alias("n"), *[F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(p)]
     )
     scale = np.diag([1 / floor**2 for _, floor in FEATURES.values()]).ravel().tolist()
-    start = medians.where(F.col("n") >= MIN_GROUP).select(
+    start = medians.select(
         "unit", F.array(*[f"m{i}" for i in range(p)]).alias("center"), F.array(*map(F.lit, scale)).alias("inverse")
     )
     estimate = staging.write(start, "estimate0")
@@ -145,17 +157,20 @@ def robust_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
         measured = vectors.join(estimate, "unit").select("unit", "x", _distance("center", "inverse").alias("d"))
         middle = measured.groupBy("unit").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
         nearer = measured.join(middle, "unit").where("d <= half").select("unit", "x")
-        estimate = staging.write(_estimate(nearer), f"estimate{step}")
+        found = _estimate(nearer)
+        if step < STEPS:
+            found = found.select("unit", "center", _inverse("covariance").alias("inverse"))
+        estimate = staging.write(found, f"estimate{step}")
         staging.drop(f"estimate{step - 1}")
-    return estimate
+    sizes = vectors.groupBy("unit", "wider").agg(F.count("*").alias("n"))
+    return staging.write(_blended(staging.write(estimate.join(sizes, "unit"), "sized")), "blended")
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``distance`` and ``kept`` to documents (text, lang, source).
 
-    Null languages and sources are groups of their own. Without any group
-    large enough for an estimate, only the base rules decide. Columns of
-    these names in ``docs`` are replaced.
+    Null languages and sources are groups of their own. Columns of these
+    names in ``docs`` are replaced.
     """
     staging = Staging(docs.sparkSession, "quality-rules")
     added = [*STATISTICS, "base_failed", "distance", "kept"]
@@ -163,10 +178,12 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     counted = docs.select(*own, _counts("text").alias("_counts")).select(*own, "_counts.*")
     vector = F.transform(F.array(*[F.expr(f) for f, _ in FEATURES.values()]), lambda v: F.round(v, 6)).alias("x")
     narrow = counted.where(~base_failed()).select("lang", "source", vector)
-    vectors = narrow.select(F.explode(F.array(*_units())).alias("unit"), "x").distinct()
+    units = _units()
+    nested = [F.struct(u.alias("unit"), w.alias("wider")) for u, w in zip(units, [*units[1:], F.lit(None).cast("string")])]
+    vectors = narrow.select(F.explode(F.array(*nested)).alias("_u"), "x").select("_u.*", "x").distinct()
     estimate = robust_estimates(staging.write(vectors, "vectors"), staging)
     judged = counted.withColumn("x", vector)
-    for i, unit in enumerate(_units()):
+    for i, unit in enumerate(units):
         own_estimate = estimate.select(F.col("unit").alias(f"_unit{i}"), F.struct("center", "inverse").alias(f"_e{i}"))
         judged = judged.join(own_estimate, unit == F.col(f"_unit{i}"), "left")
     judged = judged.withColumn("_e", F.coalesce("_e0", "_e1", "_e2"))

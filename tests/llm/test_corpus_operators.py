@@ -96,6 +96,15 @@ def test_rules_reject_outliers_only(spark):
     assert [i for i, kept in found.items() if not kept] == [300, 301, 302]
 
 
+def test_rules_reject_the_same_outliers_in_small_tables(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(_words(rng, rng.randint(60, 200))), "en", "ab"[i % 2]) for i in range(30)]
+    noise = " ".join(w + "###" for w in _words(rng, 100))  # made up for the test
+    rows += [(30, noise, "en", "a"), (31, noise, "de", "c")]
+    found = {r["doc_id"]: r["kept"] for r in quality_rules.apply_rules(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [i for i, kept in found.items() if not kept] == [30, 31]
+
+
 def test_pages_follow_their_host_and_empty_tables_work(spark):
     page = "<body><div class='post-{i}'><p>Text {i} of a made-up page</p></div></body>"
     rows = [(i, "http://h.example/x", page.replace("{i}", str(i))) for i in range(3)] + [(9, None, None)]
