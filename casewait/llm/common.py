@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,3 +77,19 @@ def number_rows(
         .withColumn(into, (F.col("_start") + F.col("_own")).cast("long"))
         .select(*df.columns, into)
     )
+
+
+def usable_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
+    """Rows whose vector is not null or empty, holds no null, NaN or infinite component, and has the usual length.
+
+    That is the length most of the usable vectors have (ties: the longest).
+    """
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    found = vectors.where(F.size(column) > 0).where(finite)
+    usual = found.groupBy(F.size(column).alias("n")).count().agg(F.max(F.struct("count", "n"))["n"]).first()[0]
+    return found.where(F.size(column) == F.lit(usual))
+
+
+def matrix_of(lists: pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row per list."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
