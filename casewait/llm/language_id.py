@@ -170,16 +170,20 @@ def _counted(texts: pd.Series, bits: pd.Series) -> pd.Series:
 def train(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> LanguageModel | None:
     """Train on the rows of ``docs`` (doc_id, text, lang) that have a language and a letter in their text.
 
-    Of each language the rows whose ids hash lowest are taken, so reruns
-    agree. Without such rows there is no model.
+    Of each language a repeatable choice of rows is taken, by the hash of
+    their ids. Without such rows there is no model.
     """
     labelled = docs.where("lang is not null").where(_has_letter("text"))
-    languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
+    languages = sizes.count()
     if not languages:
         return None
+    wanted = max(1, plan.documents // languages)
+    # About twice as many rows as wanted pass this test, so no task ranks a whole language.
+    low = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(2 * wanted) / F.col("_rows") * (1 << 40)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.md5("text")))
-    chosen = labelled.select("doc_id", "lang", "text").withColumn("place", place)
-    chosen = chosen.where(F.col("place") <= max(1, plan.documents // languages))
+    chosen = labelled.join(sizes, "lang").where(low).select("lang", "text", place.alias("place"))
+    chosen = chosen.where(F.col("place") <= wanted)
 
     def trained(rows: list[tuple]) -> dict:
         model = fit([(lang, [_unpacked(e) for e in counted]) for _, lang, counted in rows], plan)
