@@ -16,13 +16,15 @@ because a job cannot overwrite the files it is reading. Writers are assumed
 to be single (one job per table at a time).
 
 While a table is created or staged content is published, a note beside the
-table says so. A table whose creation broke off does not count as present and
-is created again; a publish that broke off is finished by whoever opens the
-table next. So a failed run neither loses stored rows nor leaves half a change.
+table says so. A note appears under its name only when it is complete. A table
+whose creation broke off does not count as present and is created again; a
+publish that broke off is finished by whoever opens the table next. So a failed
+run neither loses stored rows nor leaves half a change.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -47,11 +49,29 @@ def _note(path: str) -> str:
     return f"{path.rstrip('/')}.writing"
 
 
-def _take_note(spark: SparkSession, path: str, *lines: str) -> None:
-    note, fs = _file(spark, _note(path))
-    out = fs.create(note, True)
-    out.write("\n".join(lines).encode())
+def _take_note(spark: SparkSession, path: str, **what) -> None:
+    """Write the note under another name first, then rename it."""
+    draft, fs = _file(spark, f"{_note(path)}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(json.dumps(what).encode())
     out.close()
+    note, _ = _file(spark, _note(path))
+    # What may stand there is the note of a creation that broke off and starts again, or an empty one.
+    if fs.exists(note):
+        fs.delete(note, False)
+    if not fs.rename(draft, note):
+        raise OSError(f"could not write {_note(path)}")
+
+
+def _read_note(spark: SparkSession, path: str) -> dict | None:
+    """What is noted about the table; an empty note says nothing, since no write begins before its note is complete."""
+    note, fs = _file(spark, _note(path))
+    if not fs.exists(note):
+        return None
+    noted = fs.open(note)
+    text = bytes(noted.readAllBytes()).decode()
+    noted.close()
+    return json.loads(text) if text else None
 
 
 def _end_note(spark: SparkSession, path: str) -> None:
@@ -61,15 +81,11 @@ def _end_note(spark: SparkSession, path: str) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a completely written table; finishes a publish that broke off."""
-    note, fs = _file(spark, _note(path))
-    if fs.exists(note):
-        noted = fs.open(note)
-        what, *rest = bytes(noted.readAllBytes()).decode().split("\n")
-        noted.close()
-        if what == "create":
-            return False
-        staging, mode, *partition_by = rest
-        _copy(spark, staging, path, partition_by, mode)
+    noted = _read_note(spark, path)
+    if noted and noted["what"] == "create":
+        return False
+    if noted:
+        _copy(spark, path, **noted["publish"])
         _end_note(spark, path)
     folder, fs = _file(spark, path)
     names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
@@ -80,23 +96,44 @@ def create_table(
     spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> None:
     """Write a table that does not exist yet, over what a broken first write may have left."""
-    _take_note(spark, path, "create")
+    _take_note(spark, path, what="create")
     write_table(df, path, partition_by, sort_by, partitions="static")
     _end_note(spark, path)
 
 
-def _copy(spark: SparkSession, staging: str, path: str, partition_by: Sequence[str], mode: str) -> None:
-    staged = spark.read.option("basePath", staging).parquet(staging)
+def _copy(
+    spark: SparkSession, path: str, staging: str, schema: str, partition_by: list[str], mode: str, emptied: list[str]
+) -> None:
+    """Write the staged content over the table; ``emptied`` names partitions that have no rows left."""
+    declared = T.StructType.fromJson(json.loads(schema))
+    staged = spark.read.schema(declared).option("basePath", staging).parquet(staging)
     write_table(staged, path, partition_by, partitions=mode)
+    for partition in emptied:
+        nothing = spark.createDataFrame([], declared).drop(*partition_by)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")
 
 
-def publish(spark: SparkSession, staging: str, path: str, partition_by: Sequence[str], mode: str) -> None:
+def publish(
+    spark: SparkSession,
+    staging: str,
+    path: str,
+    schema: T.StructType,
+    partition_by: Sequence[str],
+    mode: str,
+    emptied: Sequence[str] = (),
+) -> None:
     """Copy a staged table over ``path``: whole (``static``) or the partitions it holds (``dynamic``).
 
-    The staging folder, written by this run, is removed afterwards.
+    A partition without rows is not in the staged copy, so a dynamic publish
+    is told which ones were ``emptied`` (as ``column=value``). The staging
+    folder, written by this run, is removed afterwards.
     """
-    _take_note(spark, path, "publish", staging, mode, *partition_by)
-    _copy(spark, staging, path, partition_by, mode)
+    what = {
+        "staging": staging, "schema": schema.json(), "partition_by": list(partition_by), "mode": mode,
+        "emptied": list(emptied),
+    }
+    _take_note(spark, path, what="publish", publish=what)
+    _copy(spark, path, **what)
     _end_note(spark, path)
     folder, fs = _file(spark, staging)
     fs.delete(folder, True)
@@ -247,33 +284,44 @@ def upsert_partitions(
     staging_path: str,
     sort_by: Sequence[str] = (),
     seed: DataFrame | None = None,
+    removed: DataFrame | None = None,
 ) -> None:
-    """Upsert ``changes`` (one row per key) into the partitioned table at ``path``.
+    """Upsert ``changes`` (one row per key) into the partitioned table at ``path``, and delete the ``removed`` keys.
 
     Only partitions holding a change are read and rewritten: their values are
     put into the filter as literals. Each key must map to one partition value
     (the partition column is derived from the key), which holds for
-    observations, whose id starts with the run date.
+    observations, whose id starts with the run date. ``removed`` holds the key
+    and the partition column, which then must be a date or a number; a key
+    that is not stored does nothing.
 
     When the table does not exist yet, it is created in one write as
     ``seed`` (if given) upserted with the changes, the same content as
     creating it from the seed and then upserting.
     """
+    columns = [f.name for f in schema.fields]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if removed is not None:
+            stored = merge_delete(stored, removed, key)
+        return merge_upsert(stored, changes, key)
+
     if not table_exists(spark, path):
         base = seed if seed is not None else spark.createDataFrame([], schema)
-        base = base.select([f.name for f in schema.fields])
-        merged = merge_upsert(base, changes.select(*base.columns), key)
-        create_table(spark, merged, path, [partition_col], sort_by)
+        create_table(spark, merged(base.select(columns)), path, [partition_col], sort_by)
         return
-    changes = changes.select([f.name for f in schema.fields]).persist()
+    changes = changes.select(columns).persist()
     try:
-        touched = touched_values(changes, partition_col)
+        places = changes.select(partition_col)
+        touched = touched_values(places if removed is None else places.union(removed.select(partition_col)), partition_col)
         if not touched:
             return
         stored = only_partitions(read_stored(spark, path, schema), partition_col, touched)
         staging = fresh_folder(staging_path)
-        write_table(merge_upsert(stored, changes, key), staging, [partition_col], sort_by, mode="errorifexists")
-        publish(spark, staging, path, [partition_col], "dynamic")
+        write_table(merged(stored), staging, [partition_col], sort_by, mode="errorifexists")
+        left = touched if removed is None else touched_values(read_stored(spark, staging, schema), partition_col)
+        emptied = [f"{partition_col}={value}" for value in set(touched) - set(left)]
+        publish(spark, staging, path, schema, [partition_col], "dynamic", emptied)
     finally:
         changes.unpersist()
 
@@ -294,7 +342,7 @@ def rewrite_table(
     """
     staging = fresh_folder(staging_path)
     write_table(new_content.select([f.name for f in schema.fields]), staging, partition_by, mode="errorifexists")
-    publish(spark, staging, path, partition_by, "static")
+    publish(spark, staging, path, schema, partition_by, "static")
     return read_stored(spark, path, schema)
 
 

@@ -83,7 +83,7 @@ def test_next_open_finishes_a_publish_that_broke_off(spark, scratch, monkeypatch
     path = f"{scratch}/obs"
     ensure_table(spark, path, SCHEMA, ["rundate"], seed=spark.createDataFrame([_row(1, 1, 1.0), _row(2, 1, 2.0)], SCHEMA))
 
-    def broken(*_):
+    def broken(*_, **__):
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patched:
@@ -111,3 +111,40 @@ def test_upsert_leaves_other_days_files_alone(spark, scratch):
     pruned = store.only_partitions(read_stored(spark, path, SCHEMA), "rundate", [dt.date(2025, 6, 2)])
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "= 2025-06-02" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
+def _days(df):
+    return sorted((r["id"], str(r["rundate"])) for r in df.collect())
+
+
+def test_an_empty_note_does_not_lock_the_table(spark, scratch):
+    path = f"{scratch}/obs"
+    seed = spark.createDataFrame([_row(1, 1, 1.0)], SCHEMA)
+    ensure_table(spark, path, SCHEMA, ["rundate"], seed=seed)
+    open(f"{path}.writing", "w").close()  # made up: a note that was created, but not filled
+    assert _values(ensure_table(spark, path, SCHEMA)) == [("202506010001", 1.0)]
+    upsert_partitions(spark, path, SCHEMA, spark.createDataFrame([_row(1, 1, 2.0)], SCHEMA), ["id"], "rundate", f"{scratch}/stage")
+    assert _values(ensure_table(spark, path, SCHEMA)) == [("202506010001", 2.0)]
+    assert not os.path.exists(f"{path}.writing")
+
+
+def test_a_partitioned_table_can_be_emptied_and_filled_again(spark, scratch):
+    path = f"{scratch}/obs"
+    seed = spark.createDataFrame([_row(1, 1, 1.0), _row(1, 2, 1.5), _row(2, 1, 2.0)], SCHEMA)
+    ensure_table(spark, path, SCHEMA, ["rundate"], seed=seed)
+    nothing = spark.createDataFrame([], SCHEMA)
+    for gone, left in [([_row(2, 1, None), _row(9, 9, None)], 2), ([_row(1, 1, None), _row(1, 2, None)], 0)]:
+        upsert_partitions(spark, path, SCHEMA, nothing, ["id"], "rundate", f"{scratch}/stage",
+                          removed=spark.createDataFrame(gone, SCHEMA))
+        assert ensure_table(spark, path, SCHEMA).count() == left
+    assert store.rewrite_table(spark, path, SCHEMA, nothing, f"{scratch}/stage", ["rundate"]).count() == 0
+    upsert_partitions(spark, path, SCHEMA, seed, ["id"], "rundate", f"{scratch}/stage")
+    assert _days(ensure_table(spark, path, SCHEMA)) == _days(seed)
+
+
+def test_partition_values_keep_their_type(spark, scratch):
+    schema = "id long, office string"
+    rows = spark.createDataFrame([(1, "007"), (2, "1e3"), (3, "2025-01-01")], schema)
+    ensure_table(spark, f"{scratch}/offices", rows.schema, ["office"], seed=rows)
+    after = store.rewrite_table(spark, f"{scratch}/offices", rows.schema, rows, f"{scratch}/stage", ["office"])
+    assert sorted(after.collect()) == sorted(rows.collect())
