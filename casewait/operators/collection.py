@@ -10,19 +10,17 @@ message *and* listed as rejects.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from casewait.functions import estimates as est
 from casewait.functions.html import range_text
 from casewait.sources.store import latest_per_key
-from casewait.sources.tables import API_RESPONSES
 
 PAIR = ["option_id", "rundate"]
+# Why a pair has no value although its estimate was read, or no page.
+NO_VALUE = "no_value"
+NO_PAGE = "no_page"
 REJECT_REASONS = [est.BAD_VALUE, est.NO_URL, est.NO_RESPONSE, est.BAD_JSON, est.NO_ESTIMATE]
 
 
@@ -57,11 +55,13 @@ def api_candidates(options: DataFrame, responses: DataFrame) -> DataFrame:
 
     Unknown option ids drop out in the inner join. The catalog is the small
     side; Spark broadcasts it when its measured size is under the broadcast
-    threshold and shuffles both sides otherwise (AQE splits a hot option).
+    threshold and shuffles both sides otherwise (AQE splits a hot option). A
+    response that landed twice stays twice: candidates only compete for being
+    the latest, which a copy doesn't change.
     """
     polled = project_options(options).where(F.col("api_url").isNotNull())
     bodies = responses.where(F.col("body").isNotNull())
-    return parsed_responses(bodies).drop("has_body").join(
+    return est.with_api_estimate(bodies, "body").drop("body").join(
         polled.withColumnRenamed("id", "option_id"), "option_id", "inner"
     )
 
@@ -118,13 +118,28 @@ def run_dates(responses: DataFrame) -> Column:
     return responses.select(F.array_sort(F.collect_set("rundate"))).scalar()
 
 
-def pair_reasons(options: DataFrame, responses: DataFrame, cands: DataFrame | None = None) -> DataFrame:
+def option_days(options: DataFrame, days: Column) -> DataFrame:
+    """Every catalog option on every day of an array of dates: ``option_id, api_url, rundate``.
+
+    The catalog may be a single small file, so its options are dealt out to
+    tasks before they are multiplied by the days.
+    """
+    tasks = int(options.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return options.select(F.col("id").alias("option_id"), "api_url").repartition(tasks, "option_id").select(
+        "option_id", "api_url", F.explode(days).alias("rundate")
+    )
+
+
+def pair_reasons(
+    options: DataFrame, responses: DataFrame, cands: DataFrame | None = None, days: Column | None = None
+) -> DataFrame:
     """Every (catalog option, run date) pair with its outcome.
 
     ``reason`` is NULL for a pair that stores a value, else one of no_url,
     no_response, bad_json, no_estimate or bad_value; ``stored`` tells whether
     the pair writes a row (bad_value rows are stored as messages). ``cands``
-    may be passed when the parsed candidates were already materialised.
+    may be passed when the parsed candidates were already materialised, and
+    ``days`` (an array) when other days than those of the responses count.
 
     The pairs are what a run is accountable for: each catalog option on each
     run day. They grow with the catalog times the days collected, not with
@@ -132,9 +147,7 @@ def pair_reasons(options: DataFrame, responses: DataFrame, cands: DataFrame | No
     days on each option row, with no join. The responses are reduced to one
     row per pair by aggregation before they meet the grid.
     """
-    pairs = project_options(options).select(
-        F.col("id").alias("option_id"), "api_url", F.explode(run_dates(responses)).alias("rundate")
-    )
+    pairs = option_days(options, run_dates(responses) if days is None else days)
     if cands is None:
         cands = api_candidates(options, responses)
     latest = F.struct("fetched_at", "seq", "outcome")
@@ -271,6 +284,34 @@ def text_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def best_observations(api: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per id out of both paths' observations, with ``source`` ('api' or 'page').
+
+    A row with a value comes before one without, then the API's before the
+    page's. The chosen row is taken whole. It is a maximum per id, so the order
+    in which the sources landed doesn't matter.
+    """
+    both = api.withColumn("source", F.lit("api")).unionByName(pages.withColumn("source", F.lit("page")))
+    rank = F.struct(F.col("time_val").isNotNull(), F.col("source") == F.lit("api"))
+    return latest_per_key(both, ["id"], [rank])
+
+
+def unvalued_pairs(reasons: DataFrame, api: DataFrame, pages: DataFrame) -> DataFrame:
+    """Options and days without a value from either path: ``option_id, rundate, api_reason, page_reason``.
+
+    ``reasons`` are the API path's ``pair_reasons`` over all days of both
+    paths, ``api`` and ``pages`` the winning rows of each path. An estimate
+    that was given as null has the reason ``no_value``.
+    """
+    valued = api.where("time_val is not null").select(*PAIR).union(pages.where("time_val is not null").select(*PAIR))
+    found = pages.select(*PAIR, F.when(F.col("outcome") == est.OK, NO_VALUE).otherwise(F.col("outcome")).alias("page_reason"))
+    return (
+        reasons.join(valued, PAIR, "left_anti")
+        .join(found, PAIR, "left")
+        .select(*PAIR, F.coalesce("reason", F.lit(NO_VALUE)).alias("api_reason"), F.coalesce("page_reason", F.lit(NO_PAGE)).alias("page_reason"))
+    )
+
+
 def api_text_agreement(api_winning: DataFrame, text_winning: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """API and page estimates of the same option and day side by side.
 
@@ -287,47 +328,3 @@ def api_text_agreement(api_winning: DataFrame, text_winning: DataFrame, toleranc
     return both.select(
         *PAIR, "api_val", "text_val", diff.alias("diff"), (F.abs(diff) <= F.lit(tolerance)).alias("agree")
     )
-
-
-def fetch_responses(
-    options: DataFrame,
-    run_date: str,
-    fetch: Callable[[str, dict], tuple[int | None, str | None, str | None]],
-    headers: dict | None = None,
-    partitions: int = 8,
-    fetched_at: Callable[[], object] | None = None,
-) -> DataFrame:
-    """One GET per option with an estimate URL, run on executors; returns landed rows.
-
-    ``fetch(url, headers)`` returns ``(http_status, body, error)`` and is
-    injected, so tests need no network. ``partitions`` bounds how many
-    requests run at once. The result should be written (landed) before it
-    is parsed, so a retried task or a second action never fetches again.
-    """
-    headers = dict(headers or {})
-    clock = fetched_at or (lambda: pd.Timestamp.now().floor("us"))
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = [fetch(u, headers) for u in b["api_url"]]
-            yield pd.DataFrame(
-                {
-                    "seq": b["seq"].astype("int64"),
-                    "option_id": b["id"],
-                    "rundate": pd.to_datetime(run_date).date(),
-                    "fetched_at": [clock() for _ in out],
-                    "http_status": pd.array([o[0] for o in out], dtype="Int32"),
-                    "body": [o[1] for o in out],
-                    "error": [o[2] for o in out],
-                }
-            )
-
-    polled = (
-        project_options(options)
-        .where(F.col("api_url").isNotNull())
-        .withColumn("seq", F.monotonically_increasing_id())
-        .repartition(partitions)
-    )
-    landed = T.StructType([T.StructField(f.name, f.dataType, True) for f in API_RESPONSES.fields])
-    return polled.select("seq", "id", "api_url").mapInPandas(call, landed)
-

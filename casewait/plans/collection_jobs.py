@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewait.operators import collection as col
+from casewait.operators.fetching import due_requests, land_responses
 from casewait.session import run_dir
 from casewait.sources.store import ensure_table, read_stored, upsert_partitions
 from casewait.sources.tables import OBSERVATIONS, read_table
@@ -170,6 +171,44 @@ def daily_text_collection(spark: SparkSession, tables_dir: str, store_dir: str |
     return read_stored(spark, store, OBSERVATIONS)
 
 
+def combined_collection(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Collect each day from API responses, and fill options they gave no value for from result pages.
+
+    Returns the table after the upsert. Side outputs in the run folder:
+    ``rejects`` (options and days without a value from either path, with both
+    reasons), ``sources`` (per run date, the rows taken from each path) and the
+    ``chosen`` rows with their source. Rerunning changes nothing.
+    """
+    run = run_dir(spark, "combined-collection")
+    store = store_dir or f"{run}/observations"
+    options, responses = _inputs(spark, tables_dir)
+    pages = read_table(spark, tables_dir, "result_pages")
+    cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
+    parsed = _materialise(spark, col.text_winners(options, pages), f"{run}/parsed")
+    api = col.api_winners(cands)
+    best = col.best_observations(col.build_api_observations(api), col.build_text_observations(parsed))
+    chosen = _materialise(spark, best, f"{run}/chosen")
+    days = col.run_dates(responses.select("rundate").union(pages.select("rundate")))
+    reasons = col.pair_reasons(options, responses, cands, days)
+    col.unvalued_pairs(reasons, api, parsed).write.parquet(f"{run}/rejects")
+    taken = [F.count_if(F.col("source") == s).alias(s) for s in ("api", "page")]
+    chosen.groupBy("rundate").agg(*taken).write.parquet(f"{run}/sources")
+    upsert_partitions(
+        spark, store, OBSERVATIONS, chosen.drop("source"), ["id"], "rundate", f"{run}/staging", sort_by=["formKey"],
+        seed=read_table(spark, tables_dir, "proc_observations"),
+    )
+    return read_stored(spark, store, OBSERVATIONS)
+
+
+def land_day(spark: SparkSession, tables_dir: str, run_date: str, landing: str) -> DataFrame:
+    """Request every catalog option's estimate for one day and land the raw responses; returns the landed table.
+
+    Requests that have landed before are not sent again.
+    """
+    day = F.array(F.lit(run_date).cast("date"))
+    return land_responses(spark, due_requests(read_table(spark, tables_dir, "submission_options"), day), landing)
+
+
 def api_text_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API-path and page-path estimates of the same option and day, compared."""
     options, responses = _inputs(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Document helpers: shape unions, parameterised SQL, date formats and the fetch operator."""
+"""Document helpers: shape unions, parameterised SQL, and date formats."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from casewait.functions.dates import c_locale_datetime, compact_date, iso_date, parse_c_locale_datetime
-from casewait.operators.collection import fetch_responses, parsed_responses
 from casewait.sources.store import query_documents, union_schema_versions
 from casewait.sources.tables import OPTIONS, nullable
 
@@ -39,25 +38,3 @@ def test_date_formats(spark):
     text = spark.createDataFrame([("Thu Jan  9 00:43:21 2025",), ("Fri Oct 31 11:19:20 2025",), ("junk",)], "t string")
     parsed = [r[0] for r in text.select(parse_c_locale_datetime(F.col("t"))).collect()]
     assert parsed == [dt.datetime(2025, 1, 9, 0, 43, 21), dt.datetime(2025, 10, 31, 11, 19, 20), None]
-
-
-def test_fetch_lands_one_row_per_polled_option(spark):
-    # Made-up catalog rows and an in-memory endpoint standing in for the network.
-    options = spark.createDataFrame(
-        [("1", "F", "C", "O1", dt.datetime(2025, 1, 1), "https://example.test/api/processingtime/F/1"),
-         ("2", "F", "C", "O2", dt.datetime(2025, 1, 1), None),
-         ("3", "F", "C", "O3", dt.datetime(2025, 1, 1), "https://example.test/api/processingtime/F/3")],
-        nullable(OPTIONS),
-    )
-    body = '{"data":{"processing_time":{"subtypes":[{"publication_date":"p","service_request_date":"s",' \
-           '"range":[{"value":1,"unit":"Months"},{"value":6,"unit":"Weeks"}]}]}}}'
-
-    def fetch(url, headers):
-        assert headers == {"Referer": "https://example.test/"}
-        return (200, body, None) if url.endswith("/1") else (None, None, "timeout")
-
-    landed = fetch_responses(options, "2025-06-01", fetch, {"Referer": "https://example.test/"}, partitions=2)
-    rows = {r["option_id"]: r for r in parsed_responses(landed).collect()}
-    assert set(rows) == {"1", "3"}
-    assert rows["1"]["outcome"] == "ok" and abs(rows["1"]["time_val"] - 1.4) < 1e-12
-    assert rows["3"]["outcome"] == "no_response" and rows["3"]["rundate"] == dt.date(2025, 6, 1)
