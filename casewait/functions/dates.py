@@ -25,13 +25,16 @@ def c_locale_datetime(ts: Column) -> Column:
     )
 
 
+# English month, day padded with a space to two places, time and year, after any three-letter weekday.
+C_LOCALE = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) ([ 0-9][0-9]) ([0-9]{2}:[0-9]{2}:[0-9]{2} [0-9]{4})\z"
+
+
 def parse_c_locale_datetime(text: Column) -> Column:
-    """Timestamp from C-locale ``%c`` text; NULL when it does not parse.
+    """Timestamp from C-locale ``%c`` text; NULL when it is no valid date and time in that form.
 
-    The weekday is dropped first (it carries no information and cannot be
-    parsed), and the day's padding space is collapsed.
+    The weekday carries no information and may be wrong.
     """
-    rest = F.regexp_replace(F.trim(text), r"^[A-Za-z]{3}\s+", "")
-    return F.try_to_timestamp(F.regexp_replace(rest, r"\s+", " "), F.lit("MMM d HH:mm:ss yyyy")).cast(
-        "timestamp_ntz"
-    )
+    parts = [F.regexp_extract(text, C_LOCALE, i) for i in (1, 2, 3)]
+    plain = F.concat_ws(" ", parts[0], F.trim(parts[1]), parts[2])
+    parsed = F.try_to_timestamp(plain, F.lit("MMM d HH:mm:ss yyyy"))
+    return F.when(text.rlike(C_LOCALE), parsed).cast("timestamp_ntz")

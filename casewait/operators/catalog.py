@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewait.functions.estimates import observation_id
 from casewait.functions.html import option_fragments, strip_tags, visible_label
 from casewait.functions.labels import first_word, form_code, id_number
 from casewait.sources.store import latest_per_key
@@ -210,3 +211,33 @@ def resolve_form_codes(codes: DataFrame, index: DataFrame) -> DataFrame:
     """Each code with its full form label; an unknown code gives NULL."""
     return codes.join(index.select("code", "label"), "code", "left")
 
+
+def roll_over(crawled: DataFrame, stored: DataFrame) -> DataFrame:
+    """The crawled catalog with what the stored one knew of the same paths: ``api_url`` and ``old_id``.
+
+    Paths match by their three keys, never by id. Of several stored matches
+    the latest gathered one (then the greatest id) gives ``old_id``, and the
+    first with a URL in that order gives ``api_url``.
+    """
+    rank = F.struct("gather_date", "id")
+    known = stored.groupBy(*TRIPLE).agg(
+        F.max_by("id", rank).alias("old_id"),
+        F.max_by("api_url", F.when(F.col("api_url").isNotNull(), rank)).alias("_url"),
+    )
+    return crawled.drop("api_url").join(known, TRIPLE, "left").select(
+        "id", *TRIPLE, "gather_date", F.col("_url").alias("api_url"), "old_id"
+    )
+
+
+def rekeyed_observations(obs: DataFrame, crawled: DataFrame) -> DataFrame:
+    """Stored observations with ``new_id``, the id that the crawl's numbering gives them; NULL for rows to archive.
+
+    A row belongs to the crawled path with its three keys (the smallest number,
+    if the path was crawled more than once). Per path and day only the row
+    with the greatest id gets a new one.
+    """
+    numbers = crawled.groupBy(*TRIPLE).agg(F.min(id_number(F.col("id"))).cast("string").alias("_number"))
+    same_day = Window.partitionBy(*TRIPLE, "rundate").orderBy(F.desc_nulls_last(id_number(F.col("id"))), F.desc("id"))
+    ranked = obs.withColumn("_place", F.row_number().over(same_day)).join(numbers, TRIPLE, "left")
+    new_id = F.when(F.col("_place") == 1, observation_id(F.col("rundate"), F.col("_number")))
+    return ranked.select(*obs.columns, new_id.alias("new_id"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewait.functions.dates import parse_c_locale_datetime
 from casewait.sources.store import (
     earliest_per_key,
     increment_field,
@@ -22,6 +23,7 @@ from casewait.sources.store import (
 )
 from casewait.sources.tables import ORDER_COLUMNS, ORDER_KEY
 
+AMOUNTS = ["subtotal", "tax_amount", "freight", "total_due"]
 DOC_FIELDS = [c for c in ORDER_COLUMNS if c not in ORDER_KEY]
 V2_ITEM_FIELDS = ["product_code", "product_name", "currency_symbol", "currency_code"]
 
@@ -71,6 +73,24 @@ def delete_orders(docs: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_delete(docs, updates.where(F.col("op") == "delete"), ORDER_KEY)
 
 
+def in_buckets(docs: DataFrame, buckets: int) -> DataFrame:
+    """Documents with the ``bucket`` that their key falls into; the layout of the stored table.
+
+    The number of folders stays the same however many accounts there are, and
+    a large account is spread over all of them.
+    """
+    return docs.withColumn("bucket", F.pmod(F.xxhash64(*ORDER_KEY), F.lit(buckets)).cast("int"))
+
+
+def purged_documents(docs: DataFrame, updates: DataFrame, as_of: str) -> DataFrame:
+    """Keys and buckets of documents to purge, with the reason: 'deleted' on request, else 'expired' at ``as_of``."""
+    asked = updates.where(F.col("op") == "delete").select(*ORDER_KEY).distinct().withColumn("_asked", F.lit(True))
+    expired = F.expr("timestampadd(SECOND, ttl, written_at)") <= F.lit(as_of).cast("timestamp_ntz")
+    reason = F.when(F.col("_asked"), "deleted").when(expired, "expired")
+    marked = docs.select(*ORDER_KEY, "bucket", "ttl", "written_at").join(asked, ORDER_KEY, "left")
+    return marked.select(*ORDER_KEY, "bucket", reason.alias("reason")).where("reason is not null")
+
+
 def expire_orders(docs: DataFrame, as_of: str) -> DataFrame:
     """Documents still alive at ``as_of``: no ttl, or last write plus ttl seconds after it."""
     expires = F.expr("timestampadd(SECOND, ttl, written_at)")
@@ -218,3 +238,20 @@ def apply_change_log(docs: DataFrame, updates: DataFrame) -> DataFrame:
         "subtotal", F.when(F.col("_inc").isNotNull(), F.col("subtotal") + F.col("_inc")).otherwise(F.col("subtotal"))
     )
     return out.select(*ORDER_COLUMNS)
+
+
+def monthly_totals(docs: DataFrame) -> DataFrame:
+    """Orders, sums and shipping times per month (``yyyy-MM``) of the order date text.
+
+    Documents whose order date is no valid date and time count under month
+    NULL. Shipping takes the calendar days from order date to shipped date,
+    averaged over documents where both are valid.
+    """
+    ordered, shipped = parse_c_locale_datetime(F.col("order_date")), parse_c_locale_datetime(F.col("shipped_date"))
+    dated = docs.select(*AMOUNTS, ordered.alias("ordered"), shipped.alias("shipped"))
+    return dated.groupBy(F.date_format("ordered", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("orders"),
+        *[F.sum(a).alias(a) for a in AMOUNTS],
+        F.count("shipped").alias("shipped"),
+        F.avg(F.datediff("shipped", "ordered")).alias("avg_ship_days"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casewait.operators import catalog as cat
 from casewait.session import run_dir
 from casewait.sources.store import ensure_table, merge_upsert, rewrite_table
-from casewait.sources.tables import OPTIONS, read_table
+from casewait.sources.tables import OBSERVATION_COLUMNS, OBSERVATIONS, OPTIONS, ROLLED_OPTIONS, nullable, read_table
 
 
 def _catalog_store(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -44,6 +44,47 @@ def refresh_catalog(
     return rewrite_table(spark, store, OPTIONS, merge_upsert(stored, crawled, ["id"]), f"{run}/staging")
 
 
+def catalog_rollover(
+    spark: SparkSession,
+    tables_dir: str,
+    gathered_at: str = "2025-12-20 02:00:00",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Replace the stored catalog by the latest crawl, keeping the estimate URLs already known.
+
+    ``old_id`` is the id a path had before. Stored rows whose path the crawl no
+    longer has go to ``retired`` in the run folder. Running again keeps every
+    id and URL.
+    """
+    run = run_dir(spark, "catalog-rollover")
+    store = store_dir or f"{run}/catalog"
+    seed = read_table(spark, tables_dir, "submission_options").withColumn("old_id", F.lit(None).cast("string"))
+    stored = ensure_table(spark, store, ROLLED_OPTIONS, seed=seed)
+    crawled = cat.crawl_catalog(read_table(spark, tables_dir, "dropdown_pages"), F.lit(gathered_at))
+    retired = stored.join(crawled, cat.TRIPLE, "left_anti")
+    retired.select([f.name for f in OPTIONS.fields]).write.parquet(f"{run}/retired")
+    return rewrite_table(spark, store, ROLLED_OPTIONS, cat.roll_over(crawled, stored), f"{run}/staging")
+
+
+def observation_rekey(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give the stored observations the option numbers of the latest crawl; returns the table after.
+
+    Replays then overwrite the right rows. Rows of paths that the crawl doesn't
+    have, and all but one of the rows that share a path and day, go unchanged
+    to ``archive`` in the run folder. Running again changes nothing.
+    """
+    run = run_dir(spark, "observation-rekey")
+    store = store_dir or f"{run}/observations"
+    seed = read_table(spark, tables_dir, "proc_observations")
+    stored = ensure_table(spark, store, nullable(OBSERVATIONS), ["rundate"], seed=seed)
+    crawled = cat.crawl_catalog(read_table(spark, tables_dir, "dropdown_pages"), F.lit(None))
+    cat.rekeyed_observations(stored, crawled).write.parquet(f"{run}/rekeyed")
+    rekeyed = spark.read.parquet(f"{run}/rekeyed")
+    rekeyed.where("new_id is null").select(OBSERVATION_COLUMNS).write.parquet(f"{run}/archive")
+    kept = rekeyed.where("new_id is not null").withColumn("id", F.col("new_id"))
+    return rewrite_table(spark, store, nullable(OBSERVATIONS), kept, f"{run}/staging", ["rundate"], ["formKey"])
+
+
 def catalog_url_refresh(
     spark: SparkSession,
     tables_dir: str,

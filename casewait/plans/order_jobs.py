@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from casewait.operators import orders as ops
 from casewait.session import run_dir
-from casewait.sources.store import read_stored, write_table
-from casewait.sources.tables import ORDER_DOCUMENTS, nullable, read_table
+from casewait.sources.store import ensure_table, read_stored, upsert_partitions, write_table
+from casewait.sources.tables import ORDER_DOCUMENTS, ORDER_KEY, STORED_ORDERS, nullable, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +102,46 @@ def order_updates_apply(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_stored(spark, out, nullable(ORDER_DOCUMENTS))
 
 
+def order_retention_purge(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = "2025-12-21 00:00:00",
+    store_dir: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Purge deleted and expired documents from the stored table; returns what each account lost.
+
+    One row per account: documents ``stored`` before, ``deleted`` on request,
+    ``expired`` by their time-to-live at ``as_of``, and ``remaining`` when the
+    purged table is read back. The stored table is dealt into ``buckets`` by
+    key, and only buckets that lose a document are rewritten. A store that
+    does not exist yet is created from the order documents first. A second
+    run removes nothing.
+    """
+    run = run_dir(spark, "order-retention-purge")
+    store = store_dir or f"{run}/order_documents"
+    docs, updates = _inputs(spark, tables_dir)
+    seed = ops.in_buckets(docs.dropDuplicates(ORDER_KEY), buckets)
+    stored = ensure_table(spark, store, STORED_ORDERS, ["bucket"], seed=seed)
+    # Written first: the table they are read from changes.
+    stored.groupBy("partitionKey").agg(F.count("*").alias("stored")).write.parquet(f"{run}/accounts")
+    ops.purged_documents(stored, updates, as_of).write.parquet(f"{run}/purged")
+    purged = spark.read.parquet(f"{run}/purged")
+    upsert_partitions(
+        spark, store, STORED_ORDERS, spark.createDataFrame([], STORED_ORDERS), ORDER_KEY, "bucket", f"{run}/staging",
+        removed=purged,
+    )
+    lost = purged.groupBy("partitionKey").agg(*[F.count_if(F.col("reason") == r).alias(r) for r in ("deleted", "expired")])
+    left = read_stored(spark, store, STORED_ORDERS).groupBy("partitionKey").agg(F.count("*").alias("remaining"))
+    accounts = spark.read.parquet(f"{run}/accounts").join(lost, "partitionKey", "left").join(left, "partitionKey", "left")
+    return accounts.na.fill(0).select("partitionKey", "stored", "deleted", "expired", "remaining")
+
+
+def order_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly order totals and shipping times, read from the date text of the order documents."""
+    return ops.monthly_totals(read_table(spark, tables_dir, "order_documents"))
+
+
 # Reference SQL (DuckDB, over views named after the tables), used by the tests
 # to check the jobs above on the default parameters.
 
@@ -186,3 +226,28 @@ FROM order_documents
 """
 
 ORDER_FLATTEN_SQL = f"SELECT {_DOC_COLUMNS_SQL} FROM order_documents"
+
+ORDER_RETENTION_PURGE_SQL = """
+WITH marked AS (
+  SELECT d.partitionKey,
+         EXISTS (SELECT 1 FROM order_updates u WHERE u.op = 'delete' AND u.partitionKey = d.partitionKey AND u.id = d.id)
+           AS deleted,
+         coalesce(written_at + to_seconds(ttl) <= TIMESTAMP '2025-12-21 00:00:00', false) AS due
+  FROM (SELECT DISTINCT ON (partitionKey, id) * FROM order_documents) d)
+SELECT partitionKey, count(*) AS stored, count(*) FILTER (WHERE deleted) AS deleted,
+       count(*) FILTER (WHERE due AND NOT deleted) AS expired, count(*) FILTER (WHERE NOT due AND NOT deleted) AS remaining
+FROM marked GROUP BY partitionKey
+"""
+
+_DATE_TEXT_SQL = """try_strptime(CASE WHEN regexp_full_match({0}, '[A-Za-z]{{3}} [A-Z][a-z]{{2}} [ 0-9][0-9] [0-9:]{{8}} [0-9]{{4}}')
+  THEN replace(substr({0}, 5), '  ', ' ') END, '%b %-d %H:%M:%S %Y')"""
+
+ORDER_MONTHLY_TOTALS_SQL = f"""
+WITH dated AS (
+  SELECT *, {_DATE_TEXT_SQL.format("order_date")} AS ordered, {_DATE_TEXT_SQL.format("shipped_date")} AS sent
+  FROM order_documents)
+SELECT strftime(ordered, '%Y-%m') AS month, count(*) AS orders, sum(subtotal) AS subtotal, sum(tax_amount) AS tax_amount,
+       sum(freight) AS freight, sum(total_due) AS total_due, count(sent) AS shipped,
+       avg(date_diff('day', CAST(ordered AS DATE), CAST(sent AS DATE))) AS avg_ship_days
+FROM dated GROUP BY 1
+"""

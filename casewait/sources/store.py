@@ -8,7 +8,7 @@ only the partitions a change touches:
    the rest of the table out of the plan),
 3. stored rows whose key is changed are removed with a ``left_anti`` join and
    the changes are added with ``unionByName``,
-4. the merged partitions are written to a staging folder and then published
+4. the merged rows are written to a staging folder and then published
    with dynamic partition overwrite, which replaces exactly those partitions.
 
 The table is always read and written by Spark; the staging step exists
@@ -102,12 +102,12 @@ def create_table(
 
 
 def _copy(
-    spark: SparkSession, path: str, staging: str, schema: str, partition_by: list[str], mode: str, emptied: list[str]
+    spark: SparkSession, path: str, staging: str, schema: str, partition_by: list[str], sort_by: list[str], mode: str,
+    emptied: list[str],
 ) -> None:
     """Write the staged content over the table; ``emptied`` names partitions that have no rows left."""
     declared = T.StructType.fromJson(json.loads(schema))
-    staged = spark.read.schema(declared).option("basePath", staging).parquet(staging)
-    write_table(staged, path, partition_by, partitions=mode)
+    write_table(spark.read.schema(declared).parquet(staging), path, partition_by, sort_by, partitions=mode)
     for partition in emptied:
         nothing = spark.createDataFrame([], declared).drop(*partition_by)
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")
@@ -119,18 +119,20 @@ def publish(
     path: str,
     schema: T.StructType,
     partition_by: Sequence[str],
+    sort_by: Sequence[str],
     mode: str,
     emptied: Sequence[str] = (),
 ) -> None:
     """Copy a staged table over ``path``: whole (``static``) or the partitions it holds (``dynamic``).
 
-    A partition without rows is not in the staged copy, so a dynamic publish
+    The staged copy is plain files; only the published one is laid out in
+    partitions, which costs a folder each. A partition without rows is not in the staged copy, so a dynamic publish
     is told which ones were ``emptied`` (as ``column=value``). The staging
     folder, written by this run, is removed afterwards.
     """
     what = {
-        "staging": staging, "schema": schema.json(), "partition_by": list(partition_by), "mode": mode,
-        "emptied": list(emptied),
+        "staging": staging, "schema": schema.json(), "partition_by": list(partition_by),
+        "sort_by": list(sort_by), "mode": mode, "emptied": list(emptied),
     }
     _take_note(spark, path, what="publish", publish=what)
     _copy(spark, path, **what)
@@ -318,10 +320,10 @@ def upsert_partitions(
             return
         stored = only_partitions(read_stored(spark, path, schema), partition_col, touched)
         staging = fresh_folder(staging_path)
-        write_table(merged(stored), staging, [partition_col], sort_by, mode="errorifexists")
+        merged(stored).write.parquet(staging)
         left = touched if removed is None else touched_values(read_stored(spark, staging, schema), partition_col)
         emptied = [f"{partition_col}={value}" for value in set(touched) - set(left)]
-        publish(spark, staging, path, schema, [partition_col], "dynamic", emptied)
+        publish(spark, staging, path, schema, [partition_col], sort_by, "dynamic", emptied)
     finally:
         changes.unpersist()
 
@@ -333,6 +335,7 @@ def rewrite_table(
     new_content: DataFrame,
     staging_path: str,
     partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish ``new_content`` (which may be derived from the table itself) as the table.
 
@@ -341,8 +344,8 @@ def rewrite_table(
     Partitions that the new content no longer has are removed.
     """
     staging = fresh_folder(staging_path)
-    write_table(new_content.select([f.name for f in schema.fields]), staging, partition_by, mode="errorifexists")
-    publish(spark, staging, path, schema, partition_by, "static")
+    new_content.select([f.name for f in schema.fields]).write.parquet(staging)
+    publish(spark, staging, path, schema, partition_by, sort_by, "static")
     return read_stored(spark, path, schema)
 
 

@@ -110,6 +110,18 @@ ORDER_DOCUMENTS = T.StructType([
     T.StructField("written_at", TS, False),
 ])
 
+# Order documents as stored: dealt into a fixed number of buckets by key.
+STORED_ORDERS = T.StructType([
+    *[T.StructField(f.name, f.dataType, True) for f in ORDER_DOCUMENTS.fields],
+    T.StructField("bucket", T.IntegerType(), True),
+])
+
+# The catalog after a rollover: each option with the id it had before.
+ROLLED_OPTIONS = T.StructType([
+    *[T.StructField(f.name, f.dataType, True) for f in OPTIONS.fields],
+    T.StructField("old_id", S, True),
+])
+
 ORDER_COLUMNS = [f.name for f in ORDER_DOCUMENTS.fields]
 ORDER_KEY = ["partitionKey", "id"]
 
@@ -128,8 +140,10 @@ SCHEMAS = {
     "dropdown_pages": DROPDOWN_PAGES,
     "api_responses": API_RESPONSES,
     "result_pages": RESULT_PAGES,
+    "result_recaptures": RESULT_PAGES,
     "request_log": REQUEST_LOG,
     "proc_observations": OBSERVATIONS,
+    "archived_observations": OBSERVATIONS,
     "actor_activity": ACTIVITY,
     "order_documents": ORDER_DOCUMENTS,
     "order_updates": ORDER_UPDATES,

@@ -90,3 +90,47 @@ def test_shape_and_expiry(spark):
     assert shapes == {"1": ("v1", 0), "2": ("v2", 1), "3": ("v2", 0)}
     alive = sorted(r["id"] for r in ops.expire_orders(df, "2025-01-02 00:00:00").collect())
     assert alive == ["2", "3"]
+
+
+def test_purge_empties_an_account_and_then_the_whole_table(spark, sf0001, scratch):
+    from casewait.plans.order_jobs import order_retention_purge
+    from casewait.sources.store import read_stored
+    from casewait.sources.tables import STORED_ORDERS, read_table
+
+    store = f"{scratch}/orders"
+    first = {r["partitionKey"]: r for r in order_retention_purge(spark, sf0001, store_dir=store).collect()}
+    assert all(r["stored"] == r["deleted"] + r["expired"] + r["remaining"] for r in first.values())
+    assert sum(r["remaining"] for r in first.values()) == read_stored(spark, store, STORED_ORDERS).count()
+    kept = {(r["partitionKey"], r["id"]): r for r in read_stored(spark, store, STORED_ORDERS).drop("bucket").collect()}
+    stored = {(r["partitionKey"], r["id"]): r for r in read_table(spark, sf0001, "order_documents").collect()}
+    assert all(stored[k].asDict() == r.asDict() for k, r in kept.items()) and kept
+    again = order_retention_purge(spark, sf0001, store_dir=store).collect()
+    assert all(r["deleted"] == r["expired"] == 0 for r in again)
+    # All documents with a time-to-live are due by then; the rest are given one in a copy of the table.
+    due = {r["partitionKey"]: r for r in order_retention_purge(spark, sf0001, "2099-01-01 00:00:00", store).collect()}
+    lasting = sum(1 for k in kept if stored[k]["ttl"] is None)
+    assert sum(r["remaining"] for r in due.values()) == lasting
+    assert sum(r["stored"] for r in due.values()) == len(kept)
+
+
+def test_purged_table_can_be_empty_and_is_read_back(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from casewait.plans.order_jobs import order_retention_purge
+    from casewait.sources.store import read_stored
+    from casewait.sources.tables import ORDER_DOCUMENTS, ORDER_UPDATES, STORED_ORDERS, nullable
+
+    blank = [f.name for f in ORDER_DOCUMENTS.fields]
+    rows = spark.range(20).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("A"), F.col("id") % 3).alias("partitionKey"))
+    docs = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(ORDER_DOCUMENTS[c].dataType).alias(c) for c in blank])
+    docs.write.parquet(f"{scratch}/order_documents.parquet")
+    asked = rows.withColumn("op", F.lit("delete"))
+    updates = asked.select(*[F.col(f.name) if f.name in asked.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in nullable(ORDER_UPDATES).fields])
+    updates.where("partitionKey = 'A1'").write.parquet(f"{scratch}/order_updates.parquet")
+    found = {r["partitionKey"]: tuple(r)[1:] for r in order_retention_purge(spark, scratch, store_dir=f"{scratch}/s").collect()}
+    assert found == {"A0": (7, 0, 0, 7), "A1": (7, 7, 0, 0), "A2": (6, 0, 0, 6)}
+    updates.write.mode("overwrite").parquet(f"{scratch}/order_updates.parquet")
+    found = {r["partitionKey"]: tuple(r)[1:] for r in order_retention_purge(spark, scratch, store_dir=f"{scratch}/s").collect()}
+    assert found == {"A0": (7, 7, 0, 0), "A2": (6, 6, 0, 0)}
+    assert read_stored(spark, f"{scratch}/s", STORED_ORDERS).count() == 0
+    assert order_retention_purge(spark, scratch, store_dir=f"{scratch}/s").count() == 0
