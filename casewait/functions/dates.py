@@ -11,6 +11,11 @@ def iso_date(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
+def exact_date(text: Column) -> Column:
+    """Date from text that is exactly a valid date written ``yyyy-MM-dd``; NULL otherwise."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def compact_date(d: Column) -> Column:
     """``yyyyMMdd``: the run-date prefix of observation ids."""
     return F.date_format(d, "yyyyMMdd")

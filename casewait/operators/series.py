@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewait.functions.dates import exact_date
 from casewait.functions.estimates import MONTHS
 from casewait.functions.labels import id_number
 
@@ -304,3 +305,66 @@ def forecast(values: DataFrame, horizons_days: tuple[int, ...] = (30, 60, 90)) -
         (F.col("slope") * F.lit(30.0)).alias("slope_30d"),
         "n_fit",
     )
+
+
+def backtest(values: DataFrame, cutoff: str) -> DataFrame:
+    """Forecasts as of a past day beside what was stored later: ``rundate, actual, last_known, forecast``.
+
+    The model sees only values dated on or before ``cutoff``. Series without
+    such a value have no forecast and give no row.
+    """
+    seen = F.col("rundate") <= F.lit(cutoff).cast("date")
+    later = values.where(~seen).withColumnRenamed("time_val", "actual")
+    judged = later.join(forecast_model(values.where(seen)), SERIES)
+    return judged.select(
+        *SERIES, "rundate", "actual", F.col("last_val").alias("last_known"),
+        predict(judged, F.datediff("rundate", "last_rundate")).alias("forecast"),
+    )
+
+
+def forecast_errors(judged: DataFrame) -> DataFrame:
+    """Mean absolute error per form of the forecast and of carrying the last value forward."""
+    return judged.groupBy("formKey").agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("last_known") - F.col("actual"))).alias("last_known_error"),
+    )
+
+
+def publication_lag(obs: DataFrame) -> DataFrame:
+    """Per form and publication date, days until the first stored row carrying it, and until its slowest series had it.
+
+    Publication dates that are no valid ``yyyy-MM-dd`` date are ignored. Rows
+    are first reduced to each series' first day, then to one row per date.
+    """
+    dated = obs.select(*SERIES, "rundate", exact_date(F.col("publication_date")).alias("published"))
+    first = dated.where("published is not null").groupBy(*SERIES, "published").agg(F.min("rundate").alias("first_stored"))
+    return first.groupBy("formKey", F.col("published").alias("publication_date")).agg(
+        F.min("first_stored").alias("first_stored"),
+        F.min(F.datediff("first_stored", "published")).alias("lag_days"),
+        F.max(F.datediff("first_stored", "published")).alias("slowest_lag_days"),
+    )
+
+
+def service_date_movement(obs: DataFrame) -> DataFrame:
+    """How fast each series' service request date moves forward, and how often it was set back.
+
+    ``pace`` is the days it moved per calendar day, so 1 keeps up with the
+    calendar. Series with fewer than two dated days give no row.
+    """
+    dated = obs.select(*SERIES, "rundate", "id", exact_date(F.col("service_request_date")).alias("served"))
+    daily = dated.where("served is not null").groupBy(*SERIES, "rundate").agg(
+        F.max_by("served", id_number(F.col("id"))).alias("served")
+    )
+    back = F.col("served") < F.lag("served").over(_by_series())
+    moved = F.datediff(F.max_by("served", "rundate"), F.min_by("served", "rundate"))
+    found = daily.withColumn("back", back).groupBy(*SERIES).agg(
+        F.min("rundate").alias("first_day"),
+        F.max("rundate").alias("last_day"),
+        moved.alias("moved_days"),
+        F.count_if("back").alias("setbacks"),
+    )
+    pace = F.col("moved_days") / F.datediff("last_day", "first_day")
+    return found.where("last_day > first_day").select(
+        *SERIES, "first_day", "last_day", "moved_days", pace.alias("pace"), "setbacks"
+    )

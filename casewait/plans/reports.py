@@ -18,6 +18,7 @@ from casewait.operators import history as hist
 from casewait.operators import series as ser
 from casewait.operators import validation as val
 from casewait.session import run_dir
+from casewait.sources.store import query_documents
 from casewait.sources.tables import read_table
 
 
@@ -146,6 +147,59 @@ def estimate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.forecast(ser.series_values(_obs(spark, tables_dir)))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2025-03-31") -> DataFrame:
+    """Forecasts made from values up to ``cutoff``, beside the values stored later.
+
+    The mean absolute errors per form go to ``errors`` in the run folder.
+    """
+    judged = ser.backtest(ser.series_values(_obs(spark, tables_dir)), cutoff)
+    ser.forecast_errors(judged).write.parquet(f"{run_dir(spark, 'forecast-backtest')}/errors")
+    return judged
+
+
+def series_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between each form's publication dates and the first stored day carrying them, over all stored years."""
+    return ser.publication_lag(_obs(spark, tables_dir).union(read_table(spark, tables_dir, "archived_observations")))
+
+
+def service_date_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each series' service request date moves forward, and how often it was set back."""
+    return ser.service_date_movement(_obs(spark, tables_dir))
+
+
+# The latest estimate in months of one series, and when a case filed on a given day should be done.
+OUTLOOK = """
+SELECT formKey, categoryKey, officeKey, CAST(:filed_on AS DATE) AS filed_on, rundate, time_val, service_request_date,
+       date_add(CAST(:filed_on AS DATE), CAST(floor(time_val * 30 + 0.5D) AS INT)) AS expected_on
+FROM filing_outlook_observations
+WHERE formKey = :form_key AND categoryKey = :category_key AND officeKey = :office_key
+  AND time_val IS NOT NULL AND time_units = 'Months'
+ORDER BY rundate DESC, try_cast(id AS DECIMAL(38, 0)) DESC
+LIMIT 1
+"""
+
+
+def filing_outlook(
+    spark: SparkSession,
+    tables_dir: str,
+    form_key: str | None = None,
+    category_key: str | None = None,
+    office_key: str | None = None,
+    filed_on: str = "2025-01-15",
+) -> DataFrame:
+    """The current estimate for one case, and the day it should be done by (months of 30 days); no row without one.
+
+    Keys that are not given are those of the catalog's option ``'1'``. All
+    parameters are bound as values, so quotes or query text in them have no
+    special meaning.
+    """
+    first = read_table(spark, tables_dir, "submission_options").where(F.col("id") == "1").first()
+    given = {"form_key": form_key, "category_key": category_key, "office_key": office_key}
+    defaults = dict(zip(given, first[1:4] if first else (None,) * 3, strict=True))
+    args = {k: defaults[k] if v is None else v for k, v in given.items()}
+    return query_documents(spark, _obs(spark, tables_dir), "filing_outlook_observations", OUTLOOK, {**args, "filed_on": filed_on})
+
+
 def observation_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every violating row and broken rule; the violating rows are written to a quarantine folder."""
     checked = val.observation_rule_checks(_obs(spark, tables_dir))
@@ -420,3 +474,56 @@ SELECT action_state, actor_type, month_year, events_count, norm_scale,
        norm_scale / CAST(nullif(events_count, 0) AS DOUBLE) * 100.0 AS score
 FROM actor_activity
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH vals AS (
+  SELECT formKey, categoryKey, officeKey, rundate, arg_max(time_val, CAST(id AS HUGEINT)) AS y
+  FROM proc_observations WHERE time_val IS NOT NULL AND time_units = 'Months' GROUP BY ALL),
+seen AS (
+  SELECT *, max(rundate) OVER s AS last_day, date_diff('day', max(rundate) OVER s, rundate) AS x
+  FROM vals WHERE rundate <= DATE '2025-03-31' WINDOW s AS (PARTITION BY formKey, categoryKey, officeKey)),
+sums AS (
+  SELECT formKey, categoryKey, officeKey, last_day, arg_max(y, rundate) AS last_known,
+         sum(w) AS sw, sum(w * x) AS sx, sum(w * y) AS sy, sum(w * x * x) AS sxx, sum(w * x * y) AS sxy, count(*) AS n
+  FROM (SELECT *, pow(2.0, x / 60.0) AS w FROM seen) GROUP BY ALL)
+SELECT v.formKey, v.categoryKey, v.officeKey, v.rundate, v.y AS actual, s.last_known,
+       greatest(0, s.last_known + 0.5 * date_diff('day', s.last_day, v.rundate)
+         * CASE WHEN n > 1 THEN (sw * sxy - sx * sy) / (sw * sxx - sx * sx) ELSE 0 END) AS forecast
+FROM vals v JOIN sums s USING (formKey, categoryKey, officeKey) WHERE v.rundate > DATE '2025-03-31'
+"""
+
+SERIES_PUBLICATION_LAG_SQL = """
+WITH dated AS (
+  SELECT formKey, categoryKey, officeKey, rundate, try_cast(publication_date AS DATE) AS published
+  FROM (SELECT * FROM proc_observations UNION ALL SELECT * FROM archived_observations)
+  WHERE regexp_full_match(publication_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+firsts AS (
+  SELECT formKey, published, categoryKey, officeKey, min(rundate) AS day FROM dated WHERE published IS NOT NULL GROUP BY ALL)
+SELECT formKey, published AS publication_date, min(day) AS first_stored,
+       CAST(min(date_diff('day', published, day)) AS INTEGER) AS lag_days,
+       CAST(max(date_diff('day', published, day)) AS INTEGER) AS slowest_lag_days
+FROM firsts GROUP BY formKey, published
+"""
+
+SERVICE_DATE_MOVEMENT_SQL = """
+WITH daily AS (
+  SELECT formKey, categoryKey, officeKey, rundate, arg_max(try_cast(service_request_date AS DATE), CAST(id AS HUGEINT)) AS served
+  FROM proc_observations
+  WHERE regexp_full_match(service_request_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(service_request_date AS DATE) IS NOT NULL
+  GROUP BY ALL),
+steps AS (
+  SELECT *, lag(served) OVER (PARTITION BY formKey, categoryKey, officeKey ORDER BY rundate) AS prior FROM daily)
+SELECT formKey, categoryKey, officeKey, min(rundate) AS first_day, max(rundate) AS last_day,
+       CAST(date_diff('day', arg_min(served, rundate), arg_max(served, rundate)) AS INTEGER) AS moved_days,
+       date_diff('day', arg_min(served, rundate), arg_max(served, rundate)) / date_diff('day', min(rundate), max(rundate)) AS pace,
+       count(*) FILTER (WHERE served < prior) AS setbacks
+FROM steps GROUP BY formKey, categoryKey, officeKey HAVING count(*) > 1
+"""
+
+FILING_OUTLOOK_SQL = """
+SELECT o.formKey, o.categoryKey, o.officeKey, DATE '2025-01-15' AS filed_on, p.rundate, p.time_val, p.service_request_date,
+       DATE '2025-01-15' + CAST(floor(p.time_val * 30 + 0.5) AS INTEGER) AS expected_on
+FROM submission_options o JOIN proc_observations p USING (formKey, categoryKey, officeKey)
+WHERE o.id = '1' AND p.time_val IS NOT NULL AND p.time_units = 'Months'
+ORDER BY p.rundate DESC, CAST(p.id AS HUGEINT) DESC LIMIT 1
+"""

@@ -36,6 +36,10 @@ CASES = {
     "estimate_anomalies": (reports.estimate_anomalies, reports.ESTIMATE_ANOMALIES_SQL, None),
     "stale_catalog_options": (reports.stale_catalog_options, reports.STALE_CATALOG_OPTIONS_SQL, None),
     "daily_coverage": (reports.daily_coverage, reports.DAILY_COVERAGE_SQL, None),
+    "forecast_backtest": (reports.forecast_backtest, reports.FORECAST_BACKTEST_SQL, None),
+    "series_publication_lag": (reports.series_publication_lag, reports.SERIES_PUBLICATION_LAG_SQL, None),
+    "service_date_movement": (reports.service_date_movement, reports.SERVICE_DATE_MOVEMENT_SQL, None),
+    "filing_outlook": (reports.filing_outlook, reports.FILING_OUTLOOK_SQL, None),
     "activity_report": (reports.activity_report, reports.ACTIVITY_REPORT_SQL, ["month_year"]),
     "activity_verdicts": (reports.activity_verdicts, reports.ACTIVITY_VERDICTS_SQL, None),
     "activity_scores": (reports.activity_scores, reports.ACTIVITY_SCORES_SQL, None),
@@ -67,6 +71,8 @@ CASES = {
     "order_first_in_partition": (
         order_jobs.order_first_in_partition, order_jobs.ORDER_FIRST_IN_PARTITION_SQL, None),
     "order_schema_union": (order_jobs.order_schema_union, order_jobs.ORDER_SCHEMA_UNION_SQL, None),
+    "order_retention_purge": (order_jobs.order_retention_purge, order_jobs.ORDER_RETENTION_PURGE_SQL, None),
+    "order_monthly_totals": (order_jobs.order_monthly_totals, order_jobs.ORDER_MONTHLY_TOTALS_SQL, None),
     "order_flatten": (order_jobs.order_flatten, order_jobs.ORDER_FLATTEN_SQL, None),
 }
 
@@ -78,13 +84,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert ok, f"{name}: {msg}"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "daily_collection", "response_parse_audit", "collection_rejects", "form_series", "order_upsert",
-        "activity_verdicts", "series_volatility", "daily_coverage", "option_fetch_health",
-    ],
-)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
