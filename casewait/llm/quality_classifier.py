@@ -6,8 +6,8 @@ buckets, so any text in any language has a vector. A softmax layer turns the
 average into the probability of good quality. Vectors and layer are trained
 together by stochastic gradient descent in numpy.
 
-Training takes a bounded sample of labelled documents (``TrainingPlan.documents``);
-their bucket counts are made on the executors. Scoring covers the whole text
+Training takes a bounded sample of labelled documents (``TrainingPlan.documents``)
+and runs in one task; only the model reaches the driver. Scoring covers the whole text
 of every document. Since the softmax of two classes depends only on the
 difference of their scores, which is linear in the averaged vectors, a
 trained model scores with one number per bucket.
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewait.llm.common import read_table
+from casewait.llm.subwords import bucket_counts, text_buckets
+from casewait.llm.training import fit_in_one_task
 
-#: Lengths of the character n-grams.
-NGRAMS = (3, 4)
-#: Characters hashed at a time, which bounds the memory a very long text takes.
-BLOCK = 1 << 20
 #: A document counts as good from this score on.
 ACCEPT_AT = 0.7
 
@@ -37,7 +35,7 @@ COUNTED = T.StructType([T.StructField("buckets", T.BinaryType()), T.StructField(
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """How a model is trained; ``documents`` bounds the labelled sample that reaches the driver."""
+    """How a model is trained; ``documents`` bounds the labelled sample."""
 
     documents: int = 4000
     bucket_bits: int = 15
@@ -47,56 +45,10 @@ class TrainingPlan:
     seed: int = 17
 
 
-def _mixed(h: np.ndarray, bits: int) -> np.ndarray:
-    """The top ``bits`` of a multiplicative hash of 32-bit values."""
-    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x9E3779B1)
-    return h >> np.uint32(32 - bits)
-
-
-def text_buckets(text: str | None, bits: int):
-    """Yield arrays of bucket numbers: one entry per word, pair of neighbours and character n-gram.
-
-    N-grams may start or end with the white space next to a word, never span
-    it. Null and white-space-only texts yield nothing.
-    """
-    text = text or ""
-    for start in range(0, len(text), BLOCK):
-        part = f" {text[start : start + BLOCK]} "
-        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
-        space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-        codes = np.where(space, np.uint32(32), codes)
-        first = np.flatnonzero(~space[1:] & space[:-1]) + 1
-        if not len(first):
-            continue
-        place = np.arange(len(codes), dtype=np.uint32)
-        inside = np.repeat(place[first], np.diff(np.append(first, len(codes))))
-        inside = np.concatenate([np.zeros(first[0], np.uint32), inside])
-        letter = (codes + np.uint32(1)) * ((place - inside) * np.uint32(0x85EBCA6B) + np.uint32(0x2545F491))
-        letter ^= letter >> np.uint32(13)
-        letter[space] = 0
-        words = np.add.reduceat(letter, first, dtype=np.uint32)
-        yield _mixed(words, bits)
-        # A pair is hashed by exclusive or, so every word that follows itself falls into one bucket.
-        yield _mixed((words[1:] ^ words[:-1]) + np.uint32(0x51ED270B), bits)
-        for n in NGRAMS:
-            gram, whole = np.full(len(codes) - n + 1, n, np.uint32), np.ones(len(codes) - n + 1, bool)
-            for i in range(n):
-                gram = gram * np.uint32(0x01000193) + codes[i : len(codes) - n + 1 + i]
-                if 0 < i < n - 1:
-                    whole &= ~space[i : len(codes) - n + 1 + i]
-            yield _mixed(gram[whole], bits)
-
-
 @F.pandas_udf(COUNTED)
 def _counted(texts: pd.Series, bits: pd.Series) -> pd.DataFrame:
     """Buckets and their counts of each text, as packed 32-bit integers."""
-    rows = []
-    for text, b in zip(texts, bits, strict=True):
-        total = np.zeros(1 << b, np.uint32)
-        for found in text_buckets(text, b):
-            total += np.bincount(found, minlength=1 << b).astype(np.uint32)
-        used = np.flatnonzero(total)
-        rows.append((used.astype(np.uint32).tobytes(), total[used].tobytes()))
+    rows = [[a.astype(np.uint32).tobytes() for a in bucket_counts(t, b)] for t, b in zip(texts, bits, strict=True)]
     return pd.DataFrame(rows, columns=["buckets", "counts"])
 
 
@@ -182,8 +134,14 @@ def train(docs: DataFrame, labels: DataFrame, plan: TrainingPlan = TrainingPlan(
         .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", _counted("text", F.lit(plan.bucket_bits)).alias("found"))
     )
-    rows = sorted(sample.select("doc_id", "quality", "found.*").collect())
-    return fit([(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint32), int(q)) for _, q, b, c in rows], plan)
+
+    def trained(rows: list[tuple]) -> dict:
+        examples = [(np.frombuffer(b, np.uint32), np.frombuffer(c, np.uint32), int(q)) for _, q, b, c in rows]
+        model = fit(examples, plan)
+        return {"weights": model.weights.tobytes(), "offset": model.offset}
+
+    found = fit_in_one_task(sample.select("doc_id", "quality", "found.*"), trained, "weights binary, offset double")
+    return SubwordModel(np.frombuffer(found["weights"], np.float32), found["offset"])
 
 
 def held_out() -> Column:
