@@ -15,6 +15,7 @@ smallest, so that small documents make up for what large ones leave.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from casewait.llm.common import WORD_PATTERN, Staging, number_rows, read_table
 
-#: Steps after which the tilts are used as they are, and the relative error at which they are done.
-MAX_STEPS, TOLERANCE = 40, 1e-5
+#: Newton steps before the tilts are only halved in, which always ends, and the relative error at which they are done.
+NEWTON_STEPS, TOLERANCE = 40, 1e-5
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, limit: int) -> DataFrame:
@@ -56,7 +57,7 @@ def _solve(classes: DataFrame, targets: DataFrame, limit: int, staging: Staging)
     )
     state = staging.write(state, "tilt0")
     scaled = classes.where("size > 0")
-    for step in range(1, MAX_STEPS + 1):
+    for step in count(1):
         power = F.col("tilt") * F.col("x")
         rate = F.exp(F.least(power, F.log(F.lit(float(limit)))))
         words = F.col("n") * F.col("size") * rate
@@ -75,7 +76,7 @@ def _solve(classes: DataFrame, targets: DataFrame, limit: int, staging: Staging)
             F.col("newton") < F.coalesce("high", F.col("newton") + 1)
         )
         far = F.abs(F.col("newton") - F.col("tilt")) > 10 * (1 + F.abs(F.col("tilt")))
-        following = F.when(F.col("off") <= TOLERANCE, F.col("tilt")).when(within & ~far, F.col("newton")).otherwise(middle)
+        following = F.when(F.col("off") <= TOLERANCE, F.col("tilt")).when(within & ~far & F.lit(step <= NEWTON_STEPS), F.col("newton")).otherwise(middle)
         state = staging.write(now.select("_s", "target", following.alias("tilt"), "low", "high", "off"), f"tilt{step}")
         staging.drop(f"tilt{step - 1}")
         if (state.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:

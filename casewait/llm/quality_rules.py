@@ -47,7 +47,9 @@ FEATURES = {
 CUTOFF = 60.0
 #: The wider estimate counts as much as this many different vectors of the group's own.
 WIDER_WEIGHT = 100
-STEPS = 5
+#: An estimate has settled when its center moves by less than this part of the least deviations. The part
+#: grows by a tenth with every step, so the steps end.
+SETTLED = 0.02
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -142,7 +144,7 @@ def robust_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
 
     ``vectors`` holds the different vectors ``x`` of each ``unit``, with the
     ``wider`` unit around it. The first half of a unit is the one nearest to
-    its medians.
+    its medians. Concentration steps are repeated until no center moves.
     """
     p = len(FEATURES)
     medians = vectors.groupBy("unit").agg(
@@ -153,15 +155,22 @@ def robust_estimates(vectors: DataFrame, staging: Staging) -> DataFrame:
         "unit", F.array(*[f"m{i}" for i in range(p)]).alias("center"), F.array(*map(F.lit, scale)).alias("inverse")
     )
     estimate = staging.write(start, "estimate0")
-    for step in range(1, STEPS + 1):
+    floors = F.array(*[F.lit(floor) for _, floor in FEATURES.values()])
+    step, settled = 0, False
+    while not settled:
+        step += 1
         measured = vectors.join(estimate, "unit").select("unit", "x", _distance("center", "inverse").alias("d"))
-        middle = measured.groupBy("unit").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
+        # Staged, so that Spark sees how small it is: one unit may hold every vector.
+        middle = staging.write(measured.groupBy("unit").agg(F.percentile_approx("d", 0.5, 1000).alias("half")), f"middle{step}")
         nearer = measured.join(middle, "unit").where("d <= half").select("unit", "x")
-        found = _estimate(nearer)
-        if step < STEPS:
-            found = found.select("unit", "center", _inverse("covariance").alias("inverse"))
-        estimate = staging.write(found, f"estimate{step}")
+        found = _estimate(nearer).select("*", _inverse("covariance").alias("inverse"))
+        found = staging.write(found, f"estimate{step}")
+        steps = F.zip_with(found["center"], estimate["center"], lambda new, old: F.abs(new - old))
+        moved = F.exists(F.zip_with(steps, floors, lambda by, floor: by / floor), lambda by: by > SETTLED * 1.1**step)
+        settled = found.join(estimate, "unit").where(moved).isEmpty()
+        estimate = found
         staging.drop(f"estimate{step - 1}")
+        staging.drop(f"middle{step}")
     sizes = vectors.groupBy("unit", "wider").agg(F.count("*").alias("n"))
     return staging.write(_blended(staging.write(estimate.join(sizes, "unit"), "sized")), "blended")
 
