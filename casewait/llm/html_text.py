@@ -5,7 +5,7 @@
    little. The best containers vote for their tag-class path, in which
    numbers are generalised.
 2. Votes are summed per host and path. A host's winning paths are those with
-   the most votes.
+   at least a hundredth of its votes, most votes first.
 3. Every page is read again and takes its host's first winning path that it
    has, or else its own best container. That is often just the body of the
    article, so the page gives the text of the whole article around it.
@@ -21,15 +21,15 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewait.llm.common import Staging, read_table
 from casewait.llm.page_blocks import HEADINGS, Block, Element, content_blocks
 
-#: Winning paths kept for a host; pages with another layout use their own best container.
-PATHS_PER_HOST = 8
+#: A host's path wins with at least this share of its votes; pages with a rarer layout use their own best container.
+WINNING_SHARE = 0.01
 #: Share of a block's worth that the next container further out gets.
 OUTWARD = 0.6
 #: A page's votes, dealt out to its best containers.
@@ -134,7 +134,7 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def winning_paths(pages: DataFrame) -> DataFrame:
+def winning_paths(pages: DataFrame, staging: Staging) -> DataFrame:
     """Each host's winning container paths, most votes first, from pages (host, html)."""
     votes = (
         pages.where("host is not null")
@@ -142,12 +142,13 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         .groupBy("host", "vote.path")
         .agg(F.sum("vote.votes").alias("votes"))
     )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
+    votes = staging.write(votes, "votes")
+    all_votes = votes.groupBy("host").agg(F.sum("votes").alias("all"))
     return (
-        votes.withColumn("place", place)
-        .where(F.col("place") <= PATHS_PER_HOST)
+        votes.join(all_votes, "host")
+        .where(F.col("votes") >= WINNING_SHARE * F.col("all"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path"))).getField("path").alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("order"), "path"))).getField("path").alias("paths"))
     )
 
 
@@ -159,9 +160,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     is replaced.
     """
     own = [c for c in pages.columns if c != "text"]
-    winners = Staging(pages.sparkSession, "page-paths").write(
-        winning_paths(pages.select(host_of(F.col("url")).alias("host"), "html")), "paths"
-    )
+    staging = Staging(pages.sparkSession, "page-paths")
+    winners = staging.write(winning_paths(pages.select(host_of(F.col("url")).alias("host"), "html"), staging), "paths")
     winners = winners.select(F.col("host").alias("_host"), F.col("paths").alias("_paths"))
     joined = pages.join(winners, host_of(F.col("url")) == F.col("_host"), "left")
     return joined.select(*own, _main_text("html", "_paths").alias("text"))

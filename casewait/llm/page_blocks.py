@@ -7,6 +7,8 @@ that are not its content (menus, adverts, forms, reader comments, ...).
 Tags say for sure what such a part is. Names (classes, ids and roles) only
 hint at it: "widget" may stand on a box at the side or on every paragraph. So
 a page is read first, and names that hold most of its text are then ignored.
+Inside an article, ids are made from headings ("related-work"), so they don't
+count there, and names of common words only hide what doesn't read like prose.
 """
 
 from __future__ import annotations
@@ -52,6 +54,8 @@ COMMON_WORDS = frozenset(
     "alert banner discussion notice notices notification promo promoted promotion recommended related search share "
     "sharing social sponsored subscription tags widget widgets".split()
 )
+# Characters outside links in one block that make such a part of an article prose.
+PROSE_TEXT = 200
 HEADER_WORDS = frozenset(["header"])
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -69,7 +73,8 @@ class Element:
     """An open or closed element: its tag-class path from the body, and what it and those around it are.
 
     ``hints`` are the names around it with an aside word, ``header_hints`` those with a header word.
-    ``names_article`` is true of an article's own element. ``plain`` elements are in an article or main element, with no such name from there on.
+    ``names_article`` is true of an article's own element. ``within`` elements are in an article or main element (or are one),
+    and ``plain`` ones also have no such name from there on.
     """
 
     tag: str
@@ -79,6 +84,7 @@ class Element:
     header: bool = False
     article: bool = False
     names_article: bool = False
+    within: bool = False
     plain: bool = False
     hints: frozenset[str] = frozenset()
     header_hints: frozenset[str] = frozenset()
@@ -108,7 +114,9 @@ def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
             found.setdefault(name.lower(), "".join(values))
     classes = sorted({NUMBERS.sub("#", c) for c in entities.unescape(found.get("class", "")).split()})
     label = ".".join([tag, *classes])
-    named = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower() if tag not in ("html", "body", "main") else ""
+    within = tag in ("article", "main") or (parent is not None and parent.within)
+    naming = ("class", "role") if within else ("class", "id", "role")
+    named = " ".join(found.get(k, "") for k in naming).lower() if tag not in ("html", "body", "main") else ""
     words = set(WORDS.findall(named))
     hints, header_hints = (
         frozenset(n for n in NUMBERS.sub("#", named).split() if not kind.isdisjoint(WORDS.findall(n))) if words & kind else frozenset()
@@ -124,6 +132,7 @@ def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
         header=(inside and parent.header) or tag == "header",
         article=(inside and parent.article) or tag in ("article", "main") or bool(words & ARTICLE_WORDS),
         names_article=tag == "article" or bool(words & ARTICLE_WORDS),
+        within=within,
         plain=((inside and parent.plain) or tag in ("article", "main")) and not hints and not header_hints,
         hints=parent.hints | hints if inside else hints,
         header_hints=parent.header_hints | header_hints if inside else header_hints,
@@ -138,14 +147,18 @@ def _ignored_names(pieces: list[_Piece]) -> frozenset[str]:
     """Names that hint at an aside or header, but hold most of the page's text outside links.
 
     Unless all their hints are common words, they must also hold the page's
-    headline or a plain article: long reader comments stay out. Longer names
-    of the same kind (widget, widget-title) go with them.
+    headline or a plain article: long reader comments stay out. Inside an
+    article, names of common words are ignored wherever they hold prose. Longer
+    names of the same kind (widget, widget-title) go with them.
     """
-    total, held, proven = 0, Counter(), set()
+    total, held, proven, prose = 0, Counter(), set(), set()
     for piece in pieces:
         if piece.holder.header and not _is_heading(piece.holder):
             continue
+        long = sum(len(text.strip()) for text, _, linked in piece.parts if not linked) >= PROSE_TEXT
         for text, element, linked in piece.parts:
+            if long and element.within:
+                prose |= element.hints
             size = 0 if linked else len(text.strip())
             total += size
             for name in element.hints | element.header_hints:
@@ -153,7 +166,7 @@ def _ignored_names(pieces: list[_Piece]) -> frozenset[str]:
                 if size and (element.plain or piece.holder.tag == "h1"):
                     proven.add(name)
     hints = {name: (ASIDE_WORDS | HEADER_WORDS).intersection(WORDS.findall(name)) for name in held}
-    most = [n for n in held if 2 * held[n] > total and (n in proven or hints[n] <= COMMON_WORDS)]
+    most = [n for n in held if hints[n] <= COMMON_WORDS and (2 * held[n] > total or n in prose) or 2 * held[n] > total and n in proven]
     return frozenset(n for n in held for m in most if n == m or n.startswith((f"{m}-", f"{m}_")) and hints[n] <= hints[m])
 
 
