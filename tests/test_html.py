@@ -88,3 +88,13 @@ def test_select_is_found_by_its_own_id(spark):
     page = '<select data-id="s"><option>no</select><select class="a" id="s"><option>yes</select>'
     df = spark.createDataFrame([(page, "s")], "html string, id string")
     assert df.select(html.option_fragments(df["html"], df["id"])).first()[0] == ["yes"]
+
+
+def test_range_is_found_past_odd_attributes_and_not_in_text_fields(spark):
+    pages = [  # made-up page forms
+        "<p data-x=it's class=range data-y=isn't>4 Months</p>",
+        "<textarea><b class='range'>9 Days</b></textarea><b class='range'>5 Months</b>",
+        "<div class=range>a<div>b</div>c</DIV>d",
+    ]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, p string")
+    assert [r[1] for r in sorted(rows.select("i", range_text(F.col("p"))).collect())] == ["4 Months", "5 Months", "abc"]
