@@ -1,9 +1,9 @@
 """Balanced sharding that keeps linked documents together.
 
-Documents that share a link value (by default: equal texts) are linked.
-Balanced label propagation gives a link's documents the shard where most of
-them are, within the room each shard has. All documents of a link are
-neighbours, so one vote settles what a link wants. A link that finds no room
+Documents that share a link value (by default: equal texts) are linked. A
+link's documents get the shard where most of them are, within the room each
+shard has. All documents of a link are neighbours, so this is one vote, not an
+iterated propagation of labels. A link that finds no room
 there goes to the shard that it fills best, and one larger than a shard takes
 as few shards as it can. Unlinked documents then even the shards out: shard
 sizes differ by at most one row.
