@@ -241,3 +241,72 @@ def rekeyed_observations(obs: DataFrame, crawled: DataFrame) -> DataFrame:
     ranked = obs.withColumn("_place", F.row_number().over(same_day)).join(numbers, TRIPLE, "left")
     new_id = F.when(F.col("_place") == 1, observation_id(F.col("rundate"), F.col("_number")))
     return ranked.select(*obs.columns, new_id.alias("new_id"))
+
+
+def url_patterns(options: DataFrame, log: DataFrame) -> DataFrame:
+    """Per office, its usual estimate URL around the form code: the text before it (``head``) and after it (``tail``).
+
+    Stored URLs and answered requests count, each for the catalog option it
+    belongs to. The pattern found for most options wins (ties: the first in
+    code-point order).
+    """
+    stored = options.where("api_url is not null").select("id", F.col("api_url").alias("url"))
+    asked = estimate_requests(log).select(F.col("option_id").alias("id"), "url")
+    ends = rf"(?s)^(.*{ESTIMATE_PATH})[^/]+(/[^/]+)\z"
+    parts = [F.regexp_extract("url", ends, i).alias(name) for i, name in ((1, "head"), (2, "tail"))]
+    seen = stored.union(asked).select("id", *parts).where(F.col("head") != "").distinct()
+    offices = options.select("id", "officeKey").distinct()
+    found = seen.join(offices, "id").groupBy("officeKey", "head", "tail").agg(F.count_distinct("id").alias("n"))
+    first = F.struct(-F.col("n"), F.concat("head", "tail"))
+    return found.groupBy("officeKey").agg(F.min_by(F.struct("head", "tail"), first).alias("p")).select("officeKey", "p.*")
+
+
+def completed_urls(options: DataFrame, patterns: DataFrame, gathered_at: Column) -> DataFrame:
+    """The options without an estimate URL whose office has a pattern, with the URL it implies."""
+    url = F.concat("head", form_code(F.col("formKey")), "tail")
+    return options.where("api_url is null").join(patterns, "officeKey").select(
+        "id", *TRIPLE, gathered_at.cast("timestamp_ntz").alias("gather_date"), url.alias("api_url")
+    )
+
+
+def expected_dropdowns(entries: DataFrame) -> DataFrame:
+    """The dropdowns a complete crawl has: the form list, each form's category list and each category's office list."""
+    null = F.lit(None).cast("string")
+    form_list = entries.sparkSession.range(1).select(
+        F.lit(FORM_SELECT).alias("select_id"), null.alias("formKey"), null.alias("categoryKey")
+    )
+    listed = entries.where("categoryKey is null")
+    forms = listed.where((F.col("select_id") == FORM_SELECT) & F.col("formKey").isNull())
+    forms = forms.select(F.col("text").alias("formKey"))
+    categories = listed.where(F.col("select_id") == CATEGORY_SELECT).join(forms, "formKey", "left_semi")
+    return (
+        form_list.union(forms.select(F.lit(CATEGORY_SELECT), "formKey", null))
+        .union(categories.select(F.lit(OFFICE_SELECT), "formKey", "text"))
+        .distinct()
+    )
+
+
+def recrawl_worklist(pages: DataFrame, options: DataFrame) -> DataFrame:
+    """Dropdowns that the latest crawl missed or found empty, with the number of stored options below them.
+
+    Nothing is expected below a dropdown without entries.
+    """
+    latest = latest_per_key(page_lists(pages), PAGE_KEY, ["captured_at", "page_id"])
+    expected = expected_dropdowns(page_entries(latest)).alias("e")
+
+    def same(side: str) -> Column:
+        form, category = (F.col(f"e.{k}").eqNullSafe(F.col(f"{side}.{k}")) for k in ("formKey", "categoryKey"))
+        return (F.col("e.select_id") == F.col(f"{side}.select_id")) & form & category
+
+    # A dropdown stands above all options, those of its form, or those of its form and category.
+    counted = options.rollup("formKey", "categoryKey").agg(F.grouping_id().alias("level"), F.count("*").alias("n"))
+    select = F.when(F.col("level") == 3, FORM_SELECT).when(F.col("level") == 1, CATEGORY_SELECT).otherwise(OFFICE_SELECT)
+    below = counted.select(select.alias("select_id"), "formKey", "categoryKey", "n").alias("b")
+    seen = latest.select(*PAGE_KEY, F.size("_frags").alias("listed")).alias("p")
+    problem = F.when(F.col("listed").isNull(), "missing").when(F.col("listed") <= 0, "empty")
+    return (
+        expected.join(seen, same("p"), "left")
+        .join(below, same("b"), "left")
+        .select("e.formKey", "e.categoryKey", problem.alias("problem"), F.coalesce("n", F.lit(0)).alias("options_at_stake"))
+        .where("problem is not null")
+    )

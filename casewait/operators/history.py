@@ -121,8 +121,19 @@ def chart_layout(title: str, x_title: str, y_title: str) -> Column:
     )
 
 
-def form_chart_payloads(obs: DataFrame) -> DataFrame:
-    """One chart payload per form: all its category-office series and the fixed layout."""
+def changed_forms(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Forms whose rows differ: ``added`` rows are found only after, ``removed`` ones only before.
+
+    Rows are the same if all columns are, NULL equal to NULL.
+    """
+    both = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1)))
+    rows = both.groupBy(*before.columns).agg(F.sum("_after").alias("now"), F.sum(1 - F.col("_after")).alias("then"))
+    one_sided = rows.where("now = 0 or then = 0")
+    return one_sided.groupBy("formKey").agg(F.sum("now").alias("added"), F.sum("then").alias("removed"))
+
+
+def form_charts(obs: DataFrame) -> DataFrame:
+    """One chart per form: ``payload`` with all its category-office series, their number and that of their ``points``."""
     labelled = obs.select(
         "formKey",
         "rundate",
@@ -137,4 +148,13 @@ def form_chart_payloads(obs: DataFrame) -> DataFrame:
         "type",
     )
     layout = chart_layout("Result", "Dates", "Times (in months)")
-    return series.groupBy("formKey").agg(chart_payload(F.collect_list(line), layout).alias("payload"))
+    return series.groupBy("formKey").agg(
+        chart_payload(F.collect_list(line), layout).alias("payload"),
+        F.count("*").alias("series"),
+        F.sum(F.size("x")).alias("points"),
+    )
+
+
+def form_chart_payloads(obs: DataFrame) -> DataFrame:
+    """One chart payload per form: all its category-office series and the fixed layout."""
+    return form_charts(obs).select("formKey", "payload")

@@ -368,3 +368,30 @@ def service_date_movement(obs: DataFrame) -> DataFrame:
     return found.where("last_day > first_day").select(
         *SERIES, "first_day", "last_day", "moved_days", pace.alias("pace"), "setbacks"
     )
+
+
+def processing_time_index(obs: DataFrame) -> DataFrame:
+    """Monthly index per form: 100 at first, then moved by how the same series changed from month to month.
+
+    A series' level is its mean value in months of a calendar month. Only
+    series with a level in this month and the one before move the index, so
+    offices that appear or drop out don't. Where there are none, it starts
+    again at 100. The window over a form's months holds one row per month.
+    """
+    counts = (F.abs("time_val") < float("inf")) & (F.col("time_units") == "Months")
+    month = F.trunc("rundate", "month").alias("month")
+    levels = obs.where(counts).groupBy(*SERIES, month).agg(F.avg("time_val").alias("level"))
+    before = F.lag(F.struct("month", "level")).over(Window.partitionBy(*SERIES).orderBy("month"))
+    matched = F.when(before["month"] == F.add_months("month", -1), before["level"])
+    monthly = levels.withColumn("before", matched).groupBy("formKey", "month").agg(
+        F.count("before").alias("series"),
+        F.sum(F.when(F.col("before").isNotNull(), F.col("level"))).alias("now"),
+        F.sum("before").alias("before"),
+    )
+    ratio = F.when(F.col("before") > 0, F.col("now") / F.col("before"))
+    so_far = Window.partitionBy("formKey").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = F.collect_list(F.struct("ratio")).over(so_far)
+    index = F.aggregate(steps, F.lit(100.0), lambda value, step: F.coalesce(value * step["ratio"], F.lit(100.0)))
+    return monthly.withColumn("ratio", ratio).select(
+        "formKey", F.date_format("month", "yyyy-MM").alias("month"), "series", "ratio", index.alias("index_value")
+    )

@@ -100,6 +100,36 @@ def catalog_url_refresh(
     return rewrite_table(spark, store, OPTIONS, updated, f"{run}/staging")
 
 
+def estimate_url_completion(
+    spark: SparkSession,
+    tables_dir: str,
+    gathered_at: str = "2025-12-21 00:00:00",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Give stored options without an estimate URL the one that other options of their office imply.
+
+    Returns the whole catalog after the upsert; ``derived`` marks the rows
+    completed by this run, which also stand in ``completed`` in the run
+    folder. Running again changes nothing.
+    """
+    run = run_dir(spark, "estimate-url-completion")
+    store = store_dir or f"{run}/catalog"
+    stored = _catalog_store(spark, tables_dir, store)
+    patterns = cat.url_patterns(stored, read_table(spark, tables_dir, "request_log"))
+    cat.completed_urls(stored, patterns, F.lit(gathered_at)).write.parquet(f"{run}/completed")
+    completed = spark.read.schema(nullable(OPTIONS)).parquet(f"{run}/completed")
+    after = rewrite_table(spark, store, OPTIONS, merge_upsert(stored, completed, ["id"]), f"{run}/staging")
+    marks = completed.select("id", F.lit(True).alias("derived")).distinct()
+    return after.join(marks, "id", "left").fillna(False, ["derived"])
+
+
+def recrawl_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropdowns to crawl again before the stored catalog is replaced."""
+    return cat.recrawl_worklist(
+        read_table(spark, tables_dir, "dropdown_pages"), read_table(spark, tables_dir, "submission_options")
+    )
+
+
 def latest_api_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent answered estimate request captured for each option."""
     return cat.latest_api_request(read_table(spark, tables_dir, "request_log"))
@@ -163,3 +193,23 @@ SELECT o.id, o.formKey, o.categoryKey, o.officeKey,
        coalesce(l.url, o.api_url) AS api_url
 FROM submission_options o LEFT JOIN latest l ON l.option_id = o.id
 """
+
+ESTIMATE_URL_COMPLETION_SQL = r"""
+WITH urls AS (
+  SELECT id, api_url AS url FROM submission_options WHERE api_url IS NOT NULL
+  UNION ALL SELECT option_id, url FROM request_log WHERE body IS NOT NULL),
+parts AS (
+  SELECT id, regexp_extract(url, '^(.*/api/processingtime/)[^/]+(/[^/]+)$', ['head', 'tail']) AS p FROM urls
+  WHERE regexp_matches(url, '/api/processingtime/[^/]+/[^/]+$')),
+counted AS (
+  SELECT o.officeKey, p.head AS head, p.tail AS tail, count(DISTINCT o.id) AS n
+  FROM parts JOIN submission_options o USING (id) GROUP BY ALL),
+patterns AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY officeKey ORDER BY n DESC, head || tail) AS place FROM counted)
+  WHERE place = 1)
+SELECT o.id, o.formKey, o.categoryKey, o.officeKey,
+       CASE WHEN o.api_url IS NULL AND p.head IS NOT NULL THEN TIMESTAMP '2025-12-21 00:00:00' ELSE o.gather_date END AS gather_date,
+       coalesce(o.api_url, p.head || split_part(o.formKey, ' | ', 1) || p.tail) AS api_url,
+       o.api_url IS NULL AND p.head IS NOT NULL AS derived
+FROM submission_options o LEFT JOIN patterns p USING (officeKey)
+"""

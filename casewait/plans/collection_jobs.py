@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewait.operators import collection as col
+from casewait.operators import history as hist
+from casewait.operators.document_export import latest_documents, read_documents
 from casewait.operators.fetching import due_requests, land_responses
 from casewait.session import run_dir
-from casewait.sources.store import ensure_table, read_stored, upsert_partitions
-from casewait.sources.tables import OBSERVATIONS, read_table
+from casewait.sources.store import ensure_table, merge_upsert, read_stored, upsert_partitions
+from casewait.sources.tables import FORM_CHARTS, OBSERVATIONS, nullable, read_table
 
 
 def observations_store(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -44,17 +46,22 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _collect_api(
-    spark: SparkSession, tables_dir: str, store_dir: str | None, run_dates: Sequence[str] | None, name: str
-) -> DataFrame:
-    run = run_dir(spark, name)
-    store = store_dir or f"{run}/observations"
+def _api_rows(spark: SparkSession, tables_dir: str, run_dates: Sequence[str] | None, run: str) -> DataFrame:
+    """The observations that the landed responses give; writes rejects and summary to the run folder."""
     options, responses = _inputs(spark, tables_dir, run_dates)
     cands = _materialise(spark, col.api_candidates(options, responses), f"{run}/candidates")
-    produced = col.build_api_observations(col.api_winners(cands))
     reasons = _materialise(spark, col.pair_reasons(options, responses, cands), f"{run}/pair_reasons")
     col.rejects_from_reasons(reasons).write.parquet(f"{run}/rejects")
     col.summary_from_reasons(reasons).write.parquet(f"{run}/summary")
+    return col.build_api_observations(col.api_winners(cands))
+
+
+def _collect_api(
+    spark: SparkSession, tables_dir: str, store_dir: str | None, run_dates: Sequence[str] | None, name: str
+) -> DataFrame:
+    run = run_dir(spark, name)
+    store = store_dir or f"{run}/observations"
+    produced = _api_rows(spark, tables_dir, run_dates, run)
     upsert_partitions(
         spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"],
         seed=read_table(spark, tables_dir, "proc_observations"),
@@ -200,6 +207,68 @@ def combined_collection(spark: SparkSession, tables_dir: str, store_dir: str | N
     return read_stored(spark, store, OBSERVATIONS)
 
 
+def daily_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str = "2025-06-15",
+    store_dir: str | None = None,
+    charts_dir: str | None = None,
+) -> DataFrame:
+    """Collect one day's API responses, store them, and republish the charts of the forms whose history changed.
+
+    Returns one row per changed form: rows ``added`` and ``removed``, and the
+    chart (``payload``, ``series``, ``points``) over the table after the run.
+    The published charts are a table with a partition per form, so other
+    forms' files stay untouched; the chart of a form left without rows is
+    withdrawn. Charts are published before the day is stored: a run that
+    breaks off in between finds the same changes when it is repeated.
+    """
+    run = run_dir(spark, "daily-publish")
+    published = charts_dir or f"{run}/charts"
+    store = store_dir or f"{run}/observations"
+    stored = observations_store(spark, tables_dir, store)
+    produced = _materialise(spark, _api_rows(spark, tables_dir, [run_date], run), f"{run}/produced")
+    this_day = F.col("rundate") == F.lit(run_date).cast("date")
+    before = stored.where(this_day)
+    after = merge_upsert(before, produced, ["id"])
+    changed = _materialise(spark, hist.changed_forms(before, after), f"{run}/changed")
+    history = stored.where(~this_day).unionByName(after)
+    charts = hist.form_charts(history.join(changed, "formKey", "left_semi"))
+    charted = changed.join(charts, "formKey", "left").fillna(0, ["series", "points"])
+    result = _materialise(
+        spark, charted.select("formKey", "added", "removed", "series", "points", "payload"), f"{run}/result"
+    )
+    chart = F.sha2("formKey", 256).alias("chart")
+    ensure_table(
+        spark, published, FORM_CHARTS, ["chart"], seed=hist.form_chart_payloads(stored).select("formKey", "payload", chart)
+    )
+    upsert_partitions(
+        spark, published, FORM_CHARTS, result.where("payload is not null").select("formKey", "payload", chart), ["formKey"],
+        "chart", f"{run}/staging", removed=result.where("payload is null").select("formKey", chart),
+    )
+    upsert_partitions(spark, store, OBSERVATIONS, produced, ["id"], "rundate", f"{run}/staging", sort_by=["formKey"])
+    return result
+
+
+def document_store_import(spark: SparkSession, export: str, store_dir: str | None = None) -> DataFrame:
+    """Import a document store's JSON export into the observations table; returns the table after.
+
+    ``export`` holds text files with one document per line. Lines that can't
+    be read go unchanged to ``quarantine`` in the run folder. Importing again
+    changes nothing.
+    """
+    run = run_dir(spark, "document-import")
+    store = store_dir or f"{run}/observations"
+    lines = spark.read.option("lineSep", "\n").text(export)
+    documents = _materialise(spark, read_documents(lines), f"{run}/documents")
+    documents.where("not readable").select("value").write.text(f"{run}/quarantine")
+    upsert_partitions(
+        spark, store, nullable(OBSERVATIONS), latest_documents(documents), ["id"], "rundate", f"{run}/staging",
+        sort_by=["formKey"],
+    )
+    return read_stored(spark, store, OBSERVATIONS)
+
+
 def land_day(spark: SparkSession, tables_dir: str, run_date: str, landing: str) -> DataFrame:
     """Request every catalog option's estimate for one day and land the raw responses; returns the landed table.
 

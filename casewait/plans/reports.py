@@ -157,6 +157,11 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2025-
     return judged
 
 
+def processing_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly index per form over the stored and the archived history."""
+    return ser.processing_time_index(_obs(spark, tables_dir).union(read_table(spark, tables_dir, "archived_observations")))
+
+
 def series_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between each form's publication dates and the first stored day carrying them, over all stored years."""
     return ser.publication_lag(_obs(spark, tables_dir).union(read_table(spark, tables_dir, "archived_observations")))
@@ -527,3 +532,22 @@ FROM submission_options o JOIN proc_observations p USING (formKey, categoryKey,
 WHERE o.id = '1' AND p.time_val IS NOT NULL AND p.time_units = 'Months'
 ORDER BY p.rundate DESC, CAST(p.id AS HUGEINT) DESC LIMIT 1
 """
+
+PROCESSING_TIME_INDEX_SQL = """
+WITH RECURSIVE levels AS (
+  SELECT formKey, categoryKey, officeKey, CAST(date_trunc('month', rundate) AS DATE) AS month, avg(time_val) AS level
+  FROM (FROM proc_observations UNION ALL FROM archived_observations)
+  WHERE isfinite(time_val) AND time_units = 'Months' GROUP BY ALL),
+months AS (
+  SELECT l.formKey, l.month, count(b.level) AS series,
+         CASE WHEN sum(b.level) > 0 THEN sum(l.level) FILTER (WHERE b.level IS NOT NULL) / sum(b.level) END AS ratio
+  FROM levels l LEFT JOIN levels b ON l.formKey = b.formKey AND l.categoryKey = b.categoryKey AND l.officeKey = b.officeKey
+       AND b.month = l.month - INTERVAL 1 MONTH
+  GROUP BY ALL),
+indexed AS (
+  SELECT *, CAST(100 AS DOUBLE) AS index_value FROM months WHERE ratio IS NULL
+  UNION ALL
+  SELECT m.*, i.index_value * m.ratio FROM indexed i
+  JOIN months m ON m.formKey = i.formKey AND m.month = i.month + INTERVAL 1 MONTH AND m.ratio IS NOT NULL)
+SELECT formKey, strftime(month, '%Y-%m') AS month, series, ratio, index_value FROM indexed
+"""

@@ -122,6 +122,13 @@ ROLLED_OPTIONS = T.StructType([
     T.StructField("old_id", S, True),
 ])
 
+# Published form charts, a partition per form; ``chart`` is a name that is safe in a path.
+FORM_CHARTS = T.StructType([
+    T.StructField("formKey", S, True),
+    T.StructField("payload", S, True),
+    T.StructField("chart", S, True),
+])
+
 ORDER_COLUMNS = [f.name for f in ORDER_DOCUMENTS.fields]
 ORDER_KEY = ["partitionKey", "id"]
 

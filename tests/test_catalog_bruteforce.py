@@ -8,8 +8,9 @@ import os
 
 import pytest
 
+from casewait.operators.catalog import recrawl_worklist
 from casewait.plans import catalog_jobs
-from casewait.sources.tables import read_table
+from casewait.sources.tables import DROPDOWN_PAGES, OPTIONS, nullable, read_table
 from test_pages_bruteforce import _Options
 
 GATHERED = dt.datetime(2025, 12, 20, 2, 0)
@@ -93,3 +94,52 @@ def test_indexes_and_diff_match_plain_crawl(spark, data_root, tables):
     got = {(r["formKey"], r["categoryKey"], r["officeKey"]): (r["status"], r["stored_id"])
            for r in catalog_jobs.catalog_diff(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "odd"])
+def test_recrawl_worklist_matches_plain_crawl(spark, data_root, tables):
+    folder = _folder(data_root, tables)
+    lists = _latest_lists(spark, folder)
+    expected = {("selectForm", None, None)}
+    for f in lists.get(("selectForm", None, None), []):
+        expected.add(("selectFormCategory", f, None))
+        expected |= {("selectOfficeOrCenter", f, c) for c in lists.get(("selectFormCategory", f, None), [])}
+    options = read_table(spark, folder, "submission_options").collect()
+    work = set()
+    for key in expected:
+        if not lists.get(key):
+            _select, f, c = key
+            below = [o for o in options if f in (None, o["formKey"]) and c in (None, o["categoryKey"])]
+            work.add((f, c, "empty" if key in lists else "missing", len(below)))
+    found = catalog_jobs.recrawl_worklist(spark, folder).collect()
+    assert {tuple(r) for r in found} == work and len(found) == len(work)
+
+
+def _page(number, select, form, category, *entries):
+    listed = "".join(f"<option>{e}</option>" for e in ("choose", *entries))
+    return number, GATHERED, form, category, None, select, f"<select id='{select}'>{listed}</select>"
+
+
+def test_recrawl_worklist_on_made_up_pages(spark):
+    options = spark.createDataFrame(
+        [("1", "A", "x", "o", GATHERED, None), ("2", "A", "y", "o", GATHERED, None), ("3", "B", "x", "o", GATHERED, None)],
+        nullable(OPTIONS),
+    )
+    pages = [
+        _page(1, "selectForm", None, None, "A", "A", "B", "C"),
+        _page(2, "selectFormCategory", "A", None, "x", "y", "z"),
+        _page(3, "selectFormCategory", "B", None),
+        _page(4, "selectOfficeOrCenter", "A", "x", "o"),
+        _page(5, "selectOfficeOrCenter", "A", "y"),
+        _page(6, "selectFormCategory", "unlisted", None, "x"),
+    ]
+
+    def worklist(rows):
+        crawl = spark.createDataFrame(rows, nullable(DROPDOWN_PAGES))
+        return sorted(map(tuple, recrawl_worklist(crawl, options).collect()), key=str)
+
+    assert worklist(pages) == [
+        ("A", "y", "empty", 1), ("A", "z", "missing", 0), ("B", None, "empty", 1), ("C", None, "missing", 0)
+    ]
+    assert worklist([]) == [(None, None, "missing", 3)]
+    assert worklist([_page(7, "selectForm", None, None)]) == [(None, None, "empty", 3)]

@@ -38,6 +38,7 @@ CASES = {
     "daily_coverage": (reports.daily_coverage, reports.DAILY_COVERAGE_SQL, None),
     "forecast_backtest": (reports.forecast_backtest, reports.FORECAST_BACKTEST_SQL, None),
     "series_publication_lag": (reports.series_publication_lag, reports.SERIES_PUBLICATION_LAG_SQL, None),
+    "processing_time_index": (reports.processing_time_index, reports.PROCESSING_TIME_INDEX_SQL, None),
     "service_date_movement": (reports.service_date_movement, reports.SERVICE_DATE_MOVEMENT_SQL, None),
     "filing_outlook": (reports.filing_outlook, reports.FILING_OUTLOOK_SQL, None),
     "activity_report": (reports.activity_report, reports.ACTIVITY_REPORT_SQL, ["month_year"]),
@@ -58,6 +59,8 @@ CASES = {
     "option_fetch_health": (collection_jobs.option_fetch_health, collection_jobs.OPTION_FETCH_HEALTH_SQL, None),
     "option_counts": (catalog_jobs.option_counts, catalog_jobs.OPTION_COUNTS_SQL, None),
     "latest_api_request": (catalog_jobs.latest_api_request, catalog_jobs.LATEST_API_REQUEST_SQL, None),
+    "estimate_url_completion": (
+        catalog_jobs.estimate_url_completion, catalog_jobs.ESTIMATE_URL_COMPLETION_SQL, None),
     "catalog_url_refresh": (catalog_jobs.catalog_url_refresh, catalog_jobs.CATALOG_URL_REFRESH_SQL, None),
     "order_insert": (order_jobs.order_insert, order_jobs.ORDER_INSERT_SQL, None),
     "order_upsert": (order_jobs.order_upsert, order_jobs.ORDER_UPSERT_SQL, None),
