@@ -1,34 +1,34 @@
 """Balanced sharding that keeps linked documents together.
 
-Documents that share a link value (by default: equal texts) are linked. A
-link's documents get the shard where most of them are, within the room each
-shard has. All documents of a link are neighbours, so this is one vote, not an
-iterated propagation of labels. A link that finds no room
-there goes to the shard that it fills best, and one larger than a shard takes
-as few shards as it can. Unlinked documents then even the shards out: shard
-sizes differ by at most one row.
-
-Links are never listed as pairs, only counted. Room is dealt out to *units*:
-a large link is a unit of its own, small ones are bundled by their wanted
-shard. There are a few hundred units per shard, however many rows there are,
-so the driver plans them one after another, the largest first.
-
-Everything else is DataFrame code: aggregations, joins and windows.
+Documents that share a link value (by default: equal texts) are linked.
+Balanced label propagation moves them: every document starts in a random
+shard, and in each iteration a link's documents go to the shard that most of
+them are in already, within the room it has. Iterations go on until nothing
+moves. Unlinked documents then even the shards out: shard sizes differ by at
+most one row.
+
+Links are never listed as pairs. All documents of a link are neighbours of
+each other, so the iterations move counts: one row per link, with its number
+of documents in each shard. Room goes to large links first. A link that finds
+a shard taken by larger ones moves on in the next iteration, and one larger
+than any room left fills as few shards as it can.
+
+Everything is DataFrame code: aggregations, joins and windows.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewait.llm.common import Staging, number_rows, read_table
 
-#: A link with more rows than this part of a shard is placed on its own.
+#: A link with more rows than this part of a shard has its own turn when room is given out.
 LARGE_PART = 64
-#: Bundles that the small links of a shard are dealt into.
-BUNDLES = 256
+#: Turns that the smaller links are dealt into.
+SMALL_TURNS = 256
+#: Iterations after which links that still move are left to the final levelling.
+ITERATIONS = 12
 
 
 def _spread(*columns: str | Column) -> Column:
@@ -36,43 +36,63 @@ def _spread(*columns: str | Column) -> Column:
     return F.xxhash64(*columns)
 
 
-def plan_units(units: list[tuple[int, int, int]], sizes: list[int]) -> list[tuple[int, int, int, int]]:
-    """Deal the room of the shards out to units (unit, wanted shard, rows), the largest first.
+def _shard_size(shard: Column, total: int, shards: int) -> Column:
+    """Rows that belong into a shard: the first ones take what is left over by an even division."""
+    return F.lit(total // shards) + (shard < total % shards).cast("long")
+
+
+def _links(cells: DataFrame, shards: int, large: int) -> DataFrame:
+    """One row per link of several rows: their number (``whole``) and place (``held``, a count per shard), and its turn.
 
-    Gives pieces (unit, first row, end, shard). A unit is divided only if no
-    shard has room for all of it; it then fills up the emptiest ones.
+    At most ``LARGE_PART`` links per shard are large enough for a turn of their own.
     """
-    room = list(sizes)
-    by_room = sorted((n, shard) for shard, n in enumerate(room))
-    pieces = []
-    for unit, wanted, n in sorted(units, key=lambda u: (-u[2], u[0])):
-        first = 0
-        while first < n:
-            left = n - first
-            tightest = min(bisect_left(by_room, (left, -1)), len(by_room) - 1)
-            shard = wanted if room[wanted] >= left else by_room[tightest][1]
-            put = min(left, room[shard])
-            del by_room[bisect_left(by_room, (room[shard], shard))]
-            room[shard] -= put
-            insort(by_room, (room[shard], shard))
-            pieces.append((unit, first, first + put, shard))
-            first += put
-    return pieces
-
-
-def _linked_cells(placed: DataFrame, link: str, large: int) -> DataFrame:
-    """Rows of each (link, home) with the link's unit and wanted shard, for links with several rows."""
-    of_link = Window.partitionBy("link")
-    cells = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link"), F.col("_home").alias("home"))
-    cells = (
-        cells.agg(F.count("*").alias("n"))
-        .withColumn("all", F.sum("n").over(of_link))
-        .withColumn("wanted", F.max(F.struct("n", _spread("link", "home"), "home")).over(of_link)["home"])
-        .where("all > 1")
-        .withColumn("large", F.col("all") > large)
-    )
-    bundle = F.col("wanted").cast("long") * BUNDLES + F.pmod(_spread("link"), F.lit(BUNDLES))
-    return cells.withColumn("unit", F.when(F.col("large"), _spread("link")).otherwise(bundle))
+    counts = F.map_from_entries(F.collect_list(F.struct("home", "n")))
+    every = F.sequence(F.lit(0), F.lit(shards - 1))
+    links = cells.groupBy("link").agg(F.sum("n").alias("whole"), counts.alias("counts")).where("whole > 1")
+    held = F.transform(every, lambda shard: F.coalesce(F.try_element_at("counts", shard), F.lit(0).cast("long")))
+    links = links.select("link", "whole", held.alias("held"))
+    by_size = Window.orderBy(F.desc("whole"), "link")
+    own_turn = links.where(F.col("whole") > large).withColumn("turn", F.row_number().over(by_size))
+    shared_turn = F.lit(LARGE_PART * shards + 1) + F.pmod(_spread("link"), F.lit(SMALL_TURNS)).cast("int")
+    return own_turn.unionByName(links.where(F.col("whole") <= large).withColumn("turn", shared_turn))
+
+
+def _taken(links: DataFrame, shards: int) -> DataFrame:
+    """Per turn, the rows that links of this and earlier turns have in each shard; a few hundred rows per shard at most."""
+    held = [F.sum(F.col("held")[shard]).alias(f"s{shard}") for shard in range(shards)]
+    so_far = Window.orderBy("turn")
+    sums = [F.sum(f"s{shard}").over(so_far) for shard in range(shards)]
+    return links.groupBy("turn").agg(*held).select("turn", F.array(*sums).alias("taken"))
+
+
+def _one_iteration(links: DataFrame, total: int, shards: int) -> DataFrame:
+    """Move every link to the shard with room for all of it that holds most of it; ``moved`` tells if it changed.
+
+    If no shard has that much room, the link fills those with the most.
+    """
+
+    def offer(shard: Column) -> Column:
+        held = F.get("held", shard)
+        room = F.greatest(_shard_size(shard, total, shards) - F.get("taken", shard) + held, F.lit(0))
+        fits = room >= F.col("whole")
+        return F.struct(
+            fits.alias("fits"), F.when(~fits, room).alias("rest"), held.alias("held"), _spread("link", shard).alias("tie"),
+            shard.alias("shard"), room.alias("room"),
+        )
+
+    every = F.sequence(F.lit(0), F.lit(shards - 1))
+    offered = links.join(F.broadcast(_taken(links, shards)), "turn").withColumn("offers", F.transform(every, offer))
+    best = F.array_max("offers")
+
+    def filled(own: Column) -> Column:
+        better = F.filter("offers", lambda other: other > own)
+        ahead = F.aggregate(better, F.lit(0).cast("long"), lambda rows, other: rows + other["room"])
+        return F.greatest(F.least(own["room"], F.col("whole") - ahead), F.lit(0))
+
+    united = F.transform("offers", lambda own: F.when(own["shard"] == F.col("best.shard"), F.col("whole")).otherwise(0))
+    placed = F.when(F.col("best.fits"), united).otherwise(F.transform("offers", filled))
+    now = offered.withColumn("best", best).select("link", "whole", "turn", "held", placed.alias("now"))
+    return now.select("link", "whole", "turn", F.col("now").alias("held"), (F.col("now") != F.col("held")).alias("moved"))
 
 
 def assign_shards(rows: DataFrame, link: str, tie: str, shards: int) -> DataFrame:
@@ -80,38 +100,40 @@ def assign_shards(rows: DataFrame, link: str, tie: str, shards: int) -> DataFram
 
     Rows with equal ``link`` are linked; a null link links to nothing. Shard
     sizes differ by at most one row. ``tie`` is a column that tells rows
-    apart, so reruns agree. An empty table gives an empty result.
+    apart, so reruns agree. An empty table gives an empty result. Columns
+    named ``shard`` or ``slot`` in the input are replaced.
     """
     staging = Staging(rows.sparkSession, "shards")
+    rows = rows.drop("shard", "slot")
     own = rows.columns
     home = F.pmod(_spread(tie, link), F.lit(shards)).cast("int")
     placed = staging.write(rows.withColumn("_home", home), "rows")
     total = placed.count()
-    cells = staging.write(_linked_cells(placed, link, total // (LARGE_PART * shards)), "cells")
-    units = cells.groupBy("unit").agg(F.max("wanted"), F.sum("n")).collect()
-    pieces = plan_units([tuple(u) for u in units], [total // shards + (s < total % shards) for s in range(shards)])
-    divided = {unit for unit, first, _, _ in pieces if first}
-
-    def table(of: list[tuple[int, int, int, int]]) -> DataFrame:
-        return F.broadcast(staging.spark.createDataFrame(of, "_unit long, _first long, _end long, _shard int"))
-
-    of_unit = cells.select(
-        F.col("link").alias(link), F.col("home").alias("_home"), F.col("unit").alias("_unit"), F.col("large").alias("_large")
-    )
-    linked = staging.write(placed.join(of_unit, [link, "_home"], "left"), "linked")
-    whole = (
-        linked.join(table([p for p in pieces if p[0] not in divided]), "_unit", "left")
-        .where("_unit is null or _shard is not null")
-        .select(*own, F.coalesce("_shard", "_home").alias("_wanted"), F.col("_unit").isNull().alias("_free"))
+    cells = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("link"), F.col("_home").alias("home"))
+    cells = staging.write(cells.agg(F.count("*").alias("n")), "cells")
+    links = staging.write(_links(cells, shards, total // (LARGE_PART * shards)), "links")
+    for i in range(ITERATIONS):
+        links = staging.write(_one_iteration(links, total, shards), f"links{i}")
+        if links.where("moved").isEmpty():
+            break
+
+    # Joined by link and first shard, so that the rows of a large link are spread over tasks.
+    united = F.array_max("held") == F.col("whole")
+    target = F.when(united, F.array_position("held", F.col("whole")) - 1).cast("int")
+    homes = cells.join(links.select("link", target.alias("_target")), "link").select(
+        F.col("link").alias(link), F.col("home").alias("_home"), "_target", F.lit(True).alias("_linked")
     )
-    parts = table([p for p in pieces if p[0] in divided])
-    # The rows of a small link follow each other, so a divided bundle cuts one link at most per shard.
-    spread = F.when(F.col("_large"), _spread(tie, link)).otherwise(_spread(link, "_unit"))
-    numbered = number_rows(
-        linked.join(parts, "_unit", "left_semi"), "_rank", ["_unit"], spread, [F.col(link), F.col(tie)]
+    linked = staging.write(placed.join(homes, [link, "_home"], "left"), "linked")
+    whole = linked.where("_linked is null or _target is not null").select(
+        *own, F.coalesce("_target", "_home").alias("_wanted"), F.col("_linked").isNull().alias("_free")
     )
-    cut = numbered.join(parts, "_unit").where("_rank >= _first and _rank < _end")
-    cut = cut.select(*own, F.col("_shard").alias("_wanted"), F.lit(False).alias("_free"))
+    parts = links.where(~united).select(F.col("link").alias(link), "held", F.posexplode("held").alias("_wanted", "_n"))
+    first = F.aggregate(F.slice("held", F.lit(1), F.col("_wanted")), F.lit(0).cast("long"), lambda rows, n: rows + n)
+    parts = staging.write(parts.where("_n > 0").select(link, "_wanted", "_n", first.alias("_first")), "parts")
+    divided = linked.where("_linked and _target is null").select(*own)
+    numbered = number_rows(divided, "_rank", [link], _spread(tie, link), [F.col(tie)])
+    cut = numbered.join(parts, link).where("_rank >= _first and _rank < _first + _n")
+    cut = cut.select(*own, "_wanted", F.lit(False).alias("_free"))
     return _level(staging, staging.write(whole.unionByName(cut), "wanted"), own, link, tie, shards, total)
 
 
@@ -123,9 +145,8 @@ def _level(
     # Linked rows take the lower buckets, so they stay and unlinked rows leave.
     bucket = F.pmod(_spread(link, tie), F.lit(half)) + F.when(F.col("_free"), F.lit(half)).otherwise(0)
     numbered = number_rows(wanted, "_rank", ["_wanted"], bucket, [F.col(tie), F.col(link)], 2 * half)
-    size = F.lit(total // shards) + (F.col("shard") < total % shards).cast("long")
     numbered = staging.write(numbered, "numbered")
-    stays = F.col("_rank") < F.lit(total // shards) + (F.col("_wanted") < total % shards).cast("long")
+    stays = F.col("_rank") < _shard_size(F.col("_wanted"), total, shards)
 
     kept = numbered.where(stays).select(*own, F.col("_wanted").alias("shard"), F.col("_rank").alias("slot"))
     leaving = number_rows(
@@ -137,7 +158,7 @@ def _level(
         rows_of(staging, shards)
         .join(held, "shard", "left")
         .withColumn("held", F.coalesce("held", F.lit(0)))
-        .withColumn("open", size - F.col("held"))
+        .withColumn("open", _shard_size(F.col("shard"), total, shards) - F.col("held"))
         .withColumn("first", F.coalesce(F.sum("open").over(earlier), F.lit(0)))
         .where("open > 0")
     )

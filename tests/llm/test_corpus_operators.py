@@ -125,3 +125,14 @@ def test_warc_round_trip_with_revisits(spark, tmp_path):
     assert [(r["record_type"], r["payload_bytes"]) for r in found] == [("response", 9), ("response", 200), ("revisit", 200)]
     assert found[2]["refers_to"] == found[1]["record_id"] and found[2]["payload_digest"] == found[1]["payload_digest"]
     assert found[0]["date"] == "2025-01-02T03:04:05Z"
+
+
+def test_shards_when_nearly_all_rows_are_linked(spark):
+    links = [f"k{i // 3}" for i in range(1197)] + [None, None, "single"]
+    rows = spark.createDataFrame([(i, link, "x") for i, link in enumerate(links)], "id long, link string, shard string")
+    found = sharding.assign_shards(rows, "link", "id", 7).collect()
+    sizes = Counter(r["shard"] for r in found)
+    assert sorted(sizes.values()) == [171] * 4 + [172] * 3 and len({r["id"] for r in found}) == 1200
+    spans = Counter(link for link, _ in {(r["link"], r["shard"]) for r in found if r["link"]})
+    assert sum(n > 1 for n in spans.values()) <= 20
+    assert sharding.assign_shards(rows.where("id < 0"), "link", "id", 7).count() == 0
