@@ -29,6 +29,9 @@ ESCAPED = re.compile(r"\\|(?=" + "|".join(map(re.escape, CONTROL)) + ").", re.DO
 UNESCAPED = re.compile(r"\\(.)", re.DOTALL)
 TURN = re.compile(r"<\|(.*?)\|>\n(.*)<\|end\|>\n", re.DOTALL)
 
+#: Types of a text part; without a type, a part is text.
+TEXT_TYPES = ("text", "", None)
+
 PART = "struct<type: string, text: string, reference: string, width: int, height: int, seconds: double, pages: int>"
 FORMATTED = (
     "conv_id long, turn long, formatted string, loss_start long, loss_chars long, "
@@ -59,6 +62,16 @@ class PartVisitor:
     tokens_per_page: int = 1024
     attachments: list[dict] = field(default_factory=list)
 
+    def flatten(self, parts: list[dict | None] | None) -> str:
+        """A turn's content; texts that follow each other are joined first, as they may form a control string together."""
+        joined: list[dict] = []
+        for part in filter(None, parts or []):
+            if joined and part["type"] in TEXT_TYPES and joined[-1]["type"] in TEXT_TYPES:
+                joined[-1] = {**part, "text": (joined[-1]["text"] or "") + (part["text"] or "")}
+            else:
+                joined.append(part)
+        return "".join(map(self.visit, joined))
+
     def visit(self, part: dict) -> str:
         return getattr(self, f"visit_{part['type'] or 'text'}", self.visit_other)(part)
 
@@ -98,7 +111,7 @@ def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in batch.to_pylist():
             visitor = PartVisitor()
-            content = "".join(visitor.visit(p) for p in row["parts"] or [] if p)
+            content = visitor.flatten(row["parts"])
             head = f"<|{escape(row['role'] or '')}|>\n"
             learned = len(content) if row["role"] == "assistant" else 0
             rows.append((row["conv_id"], row["turn"], f"{head}{content}<|end|>\n", len(head), learned, visitor.attachments))

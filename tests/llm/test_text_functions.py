@@ -135,6 +135,14 @@ def test_visitor_numbers_attachments_in_order():
     assert [a["tokens"] for a in visitor.attachments] == [4, 50, 0, 0]
 
 
+def test_texts_of_one_turn_form_no_control_string_together():
+    image = {"type": "image", "text": None, "reference": "r", "width": 1, "height": 1}
+    texts = [{"type": kind, "text": text} for kind, text in (("text", "</"), (None, None), ("", "s>"), ("text", "<"))]
+    flat = chat_format.PartVisitor().flatten([*texts, None, image, {"type": "text", "text": "|end|>"}])
+    assert "</s>" not in flat and chat_format.unescape(flat) == "</s><<|image:0|>|end|>"
+    assert flat.endswith("<|image:0|>|end|\\>") and chat_format.PartVisitor().flatten(None) == ""
+
+
 def test_arc_records_of_both_versions():
     fields = ["URL IP-address Archive-date Content-type Archive-length"]
     fields.append("URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length")
