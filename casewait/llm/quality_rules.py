@@ -86,6 +86,10 @@ def _counts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_counts(t) for t in texts], columns=STATISTICS, dtype="int64")
 
 
+# Spark repeats a deterministic function in each filter on its result, which would read every text twice.
+_counts = _counts.asNondeterministic()
+
+
 def base_failed() -> Column:
     """Whether a document is too short or repeats most of its words."""
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewait.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules
-from casewait.llm.common import Staging, read_table
+from casewait.llm.common import Staging, bound_batches, read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from the labelled ones among them."""
+    bound_batches(spark)
     labels = read_table(spark, tables_dir, "labels").where(~quality_classifier.held_out())
     model = quality_classifier.train(docs, labels)
     return docs.where(model.score(F.col("text")) >= quality_classifier.ACCEPT_AT)
@@ -24,11 +25,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def regular_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
+    bound_batches(spark)
     return quality_rules.apply_rules(docs).where("kept").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
+    bound_batches(spark)
     linked = near_duplicates.link_near_duplicates(docs)
     copies = linked.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -42,6 +45,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' pieces with their sequence and place in it."""
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 

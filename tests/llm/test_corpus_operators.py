@@ -96,6 +96,12 @@ def test_rules_reject_outliers_only(spark):
     assert [i for i, kept in found.items() if not kept] == [300, 301, 302]
 
 
+def test_rules_read_each_text_once(spark, capsys):
+    docs, _ = _documents(spark)
+    quality_rules.apply_rules(docs).where("kept").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_rules_reject_the_same_outliers_in_small_tables(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(_words(rng, rng.randint(60, 200))), "en", "ab"[i % 2]) for i in range(30)]

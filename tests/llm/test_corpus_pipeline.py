@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from casewait.llm.common import read_table
+from casewait.llm.common import BATCH_SIZE, bound_batches, read_table
 
 ALPHABET = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vo"]
 
@@ -39,3 +39,20 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert kept["sequence packing"] == kept["source mix"]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == kept["sequence packing"]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    before = spark.conf.get(BATCH_SIZE, None)
+    spark.conf.unset(BATCH_SIZE)
+    try:
+        bound_batches(spark)
+        texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcdefgh', 500) as text")
+        sizes = texts.mapInArrow(lambda batches: (b.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+        found = [r["bytes"] for r in sizes.collect()]
+        assert sum(found) >= 3000 * 4000 and max(found) < 5_000_000
+        bound_batches(spark, "1m")
+        assert spark.conf.get(BATCH_SIZE) == "4m"
+    finally:
+        spark.conf.unset(BATCH_SIZE)
+        if before:
+            spark.conf.set(BATCH_SIZE, before)
