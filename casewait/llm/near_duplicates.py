@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casewait.llm import shingles
-from casewait.llm.common import Staging, read_table
+from casewait.llm.common import Staging, read_table, with_ids
 from casewait.llm.components import smallest_reachable
 
 SKETCH = T.StructType(
@@ -148,7 +148,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = banded.groupBy("band").agg(F.count("*").alias("c")).where("c > 1").select("band")
     members = banded.join(shared, "band").join(nodes.select("id", "n", "bits"), "id")
     members = staging.write(members.select("band", "id", "n", "bits", F.col("id").alias("component")), "members0")
-    texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    texts = with_ids(docs, members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     sets = staging.write(texts.select(F.col("doc_id").alias("id"), _sets("text", F.lit(words)).alias("s")).select("id", "s.*"), "sets")
     labels = nodes.select("id", F.col("id").alias("component")).distinct()
     for round_ in range(HUB_ROUNDS + 1):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewait.llm import mixing, near_duplicates, packing, quality_classifier, quality_rules
-from casewait.llm.common import Staging, bound_batches, read_table
+from casewait.llm.common import Staging, bound_batches, read_table, without_ids
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     bound_batches(spark)
     linked = near_duplicates.link_near_duplicates(docs)
     copies = linked.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, Staging(spark, "distinct-documents").write(copies, "copies"), "doc_id")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

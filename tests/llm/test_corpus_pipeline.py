@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from casewait.llm import common
 from casewait.llm.common import BATCH_SIZE, bound_batches, read_table
 
 ALPHABET = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vo"]
@@ -41,6 +44,34 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == kept["sequence packing"]
 
 
+def test_dropping_copies_leaves_the_other_texts_where_they_are(spark):
+    words = "transform(sequence(1, 40), i -> concat('w', pmod(hash(id % 190, i), 100000)))"
+    docs = spark.range(0, 200, 1, 4).selectExpr("id as doc_id", f"array_join({words}, ' ') as text")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if there were too many copies to send to every task
+    try:
+        kept = corpus_pipeline.distinct_documents(spark, docs, "").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted(r["doc_id"] for r in kept) == list(range(190))
+    origins = {}
+    for r in kept:
+        origins.setdefault(r["task"], []).append(r["doc_id"] // 50)
+    assert sum(len(found) for found in origins.values() if len(set(found)) == 1) >= 185
+
+
+def test_rows_with_and_without_ids_are_those_of_plain_joins(spark, monkeypatch):
+    monkeypatch.setattr(common, "BITMAPS", 1)  # many rows share a bit with an id
+    rows = spark.range(0, 60000, 1, 3).selectExpr("nullif(id % 50000, 7) as k", "id as v")
+    ids = spark.range(0, 90000, 3).selectExpr("nullif(id, 9) as k")
+    for select, kind in ((common.with_ids, "left_semi"), (common.without_ids, "left_anti")):
+        found, expected = select(rows, ids, "k"), rows.join(ids, "k", kind).select("k", "v")
+        assert found.columns == ["k", "v"]
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert common.without_ids(rows, ids.limit(0), "k").count() == 60000
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     before = spark.conf.get(BATCH_SIZE, None)
     spark.conf.unset(BATCH_SIZE)
